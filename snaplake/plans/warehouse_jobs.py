@@ -85,10 +85,13 @@ def incremental_hourly_replay(spark: SparkSession, tables_dir: str, path: str |
     hours = ready.groupBy("_dt", "_hour").agg(F.count(F.lit(1)).alias("n")).orderBy("_dt", "_hour").collect()
     wh = Warehouse(spark, path or new_work_dir(spark, "warehouse"))
     wh.adopt(existing_tables(spark, tables_dir))
+    size = wh.read("fact_market_snapshot").count()
     steps = []
     for h in hours:
-        wh.load(L.read_hour(raw, h["_dt"], h["_hour"]))
-        size = wh.read("fact_market_snapshot").count()
+        # An hour's rows all load into snapshot day _dt.
+        written = wh.load(L.read_hour(raw, h["_dt"], h["_hour"]), dates=[h["_dt"]])
+        before, after = written["fact_market_snapshot"]
+        size = size - before + after
         steps.append((h["_dt"], int(h["_hour"]), int(h["n"]), int(size)))
     return spark.createDataFrame(steps, "_dt string, _hour int, raw_rows bigint, snapshot_rows bigint")
 
@@ -170,3 +173,35 @@ def publish_jdbc(warehouse: Warehouse, url: str, properties: dict | None = None,
     """
     for name in WAREHOUSE_TABLES:
         warehouse.read(name).write.jdbc(url, name, mode=mode, properties=properties or {})
+
+
+def audit_warehouse_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Duplicate and missing keys of the four warehouse tables."""
+    from snaplake.operators.quality import audit_keys
+
+    use_utc(spark)
+    return audit_keys(existing_tables(spark, tables_dir))
+
+
+def audit_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orphan rows per warehouse relationship."""
+    from snaplake.operators import quality
+
+    use_utc(spark)
+    return quality.audit_foreign_keys(existing_tables(spark, tables_dir))
+
+
+def outcome_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored outcome ids checked against their positional keys."""
+    from snaplake.operators import quality
+
+    use_utc(spark)
+    return quality.outcome_keys(read_table(spark, tables_dir, "dim_outcome"))
+
+
+def display_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both display titles of every market."""
+    from snaplake.operators import quality
+
+    use_utc(spark)
+    return quality.display_titles(read_table(spark, tables_dir, "dim_market"))

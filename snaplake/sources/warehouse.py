@@ -112,42 +112,56 @@ class Warehouse:
         updates: dict[str, DataFrame],
         existing: dict[str, DataFrame] | None = None,
         full_rewrite: bool = False,
-    ) -> dict[str, int]:
+        dates: list[str] | None = None,
+    ) -> dict[str, int | tuple[int, int]]:
         """Upsert update rows into all four tables, dimensions before facts.
 
         ``existing`` supplies the current tables (default: this warehouse's).
         With ``full_rewrite`` every fact date is rewritten, which also
         collapses duplicate keys left in untouched dates; otherwise only the
         fact dates that receive updates are read, merged and replaced.
+        ``dates`` names those dates when the caller knows them (saves a pass
+        over the updates).
+
+        Returns rows written per table; for a fact table merged by date, the
+        pair (rows of the touched dates before, rows of them after).
         """
         counts = {}
         for name, upsert in UPSERTS.items():
             target = existing[name] if existing is not None else self.read(name)
             upd = updates[name]
             if name in FACT_TABLES and not full_rewrite:
-                dates = [
-                    r[0]
-                    for r in upd.select(F.date_format("snapshot_ts", "yyyy-MM-dd").alias("d"))
-                    .distinct()
-                    .collect()
-                ]
-                if not dates:
-                    counts[name] = None
+                touched = dates
+                if touched is None:
+                    # Distinct days of the updates: bounded by calendar time.
+                    touched = [
+                        r[0]
+                        for r in upd.select(F.date_format("snapshot_ts", "yyyy-MM-dd").alias("d"))
+                        .distinct()
+                        .collect()
+                    ]
+                if not touched:
+                    counts[name] = (0, 0)
                     continue
                 if existing is None:
-                    target = self.read(name, dates)
+                    target = self.read(name, touched)
                 else:
-                    target = target.where(F.date_format("snapshot_ts", "yyyy-MM-dd").isin(dates))
-                merged = upsert(target, upd)
-                self._write(name, merged, touched_dates=dates)
-                counts[name] = None
+                    target = target.where(F.date_format("snapshot_ts", "yyyy-MM-dd").isin(touched))
+                before = Observation(f"before_{name}_{uuid.uuid4().hex[:6]}")
+                target = target.observe(before, F.count(F.lit(1)).alias("rows"))
+                after = self._write(name, upsert(target, upd), touched_dates=touched)
+                counts[name] = (int(before.get["rows"]), after)
             else:
                 counts[name] = self._write(name, upsert(target, upd), touched_dates=None)
         return counts
 
-    def load(self, raw: DataFrame, full_rewrite: bool = False) -> dict[str, int]:
-        """Normalize raw lake rows and upsert them into all four tables."""
-        return self.merge(warehouse_updates(raw), full_rewrite=full_rewrite)
+    def load(self, raw: DataFrame, full_rewrite: bool = False, dates: list[str] | None = None) -> dict:
+        """Normalize raw lake rows and upsert them into all four tables.
+
+        ``dates``, when given, are the ``_dt`` values of the raw rows: the
+        snapshot days they touch.
+        """
+        return self.merge(warehouse_updates(raw), full_rewrite=full_rewrite, dates=dates)
 
     def adopt(self, tables: dict[str, DataFrame], raw: DataFrame | None = None) -> None:
         """Write given tables (optionally merged with raw rows) as this warehouse.
