@@ -194,3 +194,39 @@ def learn_question_intent(spark: SparkSession, tables_dir: str) -> DataFrame:
     train, _ = I.holdout_split(questions)
     model = I.fit_intent_model(train)
     return I.predict_intent(model, questions)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+
+ROUTE_QUESTIONS_SQL = """
+WITH q AS (SELECT question_id, lower(coalesce(question, '')) AS q FROM questions),
+f AS (
+  SELECT question_id, q,
+         (q LIKE '%24%' OR q LIKE '%últim%' OR q LIKE '%ultim%') AS day,
+         (q LIKE '%semana%' OR q LIKE '%7%') AS week,
+         (q LIKE '%liquidez%' OR q LIKE '%liquidity%') AND (q LIKE '%cambio%' OR q LIKE '%change%') AS liq
+  FROM q
+)
+SELECT question_id,
+  CASE WHEN q LIKE '%volumen%' AND day THEN 'top_volume_24h'
+       WHEN q LIKE '%volumen%' AND (q LIKE '%más%' OR q LIKE '%mas%') AND NOT day AND NOT week THEN 'top_volume_default'
+       WHEN q LIKE '%volumen%' AND week THEN 'top_volume_7d'
+       WHEN q LIKE '%prob%' AND day THEN 'top_probability_change_24h'
+       WHEN liq AND day THEN 'top_liquidity_change_24h'
+       WHEN liq AND week THEN 'top_liquidity_change_7d'
+       WHEN q LIKE '%más activo%' OR q LIKE '%mas activo%' OR regexp_matches(q, '\\bactivos actualmente\\b') THEN 'most_active_markets'
+  END AS route
+FROM f
+"""
+
+TAG_QUESTION_TOPICS_SQL = """
+WITH q AS (SELECT question_id, lower(coalesce(question, '')) AS q FROM questions)
+SELECT question_id,
+  CASE WHEN q LIKE '%más activo%' OR q LIKE '%mas activo%' OR q LIKE '%activos actualmente%'
+            OR regexp_matches(q, 'mercados? (más )?activos') THEN 'active'
+       WHEN (q LIKE '%liquidez%' OR q LIKE '%liquidity%') AND (q LIKE '%cambio%' OR q LIKE '%change%')
+            AND (q LIKE '%24%' OR q LIKE '%últim%' OR q LIKE '%ultim%' OR q LIKE '%semana%' OR q LIKE '%7%') THEN 'liquidity_change'
+       WHEN regexp_matches(q, '\\bvolumen\\b|\\bvolume\\b') THEN 'volume'
+  END AS topic
+FROM q
+"""

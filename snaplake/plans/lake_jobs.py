@@ -166,3 +166,71 @@ def read_lake_folder(spark: SparkSession, path: str) -> DataFrame:
 def lake_hour_counts(lake: DataFrame) -> DataFrame:
     """Row counts per hour of any lake DataFrame (helper for checks)."""
     return lake.groupBy("_dt", "_hour").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+
+RAW_LOAD_SUMMARY_SQL = """
+SELECT _dt, _hour, make_timestamptz(year(CAST(_dt AS DATE)), month(CAST(_dt AS DATE)), day(CAST(_dt AS DATE)), _hour, 0, 0, 'UTC') AS snapshot_ts,
+       count(*) AS rows
+FROM raw_markets GROUP BY _dt, _hour
+"""
+
+SNAPSHOT_HOURS_SQL = """
+SELECT DISTINCT _dt, _hour,
+       make_timestamptz(year(CAST(_dt AS DATE)), month(CAST(_dt AS DATE)), day(CAST(_dt AS DATE)), _hour, 0, 0, 'UTC') AS snapshot_ts
+FROM raw_markets
+"""
+
+LAKE_MARKER_RECONCILIATION_SQL = """
+WITH l AS (SELECT _dt, _hour, count(*) AS raw_rows FROM raw_markets GROUP BY 1, 2),
+     m AS (SELECT _dt, _hour, count(*) AS markers, sum(rows) AS reported_rows FROM raw_manifest GROUP BY 1, 2)
+SELECT coalesce(l._dt, m._dt) AS _dt, coalesce(l._hour, m._hour) AS _hour,
+       coalesce(l.raw_rows, 0) AS raw_rows, coalesce(m.markers, 0) AS markers,
+       CAST(m.reported_rows AS BIGINT) AS reported_rows,
+       CASE WHEN coalesce(m.markers, 0) = 0 THEN 'unmarked'
+            WHEN coalesce(l.raw_rows, 0) = 0 THEN 'empty'
+            WHEN m.reported_rows <> coalesce(l.raw_rows, 0) THEN 'mismatch'
+            ELSE 'ok' END AS status
+FROM l FULL OUTER JOIN m ON l._dt = m._dt AND l._hour = m._hour
+"""
+
+MARKET_ID_SQL = "coalesce(nullif(id, ''), nullif(marketId, ''), nullif(market_id, ''))"
+
+RESOLVE_MARKET_IDS_SQL = f"""
+SELECT DISTINCT _extracted_at, _seq, {MARKET_ID_SQL} AS market_id FROM raw_markets
+"""
+
+MARKET_FIRST_SEEN_SQL = f"""
+SELECT {MARKET_ID_SQL} AS market_id,
+       min(CAST(_extracted_at AS TIMESTAMPTZ)) AS first_seen, max(CAST(_extracted_at AS TIMESTAMPTZ)) AS last_seen,
+       count(DISTINCT _extracted_at) AS extractions, count(*) AS rows
+FROM raw_markets WHERE {MARKET_ID_SQL} IS NOT NULL GROUP BY 1
+"""
+
+RERUN_HOURS_SQL = """
+SELECT _dt, _hour, count(DISTINCT _extracted_at) AS extractions,
+       count(*) - count(DISTINCT (_extracted_at, _seq)) AS repeated_rows,
+       min(CAST(_extracted_at AS TIMESTAMPTZ)) AS first_extracted_at,
+       max(CAST(_extracted_at AS TIMESTAMPTZ)) AS last_extracted_at
+FROM raw_markets GROUP BY 1, 2
+HAVING count(DISTINCT _extracted_at) > 1 OR count(*) - count(DISTINCT (_extracted_at, _seq)) > 0
+"""
+
+COMMIT_HOUR_MARKERS_SQL = """
+SELECT _dt, _hour, count(DISTINCT _seq) AS rows, _extracted_at AS extracted_at
+FROM raw_markets GROUP BY _extracted_at, _dt, _hour
+"""
+
+READ_RAW_HOUR_SQL = "SELECT * FROM raw_markets WHERE _dt = '2026-03-25' AND _hour = 14"
+
+READY_RAW_ROWS_SQL = """
+SELECT * FROM raw_markets r
+WHERE EXISTS (SELECT 1 FROM raw_manifest m WHERE m._dt = r._dt AND m._hour = r._hour)
+"""
+
+FILTER_KEYWORD_MARKETS_SQL = """
+SELECT _extracted_at, _seq FROM raw_markets
+WHERE lower(concat_ws(' ', coalesce(title, ''), coalesce(question, ''), coalesce(slug, ''))) LIKE '%csgo%'
+   OR lower(concat_ws(' ', coalesce(title, ''), coalesce(question, ''), coalesce(slug, ''))) LIKE '%counter-strike%'
+"""

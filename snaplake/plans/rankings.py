@@ -137,3 +137,85 @@ def approx_volume_change_quantiles(
     """Approximate quantiles of the seven-day volume change across markets."""
     facts, _ = _facts_dims(spark, tables_dir)
     return A.volume_change_quantiles(facts, _as_of(facts, as_of), quantiles)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the reports return at the reporting instant 2026-03-24 00:00 UTC, the
+# close of the newest loaded hour of the bundled sample tables.
+
+_AS_OF = "TIMESTAMPTZ '2026-03-24 00:00:00+00'"
+
+
+def _top_range_sql(metric: str, hours: int, k: int, change: str, latest: str) -> str:
+    return f"""
+WITH w AS (
+  SELECT market_id, {metric} AS m FROM fact_market_snapshot
+  WHERE snapshot_ts BETWEEN {_AS_OF} - INTERVAL {hours} HOUR AND {_AS_OF} AND {metric} IS NOT NULL
+), a AS (SELECT market_id, max(m) - min(m) AS chg, max(m) AS mx FROM w GROUP BY market_id)
+SELECT coalesce(d.title, d.question, d.market_id) AS title,
+       CAST(a.chg AS DOUBLE) AS {change}, CAST(a.mx AS DOUBLE) AS {latest}
+FROM a JOIN dim_market d ON d.market_id = a.market_id
+ORDER BY a.chg DESC, a.market_id ASC LIMIT {k}
+"""
+
+
+TOP_VOLUME_24H_SQL = _top_range_sql("volume", 24, 5, "volume_24h", "volume_latest")
+TOP_VOLUME_DEFAULT_SQL = _top_range_sql("volume", 24, 10, "volume_24h", "volume_latest")
+TOP_VOLUME_7D_SQL = _top_range_sql("volume", 168, 5, "volume_7d", "volume_latest")
+TOP_LIQUIDITY_CHANGE_24H_SQL = _top_range_sql("liquidity", 24, 10, "liquidity_change_24h", "liquidity_latest")
+TOP_LIQUIDITY_CHANGE_7D_SQL = _top_range_sql("liquidity", 168, 10, "liquidity_change_7d", "liquidity_latest")
+
+TOP_PROBABILITY_CHANGE_24H_SQL = f"""
+WITH a AS (
+  SELECT market_id, outcome_id, max(probability) - min(probability) AS chg
+  FROM fact_outcome_snapshot
+  WHERE snapshot_ts BETWEEN {_AS_OF} - INTERVAL 24 HOUR AND {_AS_OF}
+  GROUP BY market_id, outcome_id
+)
+SELECT m.title, o.outcome_label, CAST(a.chg AS DOUBLE) AS prob_change_24h
+FROM a JOIN dim_market m ON m.market_id = a.market_id JOIN dim_outcome o ON o.outcome_id = a.outcome_id
+ORDER BY abs(a.chg) DESC NULLS LAST, a.market_id, a.outcome_id LIMIT 10
+"""
+
+MOST_ACTIVE_MARKETS_SQL = """
+SELECT market_id,
+       coalesce(nullif(regexp_replace(title, '^ +| +$', '', 'g'), ''),
+                nullif(regexp_replace(question, '^ +| +$', '', 'g'), ''), market_id) AS title,
+       updated_at
+FROM dim_market WHERE active
+ORDER BY updated_at DESC NULLS LAST, market_id LIMIT 20
+"""
+
+COUNT_MARKETS_SQL = "SELECT count(*) AS markets FROM dim_market"
+
+METRIC_RANGES_7D_SQL = f"""
+SELECT market_id,
+       CAST(min(volume) AS DOUBLE) AS volume_min, CAST(max(volume) AS DOUBLE) AS volume_max,
+       CAST(max(volume) - min(volume) AS DOUBLE) AS volume_change,
+       CAST(min(liquidity) AS DOUBLE) AS liquidity_min, CAST(max(liquidity) AS DOUBLE) AS liquidity_max,
+       CAST(max(liquidity) - min(liquidity) AS DOUBLE) AS liquidity_change
+FROM fact_market_snapshot
+WHERE snapshot_ts BETWEEN {_AS_OF} - INTERVAL 7 DAY AND {_AS_OF}
+GROUP BY market_id
+"""
+
+PROBABILITY_RANGES_24H_SQL = f"""
+SELECT market_id, outcome_id,
+       CAST(min(probability) AS DOUBLE) AS p_min, CAST(max(probability) AS DOUBLE) AS p_max,
+       CAST(max(probability) - min(probability) AS DOUBLE) AS prob_change
+FROM fact_outcome_snapshot
+WHERE snapshot_ts BETWEEN {_AS_OF} - INTERVAL 24 HOUR AND {_AS_OF}
+GROUP BY market_id, outcome_id
+"""
+
+DAILY_MARKET_VOLUME_SQL = """
+SELECT market_id, CAST(timezone('UTC', snapshot_ts) AS DATE) AS day,
+       CAST(max(volume) - min(volume) AS DOUBLE) AS volume_change, CAST(max(volume) AS DOUBLE) AS volume_max
+FROM fact_market_snapshot WHERE volume IS NOT NULL
+GROUP BY 1, 2
+"""
+
+RECENT_SNAPSHOTS_SQL = """
+SELECT market_id, snapshot_ts, CAST(volume AS DOUBLE) AS volume, CAST(liquidity AS DOUBLE) AS liquidity
+FROM fact_market_snapshot ORDER BY snapshot_ts DESC, market_id LIMIT 10
+"""

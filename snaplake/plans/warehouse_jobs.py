@@ -205,3 +205,34 @@ def display_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     use_utc(spark)
     return quality.display_titles(read_table(spark, tables_dir, "dim_market"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+
+AUDIT_FOREIGN_KEYS_SQL = """
+SELECT 'fact_market_snapshot' AS child_table, 'market_id' AS child_column, 'dim_market' AS parent_table,
+       count(*) AS orphan_rows, count(DISTINCT c.market_id) AS orphan_keys
+FROM fact_market_snapshot c WHERE c.market_id IS NOT NULL AND c.market_id NOT IN (SELECT market_id FROM dim_market WHERE market_id IS NOT NULL)
+UNION ALL
+SELECT 'dim_outcome', 'market_id', 'dim_market', count(*), count(DISTINCT c.market_id)
+FROM dim_outcome c WHERE c.market_id IS NOT NULL AND c.market_id NOT IN (SELECT market_id FROM dim_market WHERE market_id IS NOT NULL)
+UNION ALL
+SELECT 'fact_outcome_snapshot', 'market_id', 'dim_market', count(*), count(DISTINCT c.market_id)
+FROM fact_outcome_snapshot c WHERE c.market_id IS NOT NULL AND c.market_id NOT IN (SELECT market_id FROM dim_market WHERE market_id IS NOT NULL)
+UNION ALL
+SELECT 'fact_outcome_snapshot', 'outcome_id', 'dim_outcome', count(*), count(DISTINCT c.outcome_id)
+FROM fact_outcome_snapshot c WHERE c.outcome_id IS NOT NULL AND c.outcome_id NOT IN (SELECT outcome_id FROM dim_outcome WHERE outcome_id IS NOT NULL)
+"""
+
+OUTCOME_KEYS_SQL = """
+SELECT outcome_id, market_id || ':' || CAST(outcome_index AS VARCHAR) AS derived_id,
+       coalesce(market_id || ':' || CAST(outcome_index AS VARCHAR) = outcome_id, false) AS matches
+FROM dim_outcome
+"""
+
+DISPLAY_TITLES_SQL = """
+SELECT market_id, coalesce(title, question, market_id) AS title_plain,
+       coalesce(nullif(regexp_replace(title, '^ +| +$', '', 'g'), ''),
+                nullif(regexp_replace(question, '^ +| +$', '', 'g'), ''), market_id) AS title_trimmed
+FROM dim_market
+"""
