@@ -22,39 +22,78 @@ from snaplake.operators.normalize import (
 from snaplake.schemas import DIM_MARKET, DIM_OUTCOME, FACT_MARKET_SNAPSHOT, FACT_OUTCOME_SNAPSHOT
 
 
+VERSION_COLUMNS = {
+    "dim_market": ["_ver", "_created_ver", "_updated_ver"],
+    "fact_market_snapshot": ["_ver"],
+    "dim_outcome": ["_ver"],
+    "fact_outcome_snapshot": ["_ver"],
+}
+
+
+def _target_version(target: DataFrame, name: str = "_ver", fallback=None):
+    """A stored row's version, or the version of a row loaded from elsewhere."""
+    if name in target.columns:
+        return F.col(name)
+    return existing_version(fallback)
+
+
+def _finish(df: DataFrame, cols: list[str], keep_versions: bool, versions: list[str]) -> DataFrame:
+    return df.select(*cols, *(versions if keep_versions else []))
+
+
 def _newest(union: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     picked = union.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(v) for v in values]), F.col("_ver")).alias("_row")
+        F.max_by(F.struct(*[F.col(v) for v in values]), F.col("_ver")).alias("_row"),
+        F.max("_ver").alias("_ver"),
     )
-    return picked.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
+    return picked.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values], "_ver")
 
 
-def upsert_markets(target: DataFrame, updates: DataFrame) -> DataFrame:
+def upsert_markets(target: DataFrame, updates: DataFrame, keep_versions: bool = False) -> DataFrame:
     """Merge market rows (``project_markets`` output) into ``dim_market``.
 
     Title, question, slug, the flags and ``raw`` come from the newest update
     even when NULL. ``created_at`` and ``updated_at`` come from the newest
     update where that column is non-NULL, else from the target row: the last
     non-NULL value, not the greatest. Keys without updates keep their row.
+
+    With ``keep_versions`` the result carries the versions that decided each
+    value, so later merges stay correct whatever order batches arrive in.
     """
     cols = [f.name for f in DIM_MARKET.fields]
-    upd = updates.select(*cols, record_version().alias("_ver"))
-    tgt = target.select(*cols, existing_version().alias("_ver"))
+    ver = record_version()
+    upd = updates.select(
+        *cols,
+        ver.alias("_ver"),
+        F.when(F.col("created_at").isNotNull(), ver).alias("_created_ver"),
+        F.when(F.col("updated_at").isNotNull(), ver).alias("_updated_ver"),
+    )
+    tver = _target_version(target)
+    tgt = target.select(
+        *cols,
+        tver.alias("_ver"),
+        F.when(F.col("created_at").isNotNull(), _target_version(target, "_created_ver")).alias("_created_ver")
+        if "_created_ver" in target.columns
+        else F.when(F.col("created_at").isNotNull(), tver).alias("_created_ver"),
+        F.when(F.col("updated_at").isNotNull(), _target_version(target, "_updated_ver")).alias("_updated_ver")
+        if "_updated_ver" in target.columns
+        else F.when(F.col("updated_at").isNotNull(), tver).alias("_updated_ver"),
+    )
     union = tgt.unionByName(upd)
     plain = [c for c in cols if c not in ("market_id", "created_at", "updated_at")]
     agg = union.groupBy("market_id").agg(
         F.max_by(F.struct(*plain), F.col("_ver")).alias("_row"),
-        *[
-            F.max_by(F.col(t), F.when(F.col(t).isNotNull(), F.col("_ver"))).alias(t)
-            for t in ("created_at", "updated_at")
-        ],
-    )
-    return agg.select(
-        *[F.col(f"_row.{c}").alias(c) if c in plain else F.col(c) for c in cols]
+        F.max("_ver").alias("_ver"),
+        F.max_by(F.col("created_at"), F.col("_created_ver")).alias("created_at"),
+        F.max("_created_ver").alias("_created_ver"),
+        F.max_by(F.col("updated_at"), F.col("_updated_ver")).alias("updated_at"),
+        F.max("_updated_ver").alias("_updated_ver"),
     )
+    out = agg.select(*[F.col(f"_row.{c}").alias(c) if c in plain else F.col(c) for c in cols], *VERSION_COLUMNS["dim_market"])
+    return _finish(out, cols, keep_versions, VERSION_COLUMNS["dim_market"])
 
 
-def upsert_market_snapshots(target: DataFrame, updates: DataFrame) -> DataFrame:
+def upsert_market_snapshots(target: DataFrame, updates: DataFrame, keep_versions: bool = False) -> DataFrame:
     """Merge hourly market snapshots (``project_market_snapshots`` output).
 
     A key with updates takes every column from its newest update, so several
@@ -63,12 +102,13 @@ def upsert_market_snapshots(target: DataFrame, updates: DataFrame) -> DataFrame:
     """
     cols = [f.name for f in FACT_MARKET_SNAPSHOT.fields]
     upd = updates.select(*cols, record_version().alias("_ver"))
-    tgt = target.select(*cols, existing_version(F.col("extracted_at")).alias("_ver"))
+    tgt = target.select(*cols, _target_version(target, fallback=F.col("extracted_at")).alias("_ver"))
     keys = ["snapshot_ts", "market_id"]
-    return _newest(tgt.unionByName(upd), keys, [c for c in cols if c not in keys]).select(*cols)
+    out = _newest(tgt.unionByName(upd), keys, [c for c in cols if c not in keys])
+    return _finish(out, cols, keep_versions, ["_ver"])
 
 
-def upsert_outcomes(target: DataFrame, updates: DataFrame) -> DataFrame:
+def upsert_outcomes(target: DataFrame, updates: DataFrame, keep_versions: bool = False) -> DataFrame:
     """Merge outcome rows (``explode_outcomes`` output) into ``dim_outcome``.
 
     Identity is positional, so only the label changes; it comes from the newest
@@ -76,11 +116,12 @@ def upsert_outcomes(target: DataFrame, updates: DataFrame) -> DataFrame:
     """
     cols = [f.name for f in DIM_OUTCOME.fields]
     upd = updates.select(*cols, record_version().alias("_ver"))
-    tgt = target.select(*cols, existing_version().alias("_ver"))
-    return _newest(tgt.unionByName(upd), ["outcome_id"], cols[1:]).select(*cols)
+    tgt = target.select(*cols, _target_version(target).alias("_ver"))
+    out = _newest(tgt.unionByName(upd), ["outcome_id"], cols[1:])
+    return _finish(out, cols, keep_versions, ["_ver"])
 
 
-def upsert_outcome_snapshots(target: DataFrame, updates: DataFrame) -> DataFrame:
+def upsert_outcome_snapshots(target: DataFrame, updates: DataFrame, keep_versions: bool = False) -> DataFrame:
     """Merge hourly outcome prices (``explode_outcomes`` output).
 
     Keys are judged one by one, so an outcome missing from a later record of
@@ -96,9 +137,10 @@ def upsert_outcome_snapshots(target: DataFrame, updates: DataFrame) -> DataFrame
         "raw",
         record_version().alias("_ver"),
     )
-    tgt = target.select(*cols, existing_version(F.col("extracted_at")).alias("_ver"))
+    tgt = target.select(*cols, _target_version(target, fallback=F.col("extracted_at")).alias("_ver"))
     keys = ["snapshot_ts", "market_id", "outcome_id"]
-    return _newest(tgt.unionByName(upd), keys, [c for c in cols if c not in keys]).select(*cols)
+    out = _newest(tgt.unionByName(upd), keys, [c for c in cols if c not in keys])
+    return _finish(out, cols, keep_versions, ["_ver"])
 
 
 def warehouse_updates(raw: DataFrame) -> dict[str, DataFrame]:

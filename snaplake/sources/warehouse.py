@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from snaplake.operators.upsert import UPSERTS, warehouse_updates
+from snaplake.operators.upsert import UPSERTS, VERSION_COLUMNS, warehouse_updates
 from snaplake.schemas import RAW_META_TYPES, WAREHOUSE_KEYS, WAREHOUSE_TABLES
 from snaplake.session import delete_path, path_exists
 
@@ -75,6 +75,15 @@ class Warehouse:
             df = df.where(F.col(DATE_PARTITION).cast("string").isin(dates))
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
+    def read_versioned(self, name: str, dates: list[str] | None = None) -> DataFrame:
+        """A table with the hidden version columns the upserts order by."""
+        df = self.spark.read.parquet(self.table_path(name))
+        if dates is not None and name in FACT_TABLES:
+            df = df.where(F.col(DATE_PARTITION).cast("string").isin(dates))
+        schema = WAREHOUSE_TABLES[name]
+        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+        return df.select(*cols, *[c for c in VERSION_COLUMNS[name] if c in df.columns])
+
     def register_views(self) -> None:
         """Expose the four tables as temporary views under their names."""
         for name in WAREHOUSE_TABLES:
@@ -83,7 +92,8 @@ class Warehouse:
     def _write(self, name: str, df: DataFrame, touched_dates: list | None) -> int:
         """Stage ``df``, then replace the table (or only the touched dates)."""
         schema = WAREHOUSE_TABLES[name]
-        ordered = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        versions = [c for c in VERSION_COLUMNS[name] if c in df.columns]
+        ordered = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], *versions)
         staging = f"{self.path}/_staging/{name}-{uuid.uuid4().hex[:12]}"
         obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:6]}")
         if name in FACT_TABLES:
@@ -128,7 +138,7 @@ class Warehouse:
         """
         counts = {}
         for name, upsert in UPSERTS.items():
-            target = existing[name] if existing is not None else self.read(name)
+            target = existing[name] if existing is not None else self.read_versioned(name)
             upd = updates[name]
             if name in FACT_TABLES and not full_rewrite:
                 touched = dates
@@ -144,15 +154,15 @@ class Warehouse:
                     counts[name] = (0, 0)
                     continue
                 if existing is None:
-                    target = self.read(name, touched)
+                    target = self.read_versioned(name, touched)
                 else:
                     target = target.where(F.date_format("snapshot_ts", "yyyy-MM-dd").isin(touched))
                 before = Observation(f"before_{name}_{uuid.uuid4().hex[:6]}")
                 target = target.observe(before, F.count(F.lit(1)).alias("rows"))
-                after = self._write(name, upsert(target, upd), touched_dates=touched)
+                after = self._write(name, upsert(target, upd, keep_versions=True), touched_dates=touched)
                 counts[name] = (int(before.get["rows"]), after)
             else:
-                counts[name] = self._write(name, upsert(target, upd), touched_dates=None)
+                counts[name] = self._write(name, upsert(target, upd, keep_versions=True), touched_dates=None)
         return counts
 
     def load(self, raw: DataFrame, full_rewrite: bool = False, dates: list[str] | None = None) -> dict:
