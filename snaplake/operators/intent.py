@@ -2,10 +2,9 @@
 
 A Spark ML pipeline: the question text is normalized (lower case, accents
 folded, punctuation dropped) and described by hashed word unigrams and
-bigrams plus character trigrams, weighted by IDF, and classified by
-multinomial logistic regression. Training and scoring are distributed; the
-model holds one weight per hashed feature and class, independent of the
-number of questions. Predictions depend on the text alone, so identical
+bigrams plus character trigrams, weighted by IDF, and classified. Training
+and scoring are distributed; the model holds one weight per hashed feature
+and class, independent of the number of questions. Predictions depend on the text alone, so identical
 texts get identical intents.
 
 The default classifier is multinomial naive Bayes: training is a single

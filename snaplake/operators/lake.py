@@ -261,3 +261,28 @@ def normalized_json_fields(raw: DataFrame) -> DataFrame:
     names = ["outcomes", "outcomePrices", "outcome_prices", "tags"]
     recs = distinct_records(raw, names)
     return recs.select(*RECORD_KEY, *[normalize_json(column_or_null(recs, n)).alias(n) for n in names])
+
+
+def null_columns_per_batch(raw: DataFrame) -> DataFrame:
+    """Per extraction batch, the record fields with no value in any of its rows.
+
+    A batch landed on its own would give such a field no type (Spark's
+    ``void``), which Parquet cannot store; ``stored_type`` is the type the
+    lake gives it instead, string like every raw field. One aggregation
+    counts values per batch and field; the result has at most one row per
+    batch and field.
+    """
+    fields = [c for c in raw.columns if c not in RAW_META_COLUMNS]
+    if not fields:
+        return raw.sparkSession.createDataFrame([], "_extracted_at string, column_name string, stored_type string")
+    counts = raw.groupBy("_extracted_at").agg(
+        *[F.count(F.col(f"`{c}`")).alias(f"n{i}") for i, c in enumerate(fields)]
+    )
+    entries = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n")) for i, c in enumerate(fields)]
+    )
+    return (
+        counts.select("_extracted_at", F.inline(entries))
+        .where(F.col("n") == 0)
+        .select("_extracted_at", "column_name", F.lit("string").alias("stored_type"))
+    )

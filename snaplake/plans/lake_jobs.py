@@ -158,6 +158,12 @@ def append_raw_batch(spark: SparkSession, tables_dir: str, path: str | None = No
     return spark.createDataFrame([(rows,)], "rows bigint")
 
 
+def type_null_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields with no value in a whole extraction batch, and the storable type
+    they are landed with."""
+    return L.null_columns_per_batch(_raw(spark, tables_dir))
+
+
 def read_lake_folder(spark: SparkSession, path: str) -> DataFrame:
     """A lake folder as written by ``append_raw`` (``_dt`` text, ``_hour`` int)."""
     return read_raw_lake(spark, path)
