@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snaplake.llm.store import stored
@@ -41,7 +41,7 @@ DISCOUNT = 0.7
 #: Weight of the classes' overall shares in transitions.
 PRIOR = 20.0
 #: Text coded with one word list.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 BASE_ADDED = 0.1
 
 
@@ -74,14 +74,21 @@ def chunks(frames: Iterator[pd.DataFrame]) -> Iterator[Chunk]:
             yield Chunk(part.doc_id.tolist(), part.held_out.to_numpy(bool), words, codes, ends)
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """``word, n`` over the training texts."""
+def frequent_words(docs: DataFrame, size: int = CORE_WORDS) -> list[bytes]:
+    """The most frequent words of the training texts.
+
+    A chunk reports the words that have a share of one in ``20 * size`` there.
+    A word with such a share of all texts has it in some chunk, so none is missed.
+    """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in chunks(frames):
-            yield pd.DataFrame({"word": chunk.words, "n": np.bincount(chunk.codes, minlength=len(chunk.words))})
+            n = np.bincount(chunk.codes, minlength=len(chunk.words))
+            often = n * 20 * size >= len(chunk.codes)
+            yield pd.DataFrame({"word": chunk.words[often], "n": n[often]})
 
-    return docs.where("NOT held_out").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = docs.where("NOT held_out").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return [bytes(x.word) for x in counted.orderBy(F.desc("n"), "word").limit(size).collect()]
 
 
 def count_pairs(docs: DataFrame, core: dict[bytes, int]) -> DataFrame:
@@ -209,8 +216,7 @@ def code_texts(docs: DataFrame, core: dict[bytes, int], classes: np.ndarray, tab
             fitted = fitting_classes(chunk, core_class, table)
             n = np.bincount(chunk.codes[chunk.training()], minlength=len(chunk.words))
             yield _rows(len(n), chunk=np.full(len(n), number), code=np.arange(len(n)), word=chunk.words, **{"class": fitted}, n=n)
-            codes = chunk.codes.astype(np.int32)
-            texts = [codes[i:j].tobytes() for i, j in zip(chunk.ends, chunk.ends[1:])]
+            texts = [packed(chunk.codes[i:j]) for i, j in zip(chunk.ends, chunk.ends[1:])]
             ids = [None if pd.isna(x) else int(x) for x in chunk.ids]
             yield _rows(len(ids), chunk=np.full(len(ids), number), doc_id=ids, held_out=chunk.held_out, codes=texts)
 
@@ -219,6 +225,15 @@ def code_texts(docs: DataFrame, core: dict[bytes, int], classes: np.ndarray, tab
     return docs.mapInArrow(lambda batches: code(b.to_pandas() for b in batches), schema)
 
 
+def packed(codes: np.ndarray) -> bytes:
+    """Word numbers with all lowest bytes first, and so on: most high bytes are zero and compress well."""
+    return codes.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(codes: bytes) -> np.ndarray:
+    return np.frombuffer(codes, np.uint8).reshape(4, -1).T.copy().view("<i4")[:, 0]
+
+
 def _rows(size: int, **columns) -> pa.RecordBatch:
     """A batch of ``CODED`` rows; columns not given are NULL."""
     return pa.RecordBatch.from_arrays(
@@ -236,20 +251,23 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "held_out", F.col("text").cast("binary").alias("text"))
     train_docs = docs.where("NOT held_out").count()
-    top = count_words(docs).orderBy(F.desc("n"), "word").limit(CORE_WORDS).collect()
-    core = {bytes(x.word): i for i, x in enumerate(top)}
+    core = {word: i for i, word in enumerate(frequent_words(docs))}
     classes, table = exchange(count_pairs(docs, core), len(core))
     coded = stored(code_texts(docs, core, classes, table), "coded-texts")
 
-    words = coded.where("word IS NOT NULL")
-    vocabulary = stored(
-        words.where("n > 0")
-        .groupBy("word", "class")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("word")
-        .agg(F.max_by("class", F.struct("n", "class")).alias("of_class"), F.sum("n").alias("count")),
-        "vocabulary",
+    # Each word is at most once in a chunk, so no word makes a hot key. A word
+    # takes the class that it has in the chunk where it is most frequent.
+    same = Window.partitionBy("word")
+    known = stored(
+        coded.where("word IS NOT NULL").select(
+            "chunk",
+            "code",
+            F.sum("n").over(same).alias("count"),
+            F.max(F.struct("n", "class", "chunk")).over(same).alias("main"),
+        ).select("chunk", "code", "count", F.col("main.class").alias("of_class"), (F.col("main.chunk") == F.col("chunk")).alias("first")),
+        "known-words",
     )
+    vocabulary = known.where("first AND count > 0")
     sizes = vocabulary.groupBy("of_class").agg(F.sum("count").alias("n"), F.count("*").alias("words")).toPandas()
     total, distinct = int(sizes.n.sum()) + train_docs, int(sizes.words.sum()) + (train_docs > 0)
     class_size, unseen = np.ones(END + 2), np.zeros(END + 1)
@@ -262,23 +280,21 @@ def score_texts(docs: DataFrame) -> DataFrame:
     def look_up(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         """Each text's classes, and the sums that don't depend on the words' order."""
         count, of_class = np.zeros(len(known), np.int64), np.full(len(known), UNKNOWN, np.uint8)
-        seen = known["count"].notna().to_numpy()
-        count[known.code[seen]], of_class[known.code[seen]] = known["count"][seen], known.of_class[seen]
+        count[known.code] = known["count"]
+        of_class[known.code] = np.where(known["count"] > 0, known.of_class, UNKNOWN)
         within = np.where(count > 0, np.log10(np.maximum(count - DISCOUNT, DISCOUNT / 10) / class_size[np.minimum(of_class, END)]), 0)
         alone, rows = base(count), []
         for text in texts.itertuples():
-            codes = np.frombuffer(text.codes, np.int32)
+            codes = unpacked(text.codes)
             sums = np.count_nonzero(count[codes]), alone[codes].sum(), within[codes].sum()
             rows.append((text.doc_id, text.held_out, len(codes), *sums, of_class[codes].tobytes()))
         out = pd.DataFrame(rows, columns=["doc_id", "held_out", "n_words", "n_known", "alone", "within", "classes"])
         return out.astype({"doc_id": "Int64"})
 
-    # Each word is at most once in a chunk, so no word makes a hot key.
-    known = words.select("chunk", "code", "word").join(vocabulary, "word", "left").drop("word")
     texts = coded.where("codes IS NOT NULL").select(F.col("chunk").alias("text_chunk"), "doc_id", "held_out", "codes")
     looked_up = stored(
         texts.groupBy("text_chunk")
-        .cogroup(known.groupBy("chunk"))
+        .cogroup(known.select("chunk", "code", "count", "of_class").groupBy("chunk"))
         .applyInPandas(look_up, "doc_id long, held_out boolean, n_words long, n_known long, alone double, within double, classes binary"),
         "text-classes",
     )

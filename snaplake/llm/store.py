@@ -15,5 +15,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     shuffled joins.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
