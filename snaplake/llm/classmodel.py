@@ -4,9 +4,9 @@ Exchange clustering assigns words to classes such that neighbouring classes
 tell most about each other. A word's probability is that of its class after the
 class before, times its own within the class.
 
-The most frequent words are clustered by exchange: in each round every task
-moves its words to their best classes while all others stay. Each other word
-takes the class that fits its neighbours best. Counts come from all training
+The most frequent words are clustered by exchange: one after the other moves to
+its best class while all others stay. Each other word takes the class that fits
+its neighbours best. Counts come from all training
 texts and whole vocabularies: tables of words are never broadcast. Texts are
 coded in chunks instead, and each chunk joins its own words with the model.
 """
@@ -30,12 +30,10 @@ from snaplake.sources.tables import read_table
 CLASSES = 31
 END = CLASSES
 UNKNOWN = CLASSES + 1
-#: Words clustered by exchange. Tables of their pairs, which tasks hold in part,
-#: have at most the square of it as rows.
+#: Words clustered by exchange. The table of their pairs has at most the square
+#: of it as rows.
 CORE_WORDS = 2_000
 ROUNDS = 8
-#: Groups of core words that move in parallel.
-BLOCKS = 12
 #: Taken off each word's count for words that training didn't see.
 DISCOUNT = 0.7
 #: Weight of the classes' overall shares in transitions.
@@ -92,7 +90,7 @@ def frequent_words(docs: DataFrame, size: int = CORE_WORDS) -> list[bytes]:
 
 
 def count_pairs(docs: DataFrame, core: dict[bytes, int]) -> DataFrame:
-    """``word, other, side, n``: how often a core word stands before (side 0) or after another one.
+    """``word, other, n``: how often a core word stands before another one.
 
     Number ``len(core)`` is the end of a text.
     """
@@ -106,10 +104,7 @@ def count_pairs(docs: DataFrame, core: dict[bytes, int]) -> DataFrame:
             pairs, n = np.unique(line[:-1][both] * size + line[1:][both], return_counts=True)
             yield pd.DataFrame({"word": pairs // size, "other": pairs % size, "n": n})
 
-    pairs = docs.where("NOT held_out").mapInPandas(count, "word int, other int, n long").groupBy("word", "other").agg(F.sum("n").alias("n"))
-    turned = F.struct(F.col("other").alias("word"), F.col("word").alias("other"), F.lit(1).alias("side"))
-    sides = F.explode(F.array(F.struct("word", "other", F.lit(0).alias("side")), turned))
-    return pairs.select(sides.alias("pair"), "n").select("pair.*", "n")
+    return docs.where("NOT held_out").mapInPandas(count, "word int, other int, n long").groupBy("word", "other").agg(F.sum("n").alias("n"))
 
 
 def _weight(x: np.ndarray) -> np.ndarray:
@@ -136,45 +131,72 @@ def best_class(table: np.ndarray, own: int, after: np.ndarray, before: np.ndarra
     return own if gain[own] >= gain.max() - 1e-9 else int(gain.argmax())
 
 
-def exchange(pairs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Classes of ``size`` core words and the end, and the table of class pairs.
+def exchange(pairs: pd.DataFrame, size: int) -> np.ndarray:
+    """Classes of ``size`` core words and of the end, given their ``word, other, n``.
 
-    Half of the words move in each round: if neighbours all moved at once, they
-    could trade places for ever.
+    Words move one after the other, the most frequent first, until a round
+    moves none. The work is bounded by the square of ``size``.
     """
+    word, other, n = (pairs[c].to_numpy() for c in ("word", "other", "n"))
     classes = np.append(np.arange(size) % CLASSES, END)
+    table = np.bincount(classes[word] * (END + 1) + classes[other], n, minlength=(END + 1) ** 2).reshape(END + 1, END + 1)
+    sides = []
+    for own, near in ((word, other), (other, word)):
+        order = np.argsort(own, kind="stable")
+        sides.append((near[order], n[order], np.searchsorted(own[order], np.arange(size + 1))))
+    for _ in range(ROUNDS):
+        moved = False
+        for w in range(size):
+            counts = []
+            for near, times, start in sides:
+                at = slice(start[w], start[w + 1])
+                others = near[at] != w
+                counts.append(np.bincount(classes[near[at][others]], times[at][others], minlength=END + 1))
+                itself = times[at][~others].sum()
+            old, new = classes[w], best_class(table, classes[w], *counts, itself)
+            if new == old:
+                continue
+            for place, sign in ((old, -1), (new, 1)):
+                table[place] += sign * counts[0]
+                table[:, place] += sign * counts[1]
+                table[place, place] += sign * itself
+            classes[w], moved = new, True
+        if not moved:
+            break
+    return classes
+
+
+def core_classes(pairs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Classes of the core words and the table of class pairs, from ``word, other, n``.
+
+    One task runs the exchange: the table of pairs has at most ``(size + 1) ** 2``
+    rows, whatever the input.
+    """
+
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        classes = exchange(frame, size)
+        return pd.DataFrame({"word": np.arange(size + 1), "class": classes})
+
     pairs = stored(pairs, "word-pairs")
+    found = pairs.groupBy().applyInPandas(run, "word int, class int").toPandas()
+    classes = np.append(np.arange(size) % CLASSES, END)
+    classes[found.word] = found["class"]
+
+    def add(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((END + 1) ** 2)
+        for x in frames:
+            total += np.bincount(classes[x.word] * (END + 1) + classes[x.other], x.n, minlength=len(total))
+        yield pd.DataFrame({"cell": np.flatnonzero(total), "n": total[total > 0]})
+
+    return classes, _square(pairs.mapInPandas(add, "cell int, n double"))
+
 
-    def table_of(classes: np.ndarray) -> np.ndarray:
-        def add(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total = np.zeros((END + 1) ** 2)
-            for x in frames:
-                total += np.bincount(classes[x.word] * (END + 1) + classes[x.other], x.n, minlength=len(total))
-            yield pd.DataFrame({"cell": np.flatnonzero(total), "n": total[total > 0]})
-
-        cells = pairs.where("side = 0").mapInPandas(add, "cell int, n double").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-        out = np.zeros((END + 1) ** 2)
-        out[cells.cell] = cells.n
-        return out.reshape(END + 1, END + 1)
-
-    def moved(classes: np.ndarray, table: np.ndarray, turn: int) -> np.ndarray:
-        def move(x: pd.DataFrame) -> pd.DataFrame:
-            words, at = np.unique(x.word, return_inverse=True)
-            itself = np.bincount(at, x.n * ((x.word == x.other) & (x.side == 0)), minlength=len(words))
-            cells = (at * 2 + x.side) * (END + 1) + classes[x.other]
-            near = np.bincount(cells, x.n * (x.word != x.other), minlength=len(words) * 2 * (END + 1)).reshape(-1, 2, END + 1)
-            new = [best_class(table, classes[w], *near[i], itself[i]) for i, w in enumerate(words)]
-            return pd.DataFrame({"word": words, "class": new})
-
-        mine = pairs.where((F.col("word") % 2 == turn % 2) & (F.col("word") < size))
-        found = mine.groupBy((F.col("word") % BLOCKS).alias("block")).applyInPandas(move, "word int, class int").toPandas()
-        out = classes.copy()
-        out[found.word] = found["class"]
-        return out
-
-    for turn in range(ROUNDS):
-        classes = moved(classes, table_of(classes), turn)
-    return classes, table_of(classes)
+def _square(cells: DataFrame) -> np.ndarray:
+    """The table of class pairs from partial sums ``cell, n``."""
+    summed = cells.groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros((END + 1) ** 2)
+    out[summed.cell] = summed.n
+    return out.reshape(END + 1, END + 1)
 
 
 def transitions(table: np.ndarray) -> np.ndarray:
@@ -252,7 +274,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "held_out", F.col("text").cast("binary").alias("text"))
     train_docs = docs.where("NOT held_out").count()
     core = {word: i for i, word in enumerate(frequent_words(docs))}
-    classes, table = exchange(count_pairs(docs, core), len(core))
+    classes, table = core_classes(count_pairs(docs, core), len(core))
     coded = stored(code_texts(docs, core, classes, table), "coded-texts")
 
     # Each word is at most once in a chunk, so no word makes a hot key. A word
@@ -310,10 +332,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
         yield pd.DataFrame({"cell": np.flatnonzero(pairs), "n": pairs[pairs > 0]})
 
     cells = looked_up.where("NOT held_out").select("classes").mapInPandas(add_pairs, "cell int, n long")
-    cells = cells.groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    pairs = np.zeros((END + 1) ** 2)
-    pairs[cells.cell] = cells.n
-    steps = _with_unknown(transitions(pairs.reshape(END + 1, END + 1)), unseen, pairs.reshape(END + 1, END + 1).sum(0))
+    table = _square(cells)
+    steps = _with_unknown(transitions(table), unseen, table.sum(0))
 
     @F.pandas_udf("double")
     def order_score(texts: pd.Series) -> pd.Series:

@@ -21,7 +21,7 @@ WEIGHTS = (1, 2, 3)
 #: Most epochs that a source is repeated.
 MAX_EPOCHS = 3
 #: Documents sorted by one task.
-SLICE_ROWS = 100_000
+SLICE_ROWS = 5_000
 
 
 def source_targets(rows: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:

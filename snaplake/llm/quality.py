@@ -119,8 +119,12 @@ def thresholds(counted: DataFrame) -> DataFrame:
         return F.when(F.col("docs") >= MIN_GROUP_DOCS, F.struct(*[pair(name, least) for name, (_, least) in RATIOS.items()]))
 
     by_lang = sketches.groupBy("lang").agg(*merged).select(F.col("lang").alias("of"), fences().alias("by_lang"))
-    overall = sketches.agg(*merged).select(F.struct(*[F.col(n) for n in RATIOS]).alias("s"), F.greatest("docs", F.lit(MIN_GROUP_DOCS)).alias("docs"))
-    overall = overall.where("s.word_length IS NOT NULL").select("docs", "s.*").select(fences().alias("by_all"))
+    overall = (
+        sketches.agg(*merged)
+        .where("docs IS NOT NULL")  # a sketch of no documents has no quantiles
+        .withColumn("docs", F.greatest("docs", F.lit(MIN_GROUP_DOCS)))
+        .select(fences().alias("by_all"))
+    )
     own = sketches.select("lang", "source", fences().alias("own"))
     return (
         own.join(by_lang, F.col("lang").eqNullSafe(F.col("of")), "left")
