@@ -60,6 +60,11 @@ def normalize_json(c: Column | str) -> Column:
     )
 
 
+def json_elements(c: Column | str) -> Column:
+    """Elements of text that parses strictly as a JSON list, with their JSON types; else NULL."""
+    return F.try_variant_get(F.try_parse_json(_col(c).cast("string")), "$", "array<variant>")
+
+
 def json_list(c: Column | str) -> Column:
     """Elements of text that parses strictly as a JSON list, as text; else NULL.
 

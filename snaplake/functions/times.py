@@ -40,7 +40,7 @@ def to_instant(c: Column | str) -> Column:
     seconds = text.try_cast("decimal(38,9)")
     from_epoch = F.when(
         text.rlike(EPOCH_SECONDS_TEXT) & (seconds > 0) & (seconds <= MAX_EPOCH_SECONDS),
-        F.timestamp_seconds(seconds),
+        F.timestamp_seconds(seconds.cast("decimal(38,6)")),
     )
     date_part = F.regexp_extract(text, ISO_INSTANT_TEXT, 1)
     hm = F.regexp_extract(text, ISO_INSTANT_TEXT, 2)

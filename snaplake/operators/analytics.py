@@ -37,10 +37,11 @@ def close_of_newest_hour(facts: DataFrame) -> dt.datetime | None:
     run just after the latest load. One scalar aggregate, read from Parquet
     statistics where the reader supports it.
     """
-    row = facts.agg(F.max("snapshot_ts").alias("m")).collect()[0]
-    if row["m"] is None:
+    # As a number, so the time zone of this process doesn't shift it.
+    micros = facts.agg(F.unix_micros(F.max("snapshot_ts"))).first()[0]
+    if micros is None:
         return None
-    return as_instant(row["m"]) + dt.timedelta(hours=1)
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros, hours=1)
 
 
 def trailing_window(

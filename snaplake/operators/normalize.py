@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.columns import column_or_null, first_present
-from snaplake.functions.json_text import json_list, normalize_json
+from snaplake.functions.json_text import json_elements, json_list, normalize_json
 from snaplake.functions.keys import market_id_of, outcome_key
 from snaplake.functions.numbers import to_number
 from snaplake.functions.times import extraction_instant, snapshot_hour, to_instant
@@ -97,19 +97,24 @@ def explode_outcomes(raw: DataFrame) -> DataFrame:
     """
     r = with_market_id(raw)
     labels = json_list(column_or_null(r, "outcomes"))
-    prices = json_list(first_present(r, ["outcomePrices", "outcome_prices"]))
+    price_text = first_present(r, ["outcomePrices", "outcome_prices"])
+    prices = json_list(price_text)
     listed = r.select(
         *RECORD_KEY,
         snapshot_hour("_dt", "_hour").alias("snapshot_ts"),
         F.col("_market_id").alias("market_id"),
         F.when(prices.isNotNull(), labels).alias("labels"),
         prices.alias("prices"),
+        json_elements(column_or_null(r, "outcomes")).alias("label_values"),
+        json_elements(price_text).alias("price_values"),
     )
     exploded = listed.select(
         *RECORD_KEY,
         "snapshot_ts",
         "market_id",
         "prices",
+        "label_values",
+        "price_values",
         F.posexplode("labels").alias("outcome_index", "outcome_label"),
     )
     price = F.get(F.col("prices"), F.col("outcome_index"))
@@ -122,7 +127,10 @@ def explode_outcomes(raw: DataFrame) -> DataFrame:
         "outcome_label",
         to_number(price).alias("probability"),
         F.to_json(
-            F.struct(F.col("outcome_label"), price.alias("outcome_price")),
+            F.struct(
+                F.get("label_values", F.col("outcome_index")).alias("outcome_label"),
+                F.get("price_values", F.col("outcome_index")).alias("outcome_price"),
+            ),
             {"ignoreNullFields": "false"},
         ).alias("raw"),
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from snaplake.functions.json_text import parse_lenient_json, sanitize_nonfinite_json
 from snaplake.functions.times import iso_instant_text
+from snaplake.session import allow_repeated_members
 
 # Keywords that mark a market as one to keep (matched case-insensitively).
 DEFAULT_KEYWORDS = ["CSGO", "Counter-Strike"]
@@ -42,6 +43,7 @@ def unwrap_pages(pages: DataFrame, body_col: str = "body") -> DataFrame:
     Non-object elements are dropped but keep their place in ``pos``. The other
     page columns are carried along; ``record`` is the record as JSON text.
     """
+    allow_repeated_members(pages.sparkSession)
     body = F.col(body_col)
     clean = sanitize_nonfinite_json(body)
     parsed = F.try_parse_json(clean)

@@ -240,3 +240,37 @@ SELECT _extracted_at, _seq FROM raw_markets
 WHERE lower(concat_ws(' ', coalesce(title, ''), coalesce(question, ''), coalesce(slug, ''))) LIKE '%csgo%'
    OR lower(concat_ws(' ', coalesce(title, ''), coalesce(question, ''), coalesce(slug, ''))) LIKE '%counter-strike%'
 """
+
+
+LAKE_COMPACTION_REPORT_SQL = r"""
+SELECT regexp_extract(path, '_dt=(\d{4}-\d{2}-\d{2})/_hour=\d{1,2}/[^/]*$', 1) AS _dt,
+       CAST(regexp_extract(path, '/_hour=(\d{1,2})/[^/]*$', 1) AS INTEGER) AS _hour,
+       count(*) AS files,
+       CAST(sum(bytes) AS BIGINT) AS bytes,
+       count(*) FILTER (WHERE bytes < 134217728) AS small_files,
+       CAST(greatest(1, ceil(sum(bytes) / 134217728.0)) AS BIGINT) AS files_after
+FROM lake_files
+WHERE regexp_matches(path, '(^|/)_dt=\d{4}-\d{2}-\d{2}/_hour=\d{1,2}/[^_./][^/]*\.parquet$')
+GROUP BY 1, 2
+"""
+
+
+def lake_compaction_report(spark: SparkSession, tables_dir: str, target_bytes: int = 128 << 20) -> DataFrame:
+    """Files and bytes per lake hour, and the files that compaction would leave.
+
+    Only data files in hourly folders count; markers, logs and leftovers of
+    failed writes start with ``_`` or ``.`` or lie elsewhere.
+    """
+    data_file = r"(?:^|/)_dt=(\d{4}-\d{2}-\d{2})/_hour=(\d{1,2})/[^_./][^/]*\.parquet$"
+    files = read_table(spark, tables_dir, "lake_files").where(F.col("path").rlike(data_file))
+    return (
+        files.groupBy(
+            F.regexp_extract("path", data_file, 1).alias("_dt"), F.regexp_extract("path", data_file, 2).cast("int").alias("_hour")
+        )
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("bytes").alias("bytes"),
+            F.count_if(F.col("bytes") < target_bytes).alias("small_files"),
+        )
+        .withColumn("files_after", F.greatest(F.lit(1), F.ceil(F.col("bytes") / target_bytes)).cast("long"))
+    )

@@ -73,9 +73,11 @@ def load_one_hour(
 def incremental_hourly_replay(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Replay the load hour by hour over all marked hours, in order.
 
-    The existing tables are adopted first (duplicate keys collapse), then each
-    marked hour is loaded on its own, rewriting only the fact days it touches.
-    Reports the hour's raw rows and the fact table's size after each step.
+    The existing tables are adopted first (duplicate keys collapse). Each
+    marked hour then appends its own rows to the warehouse, and one compaction
+    merges them, so an hour costs no more than its data. Reports the hour's raw
+    rows and the fact table's size after each step; an hour only adds snapshots
+    of its own, so the sizes follow from the snapshots per hour.
     """
     use_utc(spark)
     raw = read_table(spark, tables_dir, "raw_markets")
@@ -85,23 +87,47 @@ def incremental_hourly_replay(spark: SparkSession, tables_dir: str, path: str |
     hours = ready.groupBy("_dt", "_hour").agg(F.count(F.lit(1)).alias("n")).orderBy("_dt", "_hour").collect()
     wh = Warehouse(spark, path or new_work_dir(spark, "warehouse"))
     wh.adopt(existing_tables(spark, tables_dir))
-    size = wh.read("fact_market_snapshot").count()
-    steps = []
+
+    def snapshots() -> dict[tuple[str, int], int]:
+        by_hour = wh.read("fact_market_snapshot").groupBy(
+            F.date_format("snapshot_ts", "yyyy-MM-dd").alias("_dt"), F.hour("snapshot_ts").alias("_hour")
+        )
+        return {(r["_dt"], r["_hour"]): r["count"] for r in by_hour.count().collect()}
+
+    # All hours are normalized in one pass: planning that for each of hundreds
+    # of small hours would take far longer than their data.
+    normalized = new_work_dir(spark, "normalized-hours")
+    schemas, filled = {}, {}
+    for name, rows in U.warehouse_updates(ready).items():
+        rows.withColumn("_at", F.substring("_extracted_at", 1, 13)).write.partitionBy("_at").parquet(f"{normalized}/{name}")
+        schemas[name] = rows.schema
+        filled[name] = {r[0] for r in rows.select(F.substring("_extracted_at", 1, 13)).distinct().collect()}
+
+    before = snapshots()
+    for h in hours:
+        at = f"{h['_dt']}T{int(h['_hour']):02}"
+        wh.append(
+            {n: spark.read.schema(s).parquet(f"{normalized}/{n}/_at={at}") for n, s in schemas.items() if at in filled[n]}
+        )
+    if hours:
+        wh.compact()
+    after = snapshots()
+    steps, size = [], sum(before.values())
     for h in hours:
-        # An hour's rows all load into snapshot day _dt.
-        written = wh.load(L.read_hour(raw, h["_dt"], h["_hour"]), dates=[h["_dt"]])
-        before, after = written["fact_market_snapshot"]
-        size = size - before + after
-        steps.append((h["_dt"], int(h["_hour"]), int(h["n"]), int(size)))
+        key = (h["_dt"], int(h["_hour"]))
+        size += after.get(key, 0) - before.get(key, 0)
+        steps.append((*key, int(h["n"]), size))
     return spark.createDataFrame(steps, "_dt string, _hour int, raw_rows bigint, snapshot_rows bigint")
 
 
 def bootstrap_warehouse(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Create the four tables where absent (twice, to show it is repeatable)
-    and report their catalog."""
+    """Take over the given tables as they are, create those that are absent and
+    report the catalog of all four."""
     use_utc(spark)
     wh = Warehouse(spark, path or new_work_dir(spark, "warehouse"))
-    wh.create()
+    for name, table in existing_tables(spark, tables_dir).items():
+        if not wh.exists(name):
+            wh.write(name, table)
     return wh.create()
 
 

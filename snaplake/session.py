@@ -17,6 +17,14 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Parse JSON objects that repeat a member name; the last value counts.
+
+    By default one such record makes its whole page unreadable.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder jobs write their tables and stream checkpoints into.
 

@@ -11,10 +11,11 @@ replaying a load repairs a crash because every upsert is idempotent.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import LongType, IntegerType, StringType, StructField, StructType, TimestampType
 
 from snaplake.operators.upsert import UPSERTS, VERSION_COLUMNS, warehouse_updates
 from snaplake.schemas import RAW_META_TYPES, WAREHOUSE_KEYS, WAREHOUSE_TABLES
@@ -23,6 +24,11 @@ from snaplake.session import delete_path, path_exists
 FACT_TABLES = ("fact_market_snapshot", "fact_outcome_snapshot")
 DATE_PARTITION = "snapshot_date"
 
+#: Type of the hidden columns that order a row's versions.
+VERSION_TYPE = (
+    StructType().add("src", IntegerType()).add("ts", TimestampType()).add("seq", LongType()).add("text", StringType())
+)
+
 
 class Warehouse:
     """A warehouse folder."""
@@ -35,7 +41,8 @@ class Warehouse:
         return f"{self.path}/{name}"
 
     def exists(self, name: str) -> bool:
-        return path_exists(self.spark, f"{self.table_path(name)}/_SUCCESS")
+        """Whether the table's folder is there, with or without a success file."""
+        return path_exists(self.spark, self.table_path(name))
 
     def create(self) -> DataFrame:
         """Create the tables that are absent, empty; existing ones are kept.
@@ -77,10 +84,14 @@ class Warehouse:
 
     def read_versioned(self, name: str, dates: list[str] | None = None) -> DataFrame:
         """A table with the hidden version columns the upserts order by."""
-        df = self.spark.read.parquet(self.table_path(name))
+        schema = WAREHOUSE_TABLES[name]
+        columns = StructType([*schema.fields, *[StructField(c, VERSION_TYPE) for c in VERSION_COLUMNS[name]]])
+        if name in FACT_TABLES:
+            columns = columns.add(DATE_PARTITION, StringType())
+        # A declared schema also reads a table that has no files yet.
+        df = self.spark.read.schema(columns).parquet(self.table_path(name))
         if dates is not None and name in FACT_TABLES:
             df = df.where(F.col(DATE_PARTITION).cast("string").isin(dates))
-        schema = WAREHOUSE_TABLES[name]
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
         return df.select(*cols, *[c for c in VERSION_COLUMNS[name] if c in df.columns])
 
@@ -89,6 +100,10 @@ class Warehouse:
         for name in WAREHOUSE_TABLES:
             self.read(name).createOrReplaceTempView(name)
 
+    def write(self, name: str, table: DataFrame) -> None:
+        """Write a table as it is, repeated keys included."""
+        self._write(name, table, touched_dates=None)
+
     def _write(self, name: str, df: DataFrame, touched_dates: list | None) -> int:
         """Stage ``df``, then replace the table (or only the touched dates)."""
         schema = WAREHOUSE_TABLES[name]
@@ -173,6 +188,24 @@ class Warehouse:
         """
         return self.merge(warehouse_updates(raw), full_rewrite=full_rewrite, dates=dates)
 
+    def append(self, updates: dict[str, DataFrame]) -> None:
+        """Write a batch's normalized rows (``warehouse_updates``) beside the tables, without touching these.
+
+        The cost is that of the batch alone. ``compact`` merges all appended
+        rows; since rows carry their versions, a batch that was appended twice,
+        as after a crash, changes nothing.
+        """
+
+        def write(item: tuple[str, DataFrame]) -> None:
+            item[1].write.mode("append").parquet(f"{self.path}/_appended/{item[0]}")
+
+        with ThreadPoolExecutor(len(UPSERTS)) as pool:
+            list(pool.map(write, updates.items()))
+
+    def compact(self) -> None:
+        """Merge all appended rows into the tables."""
+        self.merge({name: self.spark.read.parquet(f"{self.path}/_appended/{name}") for name in UPSERTS})
+
     def adopt(self, tables: dict[str, DataFrame], raw: DataFrame | None = None) -> None:
         """Write given tables (optionally merged with raw rows) as this warehouse.
 

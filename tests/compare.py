@@ -43,5 +43,5 @@ def duckdb_rows(tables_dir, names, sql):
 
 TABLES = [
     "raw_markets", "raw_manifest", "dim_market", "fact_market_snapshot", "dim_outcome",
-    "fact_outcome_snapshot", "news_feeds", "questions", "api_pages",
+    "fact_outcome_snapshot", "news_feeds", "questions", "api_pages", "lake_files",
 ]

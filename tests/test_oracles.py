@@ -22,6 +22,7 @@ CASES = {
     "lake_marker_reconciliation": (lake_jobs.lake_marker_reconciliation, lake_jobs.LAKE_MARKER_RECONCILIATION_SQL),
     "resolve_market_ids": (lake_jobs.resolve_market_ids, lake_jobs.RESOLVE_MARKET_IDS_SQL),
     "market_first_seen": (lake_jobs.market_first_seen, lake_jobs.MARKET_FIRST_SEEN_SQL),
+    "lake_compaction_report": (lake_jobs.lake_compaction_report, lake_jobs.LAKE_COMPACTION_REPORT_SQL),
     "rerun_hours": (lake_jobs.rerun_hours, lake_jobs.RERUN_HOURS_SQL),
     "commit_hour_markers": (lake_jobs.commit_hour_markers, lake_jobs.COMMIT_HOUR_MARKERS_SQL),
     "read_raw_hour": (lake_jobs.read_raw_hour, lake_jobs.READ_RAW_HOUR_SQL),

@@ -6,11 +6,11 @@ from snaplake.operators import news as NW
 from snaplake.operators import text as T
 
 QUESTIONS = [
-    ("¿Qué mercados han tenido mayor volumen esta semana?", "data", False, "top_volume_7d"),
-    ("¿Qué mercado cambió más de probabilidad en las últimas 24 horas?", "data", False, "top_probability_change_24h"),
-    ("¿Qué mercados son los más activos actualmente?", "data", False, "most_active_markets"),
-    ("¿Qué mercados han tenido mayor volumen en las últimas 24 horas?", "data", False, "top_volume_24h"),
-    ("¿Qué mercado cambió más de liquidez en las últimas 24 horas?", "data", False, None),
+    ("mayor volumen de mercados esta semana, por favor", "data", False, "top_volume_7d"),
+    ("dime qué probabilidad cambió en 24 horas", "data", False, "top_probability_change_24h"),
+    ("el mercado más activo de hoy", "data", False, "most_active_markets"),
+    ("mercados con mayor volumen en las últimas 24 horas", "data", False, "top_volume_24h"),
+    ("qué liquidez se movió durante el día", "data", False, None),
     ("volumen de la última semana", "data", False, "top_volume_24h"),
     ("¿Cuál tiene más volumen?", "data", False, "top_volume_default"),
     ("liquidity change 24h", "data", False, "top_liquidity_change_24h"),
