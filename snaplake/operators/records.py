@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaplake.functions.json_text import parse_lenient_json, sanitize_nonfinite_json
+from snaplake.functions.json_text import sanitize_nonfinite_json
 from snaplake.functions.times import iso_instant_text
 from snaplake.session import allow_repeated_members
 
@@ -192,17 +192,18 @@ def record_field_names(records: DataFrame, rec_col: str = "rec") -> list[str]:
 
 
 def flatten_to_columns(
-    records: DataFrame, fields: list[str], rec_col: str = "rec"
+    records: DataFrame, names: dict[str, str], keep: list[str], rec_col: str = "rec"
 ) -> DataFrame:
-    """One nullable string column per named field, flattened, plus ``_payload``.
+    """One nullable string column per record field, ``_payload`` and the columns to ``keep``.
 
-    ``_payload`` is the whole record as strict JSON (non-finite numbers were
-    already turned into null when the page was parsed).
+    ``names`` maps each field to its column. ``_payload`` is the whole record
+    as strict JSON (non-finite numbers were already turned into null when the
+    page was parsed).
     """
-    rec = F.col(rec_col)
-    keep = [c for c in records.columns if c not in (rec_col, "record")]
-    cols = [flatten_value(record_field(rec, f)).alias(f) for f in fields]
-    return records.select(*keep, *cols, F.to_json(rec).alias("_payload"))
+    members = F.try_variant_get(F.col(rec_col), "$", "map<string,variant>")
+    held = records.select(*keep, F.to_json(rec_col).alias("_payload"), members.alias("_members"))
+    cols = [flatten_value(F.try_element_at("_members", F.lit(field))).alias(name) for field, name in names.items()]
+    return held.select(*cols, *keep, "_payload")
 
 
 def type_null_columns(df: DataFrame) -> DataFrame:
@@ -222,8 +223,3 @@ def type_null_columns(df: DataFrame) -> DataFrame:
             for f in df.schema.fields
         ]
     )
-
-
-def parse_body(body: Column) -> Column:
-    """Page body as a variant, NULL when it does not parse (for ad hoc use)."""
-    return parse_lenient_json(body)

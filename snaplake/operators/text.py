@@ -162,6 +162,15 @@ def topic_of(question: Column) -> Column:
     return F.when(active, "active").when(liquidity, "liquidity_change").when(volume, "volume")
 
 
+def label_and_route(questions: DataFrame, *keep: str) -> DataFrame:
+    """Class, news flag and route of each question, judged on its text alone, in one pass."""
+    q = F.lower(F.coalesce(F.col("question"), F.lit("")))
+    label = F.when(is_news_only(q), "news_only").when(is_chitchat(q), "chitchat").otherwise("data")
+    return questions.select(
+        "question_id", *keep, label.alias("label"), wants_news(q).alias("wants_news"), route_of(F.col("question")).alias("route")
+    )
+
+
 def tag_question_topics(df: DataFrame, col: str = "question", id_col: str = "question_id") -> DataFrame:
     """Each question with its answer topic."""
     return df.select(id_col, topic_of(F.col(col)).alias("topic"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snaplake.operators import analytics as A
+from snaplake.operators import intent as I
 from snaplake.operators import news as NW
 from snaplake.operators import text as T
 from snaplake.plans import rankings
@@ -88,97 +89,85 @@ def news_for_top_markets(spark: SparkSession, tables_dir: str, as_of=None, limit
     return NW.match_news(feeds, terms, limit).drop("hit")
 
 
+#: Ranking behind each route, and its column that an answer shows.
+ROUTE_REPORTS = {
+    "top_volume_24h": (rankings.top_volume_24h, "volume_24h"),
+    "top_volume_default": (rankings.top_volume_default, "volume_24h"),
+    "top_volume_7d": (rankings.top_volume_7d, "volume_7d"),
+    "top_probability_change_24h": (rankings.top_probability_change_24h, "prob_change_24h"),
+    "top_liquidity_change_24h": (rankings.top_liquidity_change_24h, "liquidity_change_24h"),
+    "top_liquidity_change_7d": (rankings.top_liquidity_change_7d, "liquidity_change_7d"),
+}
+ITEMS = "array<struct<item_kind: string, item_rank: int, item_title: string, item_value: double>>"
+
+
+def news_by_time(feeds: DataFrame, terms: dict[str, list[str]], until: int) -> DataFrame:
+    """The headlines that hold at any time: ``day, from_ts, to_ts, news``.
+
+    A feed holds from its fetch to that of the next well-formed one, the last
+    to ``until`` (epoch microseconds), with a row for each day it reaches into.
+    ``news`` maps each route to the headlines that match its ``terms``.
+    """
+    parsed = feeds.select("feed_id", "fetched_at", NW.feed_items(F.col("xml")).alias("items")).where("items IS NOT NULL AND fetched_at IS NOT NULL")
+
+    def headlines(words: list[str]):
+        return F.transform(
+            NW.matching_items(F.col("items"), words),
+            lambda item, i: F.struct(F.lit("news"), (i + 1).cast("int"), item.getField("title"), F.lit(None).cast("double")),
+        ).cast(ITEMS)
+
+    news = F.create_map(*[c for route, words in terms.items() for c in (F.lit(route), headlines(words))])
+    # One narrow row per fetched feed: bounded by calendar time.
+    following = F.lead("fetched_at").over(Window.orderBy("fetched_at", "feed_id"))
+    spans = parsed.select("feed_id", "fetched_at").withColumn("to_ts", F.coalesce(following, F.timestamp_micros(F.lit(until + 1))))
+    days = F.explode(F.sequence(F.to_date("fetched_at"), F.to_date("to_ts")))
+    return (
+        spans.where("fetched_at < to_ts")
+        .join(parsed.select("feed_id", news.alias("news")), "feed_id")
+        .select(days.alias("day"), F.col("fetched_at").alias("from_ts"), "to_ts", "news")
+    )
+
+
 def answer_question_log(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Answer every logged question as the assistant does, but for the whole log.
 
-    Each question is classified and routed. A data question with a route gets
-    that ranking's rows; a question that asks for news gets the newest feed's
-    headlines matched to the team terms of its ranking rows (for news-only
-    questions, no terms: the first headlines). One row per question and
-    answer item; a question with nothing to show keeps one row with NULL item.
+    A data question with a route gets that ranking's rows. A question that asks
+    for news gets headlines of the newest well-formed feed fetched by the time
+    it was asked: those that name teams of its ranking, or the first ones. One
+    row per question and item; a question with nothing to show keeps one row
+    with NULL item.
 
-    The answer side is small: seven rankings of at most 20 rows and 8
-    headlines per route, so it is joined by broadcast; the question log is
-    never shuffled.
+    The rankings have at most 20 rows each and are collected; headlines are
+    joined by the day of the question.
     """
-    use_utc(spark)
-    questions = read_table(spark, tables_dir, "questions")
-    facts = read_table(spark, tables_dir, "fact_market_snapshot")
-    dims = read_table(spark, tables_dir, "dim_market")
-    outcome_facts = read_table(spark, tables_dir, "fact_outcome_snapshot")
-    dim_outcome = read_table(spark, tables_dir, "dim_outcome")
-    when = A.as_instant(as_of) if as_of is not None else (A.close_of_newest_hour(facts) or dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc))
-
-    def ranked(df: DataFrame, route: str, title: str, value: str) -> DataFrame:
-        w = Window.orderBy(F.col(value).desc_nulls_last(), F.col(title).asc_nulls_last())
-        return df.select(
-            F.lit(route).alias("answer_route"),
-            F.row_number().over(w).cast("int").alias("item_rank"),
-            F.col(title).alias("item_title"),
-            F.col(value).cast("double").alias("item_value"),
-        )
-
-    rankings_union = (
-        ranked(A.top_volume(facts, dims, when, A.DAY, 5, "24h"), "top_volume_24h", "title", "volume_24h")
-        .unionByName(ranked(A.top_volume(facts, dims, when, A.DAY, 10, "24h"), "top_volume_default", "title", "volume_24h"))
-        .unionByName(ranked(A.top_volume(facts, dims, when, A.WEEK, 5, "7d"), "top_volume_7d", "title", "volume_7d"))
-        .unionByName(
-            ranked(
-                A.top_probability_change(outcome_facts, dims, dim_outcome, when, A.DAY, 10).withColumn(
-                    "label", F.concat_ws(" / ", F.coalesce("title", F.lit("")), F.coalesce("outcome_label", F.lit("")))
-                ),
-                "top_probability_change_24h",
-                "label",
-                "prob_change_24h",
-            )
-        )
-        .unionByName(ranked(A.top_liquidity_change(facts, dims, when, A.DAY, 10, "24h"), "top_liquidity_change_24h", "title", "liquidity_change_24h"))
-        .unionByName(ranked(A.top_liquidity_change(facts, dims, when, A.WEEK, 10, "7d"), "top_liquidity_change_7d", "title", "liquidity_change_7d"))
-        .unionByName(
-            A.most_active_markets(dims, 20).select(
-                F.lit("most_active_markets").alias("answer_route"),
-                F.row_number().over(Window.orderBy(F.col("updated_at").desc_nulls_last(), "market_id")).cast("int").alias("item_rank"),
-                F.col("title").alias("item_title"),
-                F.lit(None).cast("double").alias("item_value"),
-            )
-        )
-    ).select(F.lit("ranking").alias("item_kind"), "*")
-    answers = rankings_union.collect()
-
-    feeds = read_table(spark, tables_dir, "news_feeds")
-    newest = feeds.orderBy(F.col("fetched_at").desc(), F.col("feed_id").desc()).limit(1)
-    by_route: dict[str | None, list[str]] = {}
-    for r in answers:
-        by_route.setdefault(r["answer_route"], []).append(r["item_title"])
-    news_rows = []
-    for route in [None, *T.ROUTES]:
-        terms = terms_of_titles(spark, [t for t in by_route.get(route, []) if t is not None][:50], 10) if route else []
-        for r in NW.match_news(newest, terms, 8).collect():
-            news_rows.append(("news", route or "", int(r["pos"]) + 1, r["title"], None))
-    answer_rows = [
-        (r["item_kind"], r["answer_route"], r["item_rank"], r["item_title"], r["item_value"]) for r in answers
-    ] + news_rows
-    answer_df = spark.createDataFrame(
-        answer_rows, "item_kind string, answer_route string, item_rank int, item_title string, item_value double"
+    questions = T.label_and_route(_questions(spark, tables_dir), "asked_at")
+    if as_of is None:
+        as_of = A.close_of_newest_hour(read_table(spark, tables_dir, "fact_market_snapshot")) or dt.datetime(1970, 1, 1)
+    found = {route: (report(spark, tables_dir, as_of=as_of).collect(), value) for route, (report, value) in ROUTE_REPORTS.items()}
+    found["most_active_markets"] = rankings.most_active_markets(spark, tables_dir).collect(), None
+    answers, terms = [], {"": []}
+    for route, (rows, value) in found.items():
+        texts = [[r["title"], *([r["outcome_label"]] if "outcome_label" in r else [])] for r in rows]
+        items = [("ranking", i, " / ".join(filter(None, t)) or None, r[value] if value else None) for i, (t, r) in enumerate(zip(texts, rows, strict=True), 1)]
+        answers.append((route, items))
+        terms[route] = terms_of_titles(spark, [x for t in texts for x in t])
+    ranked = spark.createDataFrame(answers, f"answer_route string, ranked {ITEMS}")
+
+    until = questions.agg(F.unix_micros(F.max("asked_at"))).first()[0] or 0
+    news = news_by_time(read_table(spark, tables_dir, "news_feeds"), terms, until)
+    route = F.when(F.col("label") == "data", F.col("route"))
+    asked = F.col("asked_at")
+    no_items = F.array().cast(ITEMS)
+    items = F.concat(
+        F.coalesce("ranked", no_items),
+        F.coalesce(F.when(F.col("wants_news"), F.try_element_at("news", F.coalesce(route, F.lit("")))), no_items),
     )
-
-    labelled = T.classify_questions(questions).join(T.route_questions(questions), "question_id")
-    wanted = labelled.select(
-        "question_id",
-        "label",
-        "wants_news",
-        "route",
-        F.array(
-            F.when((F.col("label") == "data") & F.col("route").isNotNull(), F.struct(F.lit("ranking").alias("kind"), F.col("route").alias("key"))),
-            F.when(F.col("wants_news"), F.struct(F.lit("news").alias("kind"), F.when(F.col("label") == "data", F.coalesce("route", F.lit(""))).otherwise(F.lit("")).alias("key"))),
-        ).alias("wants"),
-    ).select("question_id", "label", "wants_news", "route", F.explode_outer(F.filter("wants", lambda x: x.isNotNull())).alias("want"))
-    joined = wanted.join(
-        F.broadcast(answer_df),
-        (F.col("want.kind") == F.col("item_kind")) & (F.col("want.key") == F.col("answer_route")),
-        "left",
+    return (
+        questions.join(F.broadcast(ranked), route == F.col("answer_route"), "left")
+        .join(news, (F.to_date(asked) == F.col("day")) & (asked >= F.col("from_ts")) & (asked < F.col("to_ts")), "left")
+        .select("question_id", "label", "wants_news", "route", F.explode_outer(items).alias("item"))
+        .select("question_id", "label", "wants_news", "route", "item.*")
     )
-    return joined.select("question_id", "label", "wants_news", "route", "item_kind", "item_rank", "item_title", "item_value")
 
 
 def learn_question_intent(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,8 +177,6 @@ def learn_question_intent(spark: SparkSession, tables_dir: str) -> DataFrame:
     Training uses labelled questions outside the held-out fold; the held-out
     labels are only for measuring accuracy.
     """
-    from snaplake.operators import intent as I
-
     questions = _questions(spark, tables_dir)
     train, _ = I.holdout_split(questions)
     model = I.fit_intent_model(train)

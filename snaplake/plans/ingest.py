@@ -9,11 +9,12 @@ run is appended to the manifest, also for runs that kept nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snaplake.functions.times import iso_instant_text
 from snaplake.operators import records as R
 from snaplake.session import new_work_dir, use_utc
 from snaplake.sources import lake as lake_io
@@ -59,27 +60,29 @@ def ingest_snapshot(
     lake_path: str,
     manifest_path: str,
     keywords: list[str] | None = None,
+    load: str | None = None,
 ) -> DataFrame:
     """Run the extraction job for the given pages; return one row per run.
 
     Writes kept records to the lake (partitioned by ``_dt`` and ``_hour``,
     schema evolving with new fields), then appends the runs' markers.
     Rerunning the same pages appends their rows again, as a rerun of an
-    extraction does.
+    extraction does. Only a named ``load`` that is repeated, as by a stream
+    after a crash, replaces what it wrote before.
     """
-    runs = run_instants(pages)
     # The run list has one row per extraction (bounded by calendar time).
-    stamped_runs = R.stamp_snapshot(F.broadcast(runs), F.col("_instant"))
-    recs = sequence_in_run(kept_records(pages, keywords)).persist(StorageLevel.MEMORY_AND_DISK)
+    runs = R.stamp_snapshot(run_instants(pages), F.col("_instant")).drop("_instant")
+    recs = sequence_in_run(kept_records(pages, keywords)).drop("record").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fields = R.record_field_names(recs)
-        with_stamp = recs.join(stamped_runs.drop("_instant"), "run_id")
-        batch = R.flatten_to_columns(with_stamp, fields).select(*fields, *RUN_STAMP, "_payload", "_seq")
         existing = lake_io.read_lake(spark, lake_path)
-        batch = lake_io.evolve_schema(batch, existing)
-        lake_io.append_raw(batch, lake_path)
+        own = [*RUN_STAMP, "_seq"]
+        # The stamp takes the place of record fields of the same names.
+        fields = [f for f in R.record_field_names(recs) if f not in (*own, "_payload")]
+        names = lake_io.column_names(fields, [*own, "_payload", *(existing.columns if existing else [])])
+        batch = R.flatten_to_columns(recs.join(F.broadcast(runs), "run_id"), names, own)
+        lake_io.append_raw(lake_io.evolve_schema(batch, existing), lake_path, load)
         counts = recs.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows"))
-        runs_report = stamped_runs.join(counts, "run_id", "left").select(
+        report = runs.join(counts, "run_id", "left").select(
             "run_id",
             "_dt",
             "_hour",
@@ -88,18 +91,15 @@ def ingest_snapshot(
         )
         # Written once, so the markers and the returned report agree and the
         # pages are not parsed again.
-        report = _materialize(spark, runs_report, f"{manifest_path}_runs")
-        lake_io.commit_partition(spark, manifest_path, report)
+        path = f"{manifest_path}_runs/load={load or uuid.uuid4().hex[:12]}"
+        report.write.mode("overwrite").parquet(path)
+        report = spark.read.schema(report.schema).parquet(path)
+        lake_io.commit_partition(spark, manifest_path, report, once=load is not None)
         return report
     finally:
         recs.unpersist()
 
 
-def _materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
-
-
 def ingest_api_pages(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Hourly extraction over all landed pages into a new lake and manifest."""
     use_utc(spark)
@@ -153,12 +153,7 @@ def evolve_raw_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     use_utc(spark)
     recs = R.unwrap_pages(_pages(spark, tables_dir).select("page_id", "body"))
-    batch_fields = R.record_field_names(recs)
-    existing = read_table(spark, tables_dir, "raw_markets")
-    batch = spark.createDataFrame([], ", ".join(f"`{f}` string" for f in batch_fields) or "x string")
-    if not batch_fields:
-        batch = batch.drop("x")
-    aligned = lake_io.evolve_schema(batch, existing)
-    in_batch = set(batch_fields)
-    rows = [(c, c in existing.columns, c in in_batch) for c in aligned.columns]
+    fields = R.record_field_names(recs)
+    table = read_table(spark, tables_dir, "raw_markets").columns
+    rows = [(c, True, c in fields) for c in table] + [(f, False, True) for f in fields if f not in table]
     return spark.createDataFrame(rows, "column_name string, in_table boolean, in_batch boolean")

@@ -23,13 +23,17 @@ from snaplake.sources.warehouse import Warehouse
 DEFAULT_ADHOC_SQL = """
 SELECT m.market_id,
        coalesce(m.title, m.question, m.market_id) AS title,
-       count(DISTINCT s.snapshot_ts) AS snapshots,
-       max(s.snapshot_ts) AS newest_snapshot,
-       count(DISTINCT o.outcome_id) AS outcomes
+       coalesce(s.snapshots, 0) AS snapshots,
+       s.newest_snapshot,
+       coalesce(o.outcomes, 0) AS outcomes
 FROM dim_market m
-LEFT JOIN fact_market_snapshot s ON s.market_id = m.market_id
-LEFT JOIN dim_outcome o ON o.market_id = m.market_id
-GROUP BY m.market_id, m.title, m.question
+LEFT JOIN (
+  SELECT market_id, count(DISTINCT snapshot_ts) AS snapshots, max(snapshot_ts) AS newest_snapshot
+  FROM fact_market_snapshot GROUP BY market_id
+) s ON s.market_id = m.market_id
+LEFT JOIN (
+  SELECT market_id, count(DISTINCT outcome_id) AS outcomes FROM dim_outcome GROUP BY market_id
+) o ON o.market_id = m.market_id
 """
 
 

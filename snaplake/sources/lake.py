@@ -3,6 +3,9 @@ and its manifest of completion markers, kept in a separate folder."""
 
 from __future__ import annotations
 
+import uuid
+import zlib
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,27 +13,59 @@ from snaplake.schemas import MANIFEST
 from snaplake.session import path_exists
 from snaplake.sources.tables import read_raw_lake
 
+#: Innermost partition of the lake: the load that wrote the rows.
+LOAD = "_load"
+
+
+def column_names(fields: list[str], existing: list[str]) -> dict[str, str]:
+    """The lake column of each record field.
+
+    Field names are case-sensitive, column names aren't. A field that differs
+    from an existing column or an earlier field only in case gets its own name
+    with a checksum behind it, the same in every batch.
+    """
+    names, taken = {}, {c.lower() for c in existing}
+    for field in sorted(fields, key=lambda f: (f not in existing, f)):
+        name = field or "_"
+        if field not in existing and name.lower() in taken:
+            name = f"{name}_{zlib.crc32(field.encode()):08x}"
+        names[field] = name
+        taken.add(name.lower())
+    return names
+
 
 def evolve_schema(batch: DataFrame, existing: DataFrame | None) -> DataFrame:
     """Align a batch with a table: all existing columns first (NULL where the
     batch lacks them), then the batch's new columns. No table, no change."""
     if existing is None:
         return batch
-    return existing.limit(0).unionByName(batch, allowMissingColumns=True)
+    kept = [
+        (F.col(f"`{f.name}`") if f.name in batch.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in existing.schema
+    ]
+    return batch.select(*kept, *[F.col(f"`{c}`") for c in batch.columns if c not in existing.columns])
 
 
-def append_raw(df: DataFrame, path: str, mode: str = "append") -> int:
+def append_raw(df: DataFrame, path: str, load: str | None = None) -> int:
     """Write a batch partitioned by ``_dt`` and ``_hour``; return its row count.
 
-    An empty batch writes nothing and returns 0. In append mode a rerun adds
-    the rows again and new columns merge into the folder's schema (readers use
-    ``mergeSchema``); overwrite replaces the folder.
+    An empty batch writes nothing and returns 0. Each load has its own folder
+    within the hour: a rerun adds the rows again, while a batch written again
+    under the same ``load`` after a crash replaces its own rows only. New
+    columns merge into the lake's schema on reading.
     """
     if df.isEmpty():
         return 0
     obs = Observation("append_raw")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode(mode).partitionBy("_dt", "_hour").parquet(path)
+    (
+        # Few files per hour, while a large hour is still split over tasks.
+        df.hint("rebalance", F.col("_dt"), F.col("_hour"))
+        .observe(obs, F.count(F.lit(1)).alias("rows"))
+        .withColumn(LOAD, F.lit(load or uuid.uuid4().hex[:12]))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_dt", "_hour", LOAD)
+        .parquet(path)
+    )
     return int(obs.get["rows"])
 
 
@@ -38,7 +73,7 @@ def read_lake(spark: SparkSession, path: str) -> DataFrame | None:
     """The lake at ``path`` or None when nothing was written there yet."""
     if not path_exists(spark, path):
         return None
-    return read_raw_lake(spark, path)
+    return read_raw_lake(spark, path).drop(LOAD)
 
 
 def read_raw_partition(spark: SparkSession, path: str, dt: str, hour: int) -> DataFrame:
@@ -50,17 +85,19 @@ def read_raw_partition(spark: SparkSession, path: str, dt: str, hour: int) -> Da
 
 
 def commit_partition(
-    spark: SparkSession, manifest_path: str, markers: DataFrame
+    spark: SparkSession, manifest_path: str, markers: DataFrame, once: bool = False
 ) -> None:
     """Append completion markers (``_dt``, ``_hour``, ``rows``, ``extracted_at``).
 
+    With ``once``, markers that the manifest already has are left out.
+
     Call it only after the hour's data is written: readers trust a marker to
     mean the data is complete.
     """
-    cols = [f.name for f in MANIFEST.fields]
-    markers.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in MANIFEST.fields]).select(
-        *cols
-    ).write.mode("append").parquet(manifest_path)
+    markers = markers.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in MANIFEST.fields])
+    if once:
+        markers = markers.join(read_manifest(spark, manifest_path), markers.columns, "left_anti")
+    markers.write.mode("append").parquet(manifest_path)
 
 
 def read_manifest(spark: SparkSession, manifest_path: str) -> DataFrame:
