@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from snaplake.operators import analytics as A
+from snaplake.operators import history as H
 from snaplake.session import use_utc
 from snaplake.sources.tables import read_table
 
@@ -115,6 +116,18 @@ def latest_market_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.latest_market_state(facts, dims)
 
 
+def hourly_market_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every market's measures for every hour, gaps filled, for charts and models."""
+    use_utc(spark)
+    return H.hourly_market_series(read_table(spark, tables_dir, "fact_market_snapshot"))
+
+
+def market_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each market's title or status flags changed, rebuilt from the raw lake."""
+    use_utc(spark)
+    return H.market_change_history(read_table(spark, tables_dir, "raw_markets"))
+
+
 def daily_top_volume_history(
     spark: SparkSession, tables_dir: str, as_ofs: list | None = None, k: int = 5
 ) -> DataFrame:
