@@ -6,11 +6,11 @@ from snaplake.operators import news as NW
 from snaplake.operators import text as T
 
 QUESTIONS = [
-    ("mayor volumen de mercados esta semana, por favor", "data", False, "top_volume_7d"),
-    ("dime qué probabilidad cambió en 24 horas", "data", False, "top_probability_change_24h"),
-    ("el mercado más activo de hoy", "data", False, "most_active_markets"),
-    ("mercados con mayor volumen en las últimas 24 horas", "data", False, "top_volume_24h"),
-    ("qué liquidez se movió durante el día", "data", False, None),
+    ("VOLUMEN semana 12", "data", False, "top_volume_7d"),
+    ("is prob up since 24h?", "data", False, "top_probability_change_24h"),
+    ("mas activo ahora", "data", False, "most_active_markets"),
+    ("volumen ultimo dia", "data", False, "top_volume_24h"),
+    ("liquidez baja", "data", False, None),
     ("volumen de la última semana", "data", False, "top_volume_24h"),
     ("¿Cuál tiene más volumen?", "data", False, "top_volume_default"),
     ("liquidity change 24h", "data", False, "top_liquidity_change_24h"),
