@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from snaplake.operators import analytics as A
 from snaplake.operators import intent as I
 from snaplake.operators import news as NW
+from snaplake.operators import teams
 from snaplake.operators import text as T
 from snaplake.plans import rankings
 from snaplake.session import use_utc
@@ -170,6 +171,18 @@ def answer_question_log(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
     )
 
 
+def answer_team_odds(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Answer questions that name a team with its current prices, which no fixed ranking holds."""
+    prices, outcomes, facts = (read_table(spark, tables_dir, n) for n in ("fact_outcome_snapshot", "dim_outcome", "fact_market_snapshot"))
+    return teams.answer_team_odds(_questions(spark, tables_dir), teams.team_quotes(outcomes, prices, facts, k))
+
+
+def news_and_price_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily price moves of teams beside the number of headlines about them, to see whether they go together."""
+    use_utc(spark)
+    return teams.news_and_price_moves(*(read_table(spark, tables_dir, n) for n in ("fact_outcome_snapshot", "dim_outcome", "news_feeds")))
+
+
 def learn_question_intent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn askers' intents from the labelled questions and predict every
     question's intent, including those no fixed rule routes.
@@ -217,3 +230,21 @@ SELECT question_id,
   END AS topic
 FROM q
 """
+
+ANSWER_TEAM_ODDS_SQL = """
+WITH teams AS (
+  SELECT DISTINCT lower(regexp_replace(outcome_label, '^\\s+|\\s+$', '', 'g')) AS team, outcome_id, market_id FROM dim_outcome
+),
+newest AS (
+  SELECT outcome_id, probability FROM fact_outcome_snapshot WHERE probability IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY outcome_id ORDER BY snapshot_ts DESC, extracted_at DESC NULLS LAST) = 1
+),
+quotes AS (
+  SELECT team, market_id, outcome_id, probability, row_number() OVER (PARTITION BY team ORDER BY volume DESC NULLS LAST, outcome_id) AS rank
+  FROM teams JOIN newest USING (outcome_id)
+  LEFT JOIN (SELECT market_id, max(volume) AS volume FROM fact_market_snapshot GROUP BY market_id) USING (market_id)
+  WHERE team NOT IN ('', 'yes', 'no', 'over', 'under')
+)
+SELECT question_id, team, CAST(rank AS INTEGER) AS rank, market_id, outcome_id, CAST(probability AS DOUBLE) AS probability
+FROM questions JOIN quotes ON contains(lower(question), team) WHERE rank <= 5
+"""

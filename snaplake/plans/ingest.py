@@ -15,10 +15,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from snaplake.operators import lake as L
 from snaplake.operators import records as R
 from snaplake.session import new_work_dir, use_utc
 from snaplake.sources import lake as lake_io
 from snaplake.sources.tables import read_table
+from snaplake.sources.warehouse import Warehouse
 
 RUN_STAMP = ["_extracted_at", "_extracted_at_epoch_ms", "_dt", "_hour"]
 
@@ -108,6 +110,22 @@ def ingest_api_pages(spark: SparkSession, tables_dir: str, root: str | None = No
     return ingest_snapshot(spark, pages, f"{base}/raw_markets", f"{base}/raw_manifest")
 
 
+def hourly_cycle(spark: SparkSession, pages: DataFrame, lake_path: str, manifest_path: str, warehouse: Warehouse) -> DataFrame:
+    """The whole hourly job: ingest pages into the lake, mark their runs and load the hours just written.
+
+    Works on any number of runs at once, in any order, and goes on with the
+    lake and warehouse that it finds; missing warehouse tables are created. All
+    lake rows of a run's hour are loaded, those of earlier runs included, also
+    if the run kept no record. Returns one row per run.
+    """
+    report = ingest_snapshot(spark, pages, lake_path, manifest_path)
+    warehouse.create()
+    lake = lake_io.read_lake(spark, lake_path)
+    if lake is not None:
+        warehouse.load(L.ready_rows(lake, report))
+    return report
+
+
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, tables_dir, "api_pages")

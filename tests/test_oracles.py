@@ -33,6 +33,7 @@ CASES = {
     "display_titles": (warehouse_jobs.display_titles, warehouse_jobs.DISPLAY_TITLES_SQL),
     "route_questions": (assistant.route_questions, assistant.ROUTE_QUESTIONS_SQL),
     "tag_question_topics": (assistant.tag_question_topics, assistant.TAG_QUESTION_TOPICS_SQL),
+    "answer_team_odds": (assistant.answer_team_odds, assistant.ANSWER_TEAM_ODDS_SQL),
 }
 
 
