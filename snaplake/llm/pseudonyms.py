@@ -14,7 +14,7 @@ import re
 import secrets
 import string
 from collections.abc import Callable
-from hashlib import blake2b
+from hashlib import blake2b, shake_256
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,14 +46,19 @@ def permute(value: int, size: int, key: bytes, kind: str) -> int:
     """A keyed permutation of the numbers below ``size``.
 
     The Feistel network permutes a power of four that is just large enough;
-    values that leave the range go through it again until they are back.
+    values that leave the range go through it again until they are back. Each
+    round's hash is as wide as the half that it changes.
     """
     half = max(1, ((size - 1).bit_length() + 1) // 2)
     mask = (1 << half) - 1
+    wide = half > 512
+    base = "x" if wide else "d"  # Python refuses to write very long numbers as decimals
     while True:
         left, right = value >> half, value & mask
         for k in range(ROUNDS):
-            mixed = blake2b(f"{kind}/{size}/{k}/{right}".encode(), key=key, digest_size=64).digest()
+            mixed = blake2b(f"{kind}/{size:{base}}/{k}/{right:{base}}".encode(), key=key, digest_size=64).digest()
+            if wide:
+                mixed = shake_256(mixed).digest(half // 8 + 1)
             left, right = right, left ^ (int.from_bytes(mixed) & mask)
         value = left << half | right
         if value < size:

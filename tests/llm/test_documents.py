@@ -159,6 +159,16 @@ def test_pseudonyms_keep_format_and_links(text, kinds):
         assert new.endswith(f"{d}.{m}.{y}")
 
 
+@pytest.mark.parametrize("size", [1_000, 10_000])
+def test_long_secrets_change_throughout(size):
+    # A secret made up for the test.
+    value = "".join(np.random.default_rng(8).choice(list("abcdefghijklmnopqrstuvwxyz0123456789"), size))
+    new, kinds = pseudonyms.pseudonymise(f"secret:{value}", KEY)
+    assert kinds == ["password"] and len(new) == len(value) + 7
+    same = np.array(list(value)) == np.array(list(new[7:]))
+    assert same.reshape(-1, 100).mean(1).max() < 0.3
+
+
 def test_hide_values_keeps_columns(docs, none):
     assert sorted(map(repr, pseudonyms.hide_values(docs).collect())) == sorted(map(repr, docs.collect()))
     assert pseudonyms.hide_values(none).count() == 0
