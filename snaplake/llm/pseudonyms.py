@@ -29,10 +29,10 @@ ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 #: Kinds of values, tried in this order where several could start.
 PATTERNS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "hex_token": r"(?=[A-Fa-f]*\d)(?:[0-9A-Fa-f]{64}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{32})(?![A-Za-z0-9])",
     "iban": r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "access_key": r"AKIA[0-9A-Z]{16}(?![A-Za-z0-9])",
     "password": r"(?i:password|passwd|secret|api_key)[=:] ?[^\s\"']{6,}",
-    "hex_token": r"(?=[a-f]*\d)(?:[0-9a-f]{64}|[0-9a-f]{40}|[0-9a-f]{32})(?![A-Za-z0-9])",
     "ip": r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "date": r"(?:\d{4}-\d\d-\d\d|\d\d?([./-])\d\d?\1\d{4})(?!\d)",
     "ssn": r"\d{3}-\d\d-\d{4}(?!\d)",
@@ -179,12 +179,18 @@ def _password(text: str, key: bytes) -> str | None:
     return f"{name}{sign}{_characters(value, key, 'password')}"
 
 
+def _hex_token(text: str, key: bytes) -> str | None:
+    """Tokens in one case keep it, and equal ones stay linked in either; in mixed case each character keeps its own."""
+    one_case = [a for a, same in (("0123456789abcdef", text.lower()), ("0123456789ABCDEF", text.upper())) if text == same]
+    return _characters(text, key, "hex_token", tuple(one_case[:1]) or (string.digits, "abcdef", "ABCDEF"))
+
+
 RULES: dict[str, Callable[[str, bytes], str | None]] = {
     "email": _email,
     "iban": _iban,
     "access_key": lambda text, key: text[:4] + _characters(text[4:], key, "access_key", (string.ascii_uppercase + string.digits,)),
     "password": _password,
-    "hex_token": lambda text, key: _characters(text, key, "hex_token", ("0123456789abcdef",)),
+    "hex_token": _hex_token,
     "ip": _ip,
     "date": _date,
     "ssn": _ssn,

@@ -159,6 +159,18 @@ def test_pseudonyms_keep_format_and_links(text, kinds):
         assert new.endswith(f"{d}.{m}.{y}")
 
 
+def test_hex_tokens_of_any_case_are_replaced():
+    # Tokens made up for the test; the second starts like a bank account number.
+    for token in ("0f3a9c5b7e" * 4, "ab12" * 8):
+        text = f'token = "{token}"'
+        lower, upper = (pseudonyms.pseudonymise(x, KEY) for x in (text, text.upper()))
+        assert lower[1] == upper[1] == ["hex_token"]
+        assert token not in lower[0] and upper[0] == lower[0].upper()
+        mixed = token[:20].upper() + token[20:]
+        new, kinds = pseudonyms.pseudonymise(mixed, KEY)
+        assert kinds == ["hex_token"] and new != mixed and [x.isupper() for x in new] == [x.isupper() for x in mixed]
+
+
 @pytest.mark.parametrize("size", [1_000, 10_000])
 def test_long_secrets_change_throughout(size):
     # A secret made up for the test.
