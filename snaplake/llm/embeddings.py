@@ -2,14 +2,17 @@
 
 Each pass orders the vectors lexicographically by a concatenation of random
 hashes and compares neighbours in a bounded window. Similar vectors share long
-prefixes often, so over several passes they meet. Verified pairs of all passes
-are united to components. Links are then counted exactly within each component,
-so a group larger than the window loses none.
+prefixes often, so over several passes they meet. How many passes that takes
+depends on the number of vectors and on how densely they lie. So probes, random
+vectors just within reach of a sample, take part in each pass, and passes go on
+until nearly all probes were linked. Verified pairs of all passes are united to
+components. Links are then counted exactly within each component, so a group
+larger than the window loses none.
 """
 
 from __future__ import annotations
 
-import itertools
+import functools
 import math
 from collections.abc import Iterator
 
@@ -23,7 +26,10 @@ from snaplake.llm.store import stored
 from snaplake.sources.tables import read_table
 
 MIN_COSINE = 0.9
-PASSES = 12
+#: Passes at least; more follow until this share of the probes was linked.
+PASSES, RECALL = 12, 0.99
+#: Probes, about. They measure the recall to within half a percent.
+PROBES = 2_000
 #: Neighbours that each vector is compared with, at least, on either side.
 WINDOW = 128
 #: Vectors that a task holds at once, and that visit it, when links are counted.
@@ -53,31 +59,56 @@ def projection_code(vector: Column, number: int) -> Column:
     return of(vector)
 
 
+def probes(classes: DataFrame, min_cosine: float) -> DataFrame:
+    """For a sample of ``classes``, a random vector each that is just similar enough, under the same ``item``."""
+
+    @F.pandas_udf("array<double>")
+    def beside(items: pd.Series, vectors: pd.Series) -> pd.Series:
+        cosine, out = min_cosine + (1 - min_cosine) / 1_000, []
+        for item, own in zip(items, map(unit, vectors.map(lambda x: pd.Series([x]))), strict=True):
+            away = np.random.default_rng(item % (1 << 63)).standard_normal(own.shape[1])
+            away -= (own[0] @ away) * own[0]
+            out.append(cosine * own[0] + math.sqrt(1 - cosine**2) * away / np.linalg.norm(away))
+        return pd.Series(out)
+
+    several = classes.where("length > 1")  # single numbers have no other vectors beside them
+    share = min(1.0, PROBES / max(1, several.count()))
+    return several.sample(share, seed=0).withColumn("embedding", beside("item", "embedding").cast(classes.schema["embedding"].dataType))
+
+
 def _window_links(frames: Iterator[pd.DataFrame], min_cosine: float) -> Iterator[pd.DataFrame]:
-    """Links between sorted neighbours: each block of a window's size is compared with itself and the one before."""
+    """Links between sorted neighbours: each block of a window's size is compared with itself and the one before.
+
+    A link of an item to itself says that its probe was linked with a vector.
+    """
     links: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64),) * 2]
-    size, items, rows = 0, np.zeros(0, np.int64), np.zeros((0, 0))
+    met = [np.zeros(0, np.int64)]
+    size, items, rows, probing = 0, np.zeros(0, np.int64), np.zeros((0, 0)), np.zeros(0, bool)
     for frame in frames:
         for length, part in frame.groupby("length", sort=False):
             if length != size:
-                size, items, rows = length, np.zeros(0, np.int64), np.zeros((0, length))
-            ids, vectors = part["item"].to_numpy(), unit(part.embedding)
+                size, items, rows, probing = length, np.zeros(0, np.int64), np.zeros((0, length)), np.zeros(0, bool)
+            ids, vectors, probe = part["item"].to_numpy(), unit(part.embedding), part.probe.to_numpy(bool)
             for k in range(0, len(ids), WINDOW):
                 own = ids[k : k + WINDOW]
                 near = np.concatenate([items, own]), np.concatenate([rows, vectors[k : k + WINDOW]])
+                probing = np.concatenate([probing, probe[k : k + WINDOW]])
                 x, y = np.nonzero(vectors[k : k + WINDOW] @ near[1].T >= min_cosine)
-                a, b = own[x], near[0][y]
-                links.append((a[a != b], b[a != b]))
+                a, b, of_a, of_b = own[x], near[0][y], probe[k : k + WINDOW][x], probing[y]
+                real = (a != b) & ~of_a & ~of_b
+                links.append((a[real], b[real]))
+                met.append(np.unique(np.concatenate([a[of_a & ~of_b], b[of_b & ~of_a]])))
                 # Short blocks at the ends of batches keep the full window.
-                items, rows = near[0][-WINDOW:], near[1][-WINDOW:]
+                items, rows, probing = near[0][-WINDOW:], near[1][-WINDOW:], probing[-WINDOW:]
             if sum(len(a) for a, _ in links) > MAX_LINKS:
                 links = [spanning_forest(*map(np.concatenate, zip(*links, strict=True)))]
     a, b = spanning_forest(*map(np.concatenate, zip(*links, strict=True)))
-    yield pd.DataFrame({"a": a, "b": b})
+    linked = np.unique(np.concatenate(met))
+    yield pd.DataFrame({"a": np.concatenate([a, linked]), "b": np.concatenate([b, linked])})
 
 
 def pass_links(classes: DataFrame, number: int, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """Links ``a, b`` found by one pass over ``classes`` (``item, embedding, length``).
+    """Links ``a, b`` found by one pass over ``classes`` (``item, embedding, length, probe``).
 
     The order covers the item too, so even vectors with equal hashes spread
     over tasks.
@@ -171,6 +202,17 @@ def link_counts(members: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame
     )
 
 
+def all_links(classes: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
+    """Links ``a, b`` of as many passes over ``classes`` (``item, embedding, length``) as ``RECALL`` takes."""
+    sample = stored(probes(classes, min_cosine), "vector-probes")
+    both = classes.withColumn("probe", F.lit(False)).unionByName(sample.withColumn("probe", F.lit(True)))
+    wanted, met, found = RECALL * sample.count(), set(), []
+    while len(found) < PASSES or len(met) < wanted:
+        found.append(stored(pass_links(both, len(found), min_cosine), "vector-links"))
+        met.update(x.a for x in found[-1].where("a = b").distinct().collect())
+    return functools.reduce(DataFrame.union, found)
+
+
 def similar_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for each of ``vectors`` (``vec_id, embedding``).
 
@@ -191,11 +233,7 @@ def similar_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
         .withColumn("length", F.size("embedding")),
         "vector-classes",
     )
-    found = [stored(pass_links(classes, k, min_cosine), "vector-links") for k in range(PASSES)]
-    links = found[0]
-    for more in itertools.islice(found, 1, None):
-        links = links.union(more)
-    groups = component_ids(links).withColumnRenamed("node", "item")
+    groups = component_ids(all_links(classes, min_cosine)).withColumnRenamed("node", "item")
     counts = link_counts(classes.join(groups, "item").select("component", "item", "copies", "embedding"), min_cosine)
     labels = stored(
         classes.select("key", "item", "copies")

@@ -51,3 +51,21 @@ def test_embedding_groups_match_brute_force(spark, spread):
     assert np.array_equal(got.component_id.loc[ids], label)
     assert np.array_equal(got.n_links.loc[ids], near.sum(1) - 1)
     assert (got.n_links.loc[400:] == 0).all() and got.kept.loc[400:].all()
+
+
+def test_similar_pairs_in_a_dense_region_are_found(spark):
+    """Pairs just within reach, among vectors over a hundred times the window that all lean one way."""
+    rng = np.random.default_rng(9)
+    n, pairs, size = 20_000, 1_000, 48
+    vectors = rng.standard_normal((n, size)) / size**0.5
+    vectors[:, 0] += 1.0
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    away = rng.standard_normal((pairs, size))
+    away -= (away * vectors[:pairs]).sum(1, keepdims=True) * vectors[:pairs]
+    vectors[pairs : 2 * pairs] = 0.905 * vectors[:pairs] + (1 - 0.905**2) ** 0.5 * away / np.linalg.norm(away, axis=1, keepdims=True)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    got = embeddings.similar_vectors(table).toPandas().set_index("vec_id").component_id
+    a, b = (np.concatenate(x) for x in zip(*[(x + k, y) for k in range(0, n, 2_000) for x, y in [np.nonzero(vectors[k : k + 2_000] @ vectors.T >= 0.9)]]))
+    a, b = a[a < b], b[a < b]
+    assert len(a) >= pairs
+    assert (got.loc[a].to_numpy() == got.loc[b].to_numpy()).mean() > 0.98
