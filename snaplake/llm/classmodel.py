@@ -6,7 +6,7 @@ class before, times its own within the class.
 
 The most frequent words are clustered by exchange: one after the other moves to
 its best class while all others stay. Each other word takes the class that fits
-its neighbours best. Counts come from all training
+its neighbours in all training texts best. Counts come from all training
 texts and whole vocabularies: tables of words are never broadcast. Texts are
 coded in chunks instead, and each chunk joins its own words with the model.
 """
@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.llm.store import stored
@@ -41,6 +41,7 @@ PRIOR = 20.0
 #: Text coded with one word list.
 CHUNK_BYTES = 4 << 20
 BASE_ADDED = 0.1
+FIT_STEPS = 256
 
 
 class Chunk(NamedTuple):
@@ -205,25 +206,29 @@ def transitions(table: np.ndarray) -> np.ndarray:
     return (table + PRIOR * overall) / (table.sum(1, keepdims=True) + PRIOR)
 
 
-def fitting_classes(chunk: Chunk, core_class: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """A class for every word of the chunk: its own for core words, else the one its neighbours suggest."""
+def class_fits(chunk: Chunk, core_class: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """How well each class fits the neighbours that each word has in the chunk; 0 for core words.
+
+    Fits are log probabilities in steps of 1 / 256. As whole numbers they add up
+    alike in any order.
+    """
     given = np.log(transitions(table))
-    after = np.vstack([given, np.zeros(END + 1)])[:, :CLASSES].astype(np.float32)
-    before = np.vstack([given.T, np.zeros(END + 1)])[:, :CLASSES].astype(np.float32)
+    after = np.rint(FIT_STEPS * np.vstack([given, np.zeros(END + 1)])[:, :CLASSES]).astype(np.int64)
+    before = np.rint(FIT_STEPS * np.vstack([given.T, np.zeros(END + 1)])[:, :CLASSES]).astype(np.int64)
     line = chunk.with_ends(core_class, END)
     place = np.arange(len(chunk.codes)) + np.repeat(np.arange(len(chunk.ids)), np.diff(chunk.ends)) + 1
     at = np.flatnonzero((core_class[chunk.codes] < 0) & chunk.training())
     at = at[np.argsort(chunk.codes[at], kind="stable")]
-    fit = np.tile(np.log(table.sum(0)[:CLASSES] + 1).astype(np.float32), (len(chunk.words), 1))
+    fit = np.zeros((len(chunk.words), CLASSES), np.int64)
     for k in range(0, len(at), 1 << 16):
         some = at[k : k + (1 << 16)]
         words, first = np.unique(chunk.codes[some], return_index=True)
         fit[words] += np.add.reduceat(after[line[place[some] - 1]] + before[line[place[some] + 1]], first)
-    return np.where(core_class >= 0, core_class, fit.argmax(1))
+    return fit
 
 
 CODED = pa.schema(
-    [("chunk", pa.int64()), ("code", pa.int32()), ("word", pa.binary()), ("class", pa.int32()), ("n", pa.int64())]
+    [("chunk", pa.int64()), ("code", pa.int32()), ("word", pa.binary()), ("class", pa.int32()), ("n", pa.int64()), ("fit", pa.list_(pa.int64()))]
     + [("doc_id", pa.int64()), ("held_out", pa.bool_()), ("codes", pa.binary())]
 )
 
@@ -235,14 +240,16 @@ def code_texts(docs: DataFrame, core: dict[bytes, int], classes: np.ndarray, tab
         for k, chunk in enumerate(chunks(frames)):
             number = (TaskContext.get().partitionId() << 32) + k
             core_class = np.array([classes[core[w]] if w in core else -1 for w in chunk.words], np.int64)
-            fitted = fitting_classes(chunk, core_class, table)
+            fit = class_fits(chunk, core_class, table)
+            fits = pa.ListArray.from_arrays(np.arange(len(fit) + 1, dtype=np.int32) * CLASSES, fit.ravel())
+            of_core = pa.array(core_class, pa.int32(), mask=core_class < 0)
             n = np.bincount(chunk.codes[chunk.training()], minlength=len(chunk.words))
-            yield _rows(len(n), chunk=np.full(len(n), number), code=np.arange(len(n)), word=chunk.words, **{"class": fitted}, n=n)
+            yield _rows(len(n), chunk=np.full(len(n), number), code=np.arange(len(n)), word=chunk.words, **{"class": of_core}, n=n, fit=fits)
             texts = [packed(chunk.codes[i:j]) for i, j in zip(chunk.ends, chunk.ends[1:])]
             ids = [None if pd.isna(x) else int(x) for x in chunk.ids]
             yield _rows(len(ids), chunk=np.full(len(ids), number), doc_id=ids, held_out=chunk.held_out, codes=texts)
 
-    kinds = {pa.int64(): "long", pa.int32(): "int", pa.binary(): "binary", pa.bool_(): "boolean"}
+    kinds = {pa.int64(): "long", pa.int32(): "int", pa.binary(): "binary", pa.bool_(): "boolean", pa.list_(pa.int64()): "array<long>"}
     schema = ", ".join(f"`{x.name}` {kinds[x.type]}" for x in CODED)
     return docs.mapInArrow(lambda batches: code(b.to_pandas() for b in batches), schema)
 
@@ -256,10 +263,14 @@ def unpacked(codes: bytes) -> np.ndarray:
     return np.frombuffer(codes, np.uint8).reshape(4, -1).T.copy().view("<i4")[:, 0]
 
 
+def _column(values, kind: pa.DataType) -> pa.Array:
+    return values if isinstance(values, pa.Array) else pa.array(values, kind)
+
+
 def _rows(size: int, **columns) -> pa.RecordBatch:
     """A batch of ``CODED`` rows; columns not given are NULL."""
     return pa.RecordBatch.from_arrays(
-        [pa.array(columns[x.name], x.type) if x.name in columns else pa.nulls(size, x.type) for x in CODED], schema=CODED
+        [_column(columns[x.name], x.type) if x.name in columns else pa.nulls(size, x.type) for x in CODED], schema=CODED
     )
 
 
@@ -277,19 +288,19 @@ def score_texts(docs: DataFrame) -> DataFrame:
     classes, table = core_classes(count_pairs(docs, core), len(core))
     coded = stored(code_texts(docs, core, classes, table), "coded-texts")
 
-    # Each word is at most once in a chunk, so no word makes a hot key. A word
-    # takes the class that it has in the chunk where it is most frequent.
-    same = Window.partitionBy("word")
-    known = stored(
-        coded.where("word IS NOT NULL").select(
-            "chunk",
-            "code",
-            F.sum("n").over(same).alias("count"),
-            F.max(F.struct("n", "class", "chunk")).over(same).alias("main"),
-        ).select("chunk", "code", "count", F.col("main.class").alias("of_class"), (F.col("main.chunk") == F.col("chunk")).alias("first")),
-        "known-words",
+    # Other than core words take the class that fits best over all chunks.
+    overall = np.rint(FIT_STEPS * np.log(table.sum(0)[:CLASSES] + 1)).astype(int).tolist()
+    fits = F.array(*[F.sum(F.col("fit")[k]) + F.lit(x) for k, x in enumerate(overall)])
+    in_chunks = coded.where("word IS NOT NULL")
+    vocabulary = stored(
+        in_chunks.groupBy("word")
+        .agg(F.sum("n").alias("count"), F.max("class").alias("core_class"), fits.alias("fits"))
+        .select("word", "count", F.coalesce("core_class", F.array_position("fits", F.array_max("fits")).cast("int") - 1).alias("of_class")),
+        "vocabulary",
     )
-    vocabulary = known.where("first AND count > 0")
+    # Each word is at most once in a chunk, so no word makes a hot key.
+    known = in_chunks.select("chunk", "code", "word").join(vocabulary, "word")
+    vocabulary = vocabulary.where("count > 0")
     sizes = vocabulary.groupBy("of_class").agg(F.sum("count").alias("n"), F.count("*").alias("words")).toPandas()
     total, distinct = int(sizes.n.sum()) + train_docs, int(sizes.words.sum()) + (train_docs > 0)
     class_size, unseen = np.ones(END + 2), np.zeros(END + 1)

@@ -210,3 +210,18 @@ def test_class_model_beats_unigrams_on_held_out_texts(spark, none):
     assert (new.n_tokens, new.n_known) == (3, 1)
     assert classmodel.score_texts(spark.createDataFrame([], schema)).count() == 0
     assert classmodel.score_texts(spark.createDataFrame([(1, "a b", True)], schema)).first().score == 0
+
+
+def test_word_classes_follow_the_neighbours_in_all_chunks(spark, monkeypatch):
+    # Made-up texts: "new" stands in a's place in one text and in b's place in most.
+    core = {b"a": 0, b"x": 1, b"b": 2, b"y": 3}
+    classes, table = np.array([0, 1, 2, 3, classmodel.END]), np.zeros((classmodel.END + 1,) * 2)
+    table[[0, 1, 2, 3], [1, 0, 3, 2]] = 100
+    monkeypatch.setattr(classmodel, "frequent_words", lambda docs: list(core))
+    monkeypatch.setattr(classmodel, "core_classes", lambda pairs, size: (classes, table))
+    texts = ["x new x new x new x"] + ["y new y new y"] * 4
+    rows = [(i, text, False) for i, text in enumerate(texts)] + [(9, "y b y", False), (10, "x a x", False)]
+    schema = "doc_id long, text string, held_out boolean"
+    split = [spark.createDataFrame(spark.sparkContext.parallelize(rows, n), schema) for n in (1, len(rows))]
+    got = [{x.doc_id: x.score for x in classmodel.score_texts(docs).collect()} for docs in split]
+    assert got[0] == pytest.approx(got[1])
