@@ -65,14 +65,12 @@ def json_elements(c: Column | str) -> Column:
     return F.try_variant_get(F.try_parse_json(_col(c).cast("string")), "$", "array<variant>")
 
 
-def json_list(c: Column | str) -> Column:
-    """Elements of text that parses strictly as a JSON list, as text; else NULL.
+def element_text(element: Column | str) -> Column:
+    """A JSON element as text: a string's own text, other elements' JSON text, NULL for a JSON null."""
+    element = _col(element)
+    return F.when(~F.is_variant_null(element), F.try_variant_get(element, "$", "string"))
 
-    A string element gives its own text, any other element its JSON text, and a
-    JSON null gives NULL.
-    """
-    arr = F.try_variant_get(F.try_parse_json(_col(c).cast("string")), "$", "array<variant>")
-    return F.transform(
-        arr,
-        lambda e: F.when(~F.is_variant_null(e), F.try_variant_get(e, "$", "string")),
-    )
+
+def json_list(c: Column | str) -> Column:
+    """Elements of text that parses strictly as a JSON list, as text; else NULL."""
+    return F.transform(json_elements(c), element_text)

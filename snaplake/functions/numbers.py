@@ -31,9 +31,3 @@ def to_number(c: Column | str, data_type: str = MEASURE_TYPE) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     text = strip_whitespace(c.cast("string"))
     return F.when(text.rlike(DECIMAL_TEXT), text.try_cast(data_type))
-
-
-def nan_to_null(c: Column | str) -> Column:
-    """NaN in a floating column becomes NULL."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.nanvl(c, F.lit(None).cast("double"))

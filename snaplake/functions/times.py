@@ -1,6 +1,6 @@
 """Instants: lenient parsing, snapshot hours and the ISO text of extraction stamps.
 
-Jobs run with the session time zone set to UTC (``snaplake.session.use_utc``);
+Jobs run with the session time zone set to UTC (``snaplake.session.prepare_session``);
 partition dates and hours are UTC by definition.
 """
 

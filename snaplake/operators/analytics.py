@@ -49,14 +49,21 @@ def trailing_window(
 ) -> DataFrame:
     """Rows with ``as_of - duration <= ts <= as_of``; both ends are included.
 
-    The bounds are literals, so they fold and push down to the Parquet scan
-    (and prune partitions of a table partitioned by date).
+    The bounds are literals, so they fold and push down to the Parquet scan.
+    ``days_of_window`` names the partitions of a table partitioned by date.
     """
     end = as_instant(as_of)
     start = end - duration
     return facts.where(F.col(ts_col).between(F.lit(start), F.lit(end)))
 
 
+def days_of_window(as_of: str | dt.datetime, duration: dt.timedelta) -> list[str]:
+    """The UTC days that a trailing window reaches into."""
+    end = as_instant(as_of)
+    first = (end - duration).date()
+    return [str(first + dt.timedelta(days=k)) for k in range((end.date() - first).days + 1)]
+
+
 def drop_invalid_metric(df: DataFrame, metric: str) -> DataFrame:
     """Drop NULL (and, for floating columns, NaN) measurements."""
     c = F.col(metric)

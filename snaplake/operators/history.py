@@ -66,3 +66,28 @@ def market_change_history(raw: DataFrame) -> DataFrame:
     first = F.row_number().over(in_order) == 1
     changed = filled.withColumn("starts", first | ~state.eqNullSafe(F.lag(state).over(in_order))).where("starts")
     return changed.select("market_id", "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"), *columns)
+
+
+def corrected_growth(facts: DataFrame) -> DataFrame:
+    """``market_id, growth, corrections, corrected``: what a market traded, and how its volume counter was corrected.
+
+    Growth is summed from hour to hour, over gaps too, and goes on from the
+    lower value where the counter falls. Of repeated rows that with the
+    greatest ``extracted_at`` counts, then that with the greatest volume.
+    """
+    hours = (
+        facts.where("volume IS NOT NULL")
+        .groupBy("market_id", "snapshot_ts")
+        .agg(F.max(F.struct("extracted_at", "volume"))["volume"].alias("volume"))
+    )
+    in_order = Window.partitionBy("market_id").orderBy("snapshot_ts")
+    step = F.col("volume") - F.lag("volume").over(in_order)
+    return (
+        hours.withColumn("step", F.coalesce(step, F.lit(0)))
+        .groupBy("market_id")
+        .agg(
+            F.sum(F.greatest("step", F.lit(0))).cast("double").alias("growth"),
+            F.count_if(F.col("step") < 0).alias("corrections"),
+            F.sum(F.greatest(-F.col("step"), F.lit(0))).cast("double").alias("corrected"),
+        )
+    )

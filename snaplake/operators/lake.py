@@ -7,7 +7,7 @@ partial-then-final aggregate and no single key's rows meet in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplake.functions.columns import column_or_null, first_present
@@ -19,6 +19,8 @@ from snaplake.operators.normalize import RECORD_KEY
 from snaplake.schemas import RAW_META_COLUMNS
 
 HOUR = ["_dt", "_hour"]
+#: Two to this power are the registers of a distinct count, which give an error of about 0.8%.
+SKETCH_BITS = 14
 
 
 def distinct_records(raw: DataFrame, columns: list[str]) -> DataFrame:
@@ -286,3 +288,54 @@ def null_columns_per_batch(raw: DataFrame) -> DataFrame:
         .where(F.col("n") == 0)
         .select("_extracted_at", "column_name", F.lit("string").alias("stored_type"))
     )
+
+
+def json_type_changes(raw: DataFrame) -> DataFrame:
+    """``field, _dt, types, types_before``: days on which a record field's JSON types differ from its last day before.
+
+    Types are those of all the day's values, in alphabetical order. A field's
+    first day counts as a change from NULL. NULL values and days without a value
+    are skipped, as are payloads that aren't a JSON object.
+    """
+    members = F.try_variant_get(F.try_parse_json("_payload"), "$", "map<string,variant>")
+    kind = F.schema_of_variant("value")
+    named = F.when(kind.startswith("ARRAY"), "array").when(kind.startswith("OBJECT"), "object")
+    named = named.when(kind.isin("STRING", "BOOLEAN"), F.lower(kind)).when(kind != "VOID", "number")
+    # Distinct types first: each task passes on a few rows per field and day.
+    found = raw.select("_dt", F.explode(members).alias("field", "value")).select("field", "_dt", named.alias("type")).where("type IS NOT NULL").distinct()
+    days = found.groupBy("field", "_dt").agg(F.array_join(F.sort_array(F.collect_set("type")), ",").alias("types"))
+    before = F.lag("types").over(Window.partitionBy("field").orderBy("_dt"))
+    return days.withColumn("types_before", before).where(~F.col("types").eqNullSafe(F.col("types_before")))
+
+
+def market_sketches(raw: DataFrame) -> DataFrame:
+    """``_dt, markets``: a sketch of each day's distinct market ids, a few kilobytes whatever their number."""
+    ids = raw.select("_dt", market_id_of(raw).alias("market_id")).where("market_id IS NOT NULL")
+    return ids.groupBy("_dt").agg(F.hll_sketch_agg("market_id", F.lit(SKETCH_BITS)).alias("markets"))
+
+
+def distinct_markets_between(sketches: DataFrame) -> DataFrame:
+    """``from_dt, to_dt, markets_approx`` for every range of days in ``sketches``.
+
+    Sketches of a range are merged day by day. The rows are pairs of days, so
+    they grow with calendar time only.
+    """
+    first = sketches.select(F.col("_dt").alias("from_dt"))
+    days = first.join(sketches.withColumnRenamed("_dt", "to_dt"), F.col("from_dt") <= F.col("to_dt"))
+    so_far = F.hll_union_agg("markets").over(Window.partitionBy("from_dt").orderBy("to_dt"))
+    return days.select("from_dt", "to_dt", F.hll_sketch_estimate(so_far).alias("markets_approx"))
+
+
+def extraction_runs(manifest: DataFrame) -> DataFrame:
+    """``first_hour, last_hour, hours, missed_hours``: unbroken runs of extracted hours and the outage after each.
+
+    ``missed_hours`` is NULL for the last run. There are at most as many runs as
+    hours, so their order is settled by one task.
+    """
+    hours = manifest.select(snapshot_hour().alias("hour")).distinct()
+    # A session ends where nothing follows within its gap; the next hour must still be in it.
+    run = F.session_window("hour", "61 minutes")
+    runs = hours.groupBy(run).agg(F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour"), F.count("*").alias("hours"))
+    following = F.lead("first_hour").over(Window.orderBy("first_hour"))
+    missed = F.expr("timestampdiff(HOUR, last_hour, following) - 1")
+    return runs.withColumn("following", following).select("first_hour", "last_hour", "hours", missed.alias("missed_hours"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.columns import column_or_null, first_present
-from snaplake.functions.json_text import json_elements, json_list, normalize_json
+from snaplake.functions.json_text import element_text, json_elements, normalize_json
 from snaplake.functions.keys import market_id_of, outcome_key
 from snaplake.functions.numbers import to_number
 from snaplake.functions.times import extraction_instant, snapshot_hour, to_instant
@@ -96,42 +96,29 @@ def explode_outcomes(raw: DataFrame) -> DataFrame:
     positional: market id, a colon, the index.
     """
     r = with_market_id(raw)
-    labels = json_list(column_or_null(r, "outcomes"))
-    price_text = first_present(r, ["outcomePrices", "outcome_prices"])
-    prices = json_list(price_text)
     listed = r.select(
         *RECORD_KEY,
         snapshot_hour("_dt", "_hour").alias("snapshot_ts"),
         F.col("_market_id").alias("market_id"),
-        F.when(prices.isNotNull(), labels).alias("labels"),
-        prices.alias("prices"),
-        json_elements(column_or_null(r, "outcomes")).alias("label_values"),
-        json_elements(price_text).alias("price_values"),
+        json_elements(column_or_null(r, "outcomes")).alias("labels"),
+        json_elements(first_present(r, ["outcomePrices", "outcome_prices"])).alias("prices"),
     )
+    # An outer explosion keeps the optimizer from testing the lists beforehand,
+    # which would parse them twice.
     exploded = listed.select(
-        *RECORD_KEY,
-        "snapshot_ts",
-        "market_id",
-        "prices",
-        "label_values",
-        "price_values",
-        F.posexplode("labels").alias("outcome_index", "outcome_label"),
-    )
-    price = F.get(F.col("prices"), F.col("outcome_index"))
-    return exploded.select(
+        *RECORD_KEY, "snapshot_ts", "market_id", "prices", F.posexplode_outer("labels").alias("outcome_index", "label")
+    ).where("outcome_index IS NOT NULL AND prices IS NOT NULL")
+    paired = exploded.withColumn("price", F.get("prices", F.col("outcome_index"))).drop("prices")
+    return paired.select(
         *RECORD_KEY,
         "snapshot_ts",
         "market_id",
         outcome_key("market_id", "outcome_index").alias("outcome_id"),
         F.col("outcome_index").cast("int").alias("outcome_index"),
-        "outcome_label",
-        to_number(price).alias("probability"),
+        element_text("label").alias("outcome_label"),
+        to_number(element_text("price")).alias("probability"),
         F.to_json(
-            F.struct(
-                F.get("label_values", F.col("outcome_index")).alias("outcome_label"),
-                F.get("price_values", F.col("outcome_index")).alias("outcome_price"),
-            ),
-            {"ignoreNullFields": "false"},
+            F.struct(F.col("label").alias("outcome_label"), F.col("price").alias("outcome_price")), {"ignoreNullFields": "false"}
         ).alias("raw"),
     )
 

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NullType
 
 from snaplake.functions.json_text import sanitize_nonfinite_json
 from snaplake.functions.times import iso_instant_text
-from snaplake.session import allow_repeated_members
+from snaplake.session import prepare_session
 
 # Keywords that mark a market as one to keep (matched case-insensitively).
 DEFAULT_KEYWORDS = ["CSGO", "Counter-Strike"]
@@ -43,7 +44,7 @@ def unwrap_pages(pages: DataFrame, body_col: str = "body") -> DataFrame:
     Non-object elements are dropped but keep their place in ``pos``. The other
     page columns are carried along; ``record`` is the record as JSON text.
     """
-    allow_repeated_members(pages.sparkSession)
+    prepare_session(pages.sparkSession)
     body = F.col(body_col)
     clean = sanitize_nonfinite_json(body)
     parsed = F.try_parse_json(clean)
@@ -213,13 +214,4 @@ def type_null_columns(df: DataFrame) -> DataFrame:
     strings, the type every raw lake field has, so a later batch with values
     merges into the same column.
     """
-    from pyspark.sql.types import NullType
-
-    return df.select(
-        *[
-            F.col(f"`{f.name}`").cast("string").alias(f.name)
-            if isinstance(f.dataType, NullType)
-            else F.col(f"`{f.name}`")
-            for f in df.schema.fields
-        ]
-    )
+    return df.select(*[F.col(f"`{f.name}`").cast("string" if isinstance(f.dataType, NullType) else f.dataType).alias(f.name) for f in df.schema.fields])

@@ -9,8 +9,8 @@ from snaplake.operators.news import parse_rss
 
 #: Outcome labels that name no team.
 NO_TEAMS = ("yes", "no", "over", "under")
-#: Names and texts are joined on this many leading characters of a name.
-START = 4
+#: Names are looked up by this many of their characters.
+GRAM = 3
 ALL_ITEMS = 1 << 30
 
 
@@ -21,26 +21,42 @@ def team_outcomes(outcomes: DataFrame) -> DataFrame:
     return named.where(~F.lower("team").isin(*NO_TEAMS)).distinct()
 
 
+def _grams(text: Column, sizes: list[int]) -> Column:
+    """All distinct runs of so many characters in ``text``."""
+
+    def of(size: int) -> Column:
+        starts = F.when(F.length(text) >= size, F.sequence(F.lit(1), F.length(text) - (size - 1)))
+        return F.coalesce(F.transform(starts, lambda i: F.substring(text, i, F.lit(size))), F.array().cast("array<string>"))
+
+    return F.array_distinct(F.concat(*[of(size) for size in sizes]))
+
+
+def mention_candidates(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """``text, name``: texts that hold the rarest three characters of a name.
+
+    How rare characters are is counted in ``texts``. Only these few pairs need
+    to be compared. A name that has characters no text has gives none.
+    """
+    lengths = names.select(F.least(F.length("name"), F.lit(GRAM)).alias("n")).where("n > 0").distinct()
+    sizes = sorted(x.n for x in lengths.collect()) or [GRAM]
+    in_texts = texts.select("text", F.explode(_grams(F.col("text"), sizes)).alias("gram"))
+    own = F.filter(_grams(F.col("name"), sizes), lambda x: F.length(x) == F.least(F.length("name"), F.lit(GRAM)))
+    in_names = names.select("name", F.explode(own).alias("gram"))
+    counts = in_texts.join(in_names.select("gram").distinct(), "gram", "left_semi").groupBy("gram").agg(F.count("*").alias("texts"))
+    rarest = in_names.join(counts, "gram", "left").groupBy("name").agg(F.min(F.struct(F.coalesce("texts", F.lit(0)), "gram"))["gram"].alias("gram"))
+    return in_texts.join(rarest, "gram").select("text", "name")
+
+
 def mentions(texts: DataFrame, text: str, names: DataFrame) -> DataFrame:
     """Each of ``texts`` with each of ``names`` (``name``, lower-case) that its column ``text`` contains, ignoring case.
 
-    Names may stand anywhere, also within words. Both sides meet on the first
-    characters of a name, so not every text is compared with every name. A NULL
-    text contains nothing.
+    Names may stand anywhere, also within words. Equal texts are searched once.
+    A NULL text contains nothing.
     """
     low = F.lower(F.col(text))
-
-    def starts_at(i: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.lit(START)), lambda n: F.substring(low, i, n))
-
-    starts = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.length(low)), starts_at)))
-    return (
-        texts.where(F.length(text) > 0)
-        .withColumn("_start", F.explode(starts))
-        .join(names.where("name <> ''").withColumn("_start", F.substring("name", 1, START)), "_start")
-        .where(low.contains(F.col("name")))
-        .drop("_start")
-    )
+    distinct = texts.select(low.alias("text")).where("text <> ''").distinct()
+    found = mention_candidates(distinct, names.select("name").distinct()).where(F.contains("text", "name"))
+    return texts.withColumn("_low", low).join(found.withColumnRenamed("text", "_low"), "_low").drop("_low").join(names, "name")
 
 
 def team_quotes(outcomes: DataFrame, prices: DataFrame, facts: DataFrame, k: int = 5) -> DataFrame:
@@ -119,3 +135,82 @@ def news_and_price_moves(prices: DataFrame, outcomes: DataFrame, feeds: DataFram
             F.coalesce("headlines", F.lit(0)).cast("long").alias("headlines"),
         )
     )
+
+
+def news_items(feeds: DataFrame) -> DataFrame:
+    """``title, url, published_at`` of all dated news items; feeds repeat items, which count once."""
+    items = parse_rss(feeds, max_items=ALL_ITEMS).select("title", "url", published_at(F.col("published")).alias("published_at"))
+    return items.where("published_at IS NOT NULL").distinct()
+
+
+def hourly_prices(prices: DataFrame) -> DataFrame:
+    """``outcome_id, snapshot_ts, price``: one price an hour; of repeated rows that with the greatest ``extracted_at``."""
+    newest = F.max(F.struct("extracted_at", "probability"))["probability"]
+    known = prices.where("probability IS NOT NULL")
+    return known.groupBy("outcome_id", "snapshot_ts").agg(newest.cast("double").alias("price"))
+
+
+def nearest(points: DataFrame, series: DataFrame, key: str, at: str, time: str) -> DataFrame:
+    """As-of join: for each ``key, at`` of ``points``, the last row of ``series`` up to then and the first from then on.
+
+    They are the structs ``before`` and ``after`` of ``series``'s columns, NULL
+    if there is none. Rows are compared by ``time`` within their ``key``, in one
+    sorted pass over both tables.
+    """
+    rows = series.select(key, F.col(time).alias(at), F.struct(*[c for c in series.columns if c != key]).alias("_row"), F.lit(False).alias("_point"))
+    both = rows.unionByName(points.select(key, at, F.lit(True).alias("_point")).distinct(), allowMissingColumns=True)
+    in_order = Window.partitionBy(key).orderBy(at)
+    before = F.last("_row", ignorenulls=True).over(in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    after = F.first("_row", ignorenulls=True).over(in_order.rangeBetween(Window.currentRow, Window.unboundedFollowing))
+    return both.select(key, at, "_point", before.alias("before"), after.alias("after")).where("_point").drop("_point")
+
+
+def prices_around_headlines(feeds: DataFrame, outcomes: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each headline and outcome whose team it names, with the last price before and the first one after.
+
+    A price was taken at some time within its hour. So the hour before must
+    have ended when the headline was published, and the hour after begins then
+    or later. Headlines without both prices are left out.
+    """
+    teams = team_outcomes(outcomes).select("outcome_id", F.lower("team").alias("name"))
+    hour, step = F.date_trunc("hour", "published_at"), F.expr("INTERVAL 1 HOUR")
+    named = (
+        mentions(news_items(feeds), "title", teams)
+        .withColumn("last_hour", hour - step)
+        .withColumn("next_hour", F.when(hour == F.col("published_at"), hour).otherwise(hour + step))
+    )
+    # Headlines are looked up by the hour, so an outcome has no more points than hours.
+    points = named.select("outcome_id", F.explode(F.array("last_hour", "next_hour")).alias("at"))
+    found = nearest(points, hourly_prices(prices), "outcome_id", "at", "snapshot_ts")
+    before = found.where("before IS NOT NULL").select("outcome_id", F.col("at").alias("last_hour"), "before")
+    after = found.where("after IS NOT NULL").select("outcome_id", F.col("at").alias("next_hour"), "after")
+    return (
+        named.join(before, ["outcome_id", "last_hour"])
+        .join(after, ["outcome_id", "next_hour"])
+        .select(
+            "title",
+            "url",
+            "published_at",
+            "outcome_id",
+            F.col("before.snapshot_ts").alias("before_ts"),
+            F.col("before.price").alias("price_before"),
+            F.col("after.snapshot_ts").alias("after_ts"),
+            F.col("after.price").alias("price_after"),
+        )
+    )
+
+
+def team_mentions(outcomes: DataFrame, markets: DataFrame, feeds: DataFrame, questions: DataFrame) -> DataFrame:
+    """``source, text_id, team``: every team named in a headline, a question or a market's title or question."""
+    names = team_outcomes(outcomes).select(F.lower("team").alias("name")).distinct()
+
+    def texts(df: DataFrame, source: str, text_id: str, text: str) -> DataFrame:
+        return df.select(F.lit(source).alias("source"), F.expr(text_id).cast("string").alias("text_id"), F.col(text).alias("words"))
+
+    everything = (
+        texts(parse_rss(feeds, max_items=ALL_ITEMS), "headline", "concat(feed_id, ':', pos)", "title")
+        .union(texts(questions, "question", "question_id", "question"))
+        .union(texts(markets, "market", "market_id", "title"))
+        .union(texts(markets, "market", "market_id", "question"))
+    )
+    return mentions(everything, "words", names).select("source", "text_id", F.col("name").alias("team")).distinct()

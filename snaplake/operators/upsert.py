@@ -9,7 +9,7 @@ Nothing is ever deleted, and a rerun with the same updates gives the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.operators.normalize import (
@@ -19,7 +19,7 @@ from snaplake.operators.normalize import (
     project_markets,
     record_version,
 )
-from snaplake.schemas import DIM_MARKET, DIM_OUTCOME, FACT_MARKET_SNAPSHOT, FACT_OUTCOME_SNAPSHOT
+from snaplake.schemas import WAREHOUSE_KEYS, WAREHOUSE_TABLES
 
 
 VERSION_COLUMNS = {
@@ -30,23 +30,47 @@ VERSION_COLUMNS = {
 }
 
 
-def _target_version(target: DataFrame, name: str = "_ver", fallback=None):
-    """A stored row's version, or the version of a row loaded from elsewhere."""
-    if name in target.columns:
-        return F.col(name)
-    return existing_version(fallback)
+def _finish(df: DataFrame, keep_versions: bool) -> DataFrame:
+    return df if keep_versions else df.drop("_ver", "_created_ver", "_updated_ver")
 
 
-def _finish(df: DataFrame, cols: list[str], keep_versions: bool, versions: list[str]) -> DataFrame:
-    return df.select(*cols, *(versions if keep_versions else []))
+def stored_versions(name: str, table: DataFrame) -> DataFrame:
+    """A warehouse table's rows with their version columns.
+
+    Rows that were loaded from elsewhere and have none rank below any update;
+    among themselves the greatest ``extracted_at`` text counts.
+    """
+    columns = WAREHOUSE_TABLES[name].fieldNames()
+    own = existing_version(F.col("extracted_at") if "extracted_at" in columns else None)
+    version = F.coalesce("_ver", own) if "_ver" in table.columns else own
+
+    def of_time(column: str, hidden: str) -> Column:
+        return F.when(F.col(column).isNotNull(), F.coalesce(hidden, version) if hidden in table.columns else version).alias(hidden)
+
+    times = [of_time("created_at", "_created_ver"), of_time("updated_at", "_updated_ver")] if name == "dim_market" else []
+    return table.select(*columns, version.alias("_ver"), *times)
+
+
+def update_versions(name: str, updates: DataFrame) -> DataFrame:
+    """Normalized rows of a batch as rows of a warehouse table, with their version columns."""
+    if "extracted_at" in WAREHOUSE_TABLES[name].fieldNames() and "extracted_at" not in updates.columns:
+        updates = updates.withColumn("extracted_at", F.col("_extracted_at"))
+    return stored_versions(name, updates.withColumn("_ver", record_version()))
 
 
-def _newest(union: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    picked = union.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(v) for v in values]), F.col("_ver")).alias("_row"),
-        F.max("_ver").alias("_ver"),
-    )
-    return picked.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values], "_ver")
+def combine(name: str, rows: DataFrame) -> DataFrame:
+    """One row per key from versioned ``rows`` of a warehouse table, each value by its newest version."""
+    columns, keys = WAREHOUSE_TABLES[name].fieldNames(), WAREHOUSE_KEYS[name]
+    times = {"created_at": "_created_ver", "updated_at": "_updated_ver"} if name == "dim_market" else {}
+    plain = [c for c in columns if c not in keys and c not in times]
+    newest = [F.max_by(F.struct(*plain), "_ver").alias("_row"), F.max("_ver").alias("_ver")]
+    newest += [x for c, v in times.items() for x in (F.max_by(c, v).alias(c), F.max(v).alias(v))]
+    picked = rows.groupBy(*keys).agg(*newest)
+    return picked.select(*[F.col(f"_row.{c}").alias(c) if c in plain else F.col(c) for c in columns], *VERSION_COLUMNS[name])
+
+
+def _upsert(name: str, target: DataFrame, updates: DataFrame, keep_versions: bool) -> DataFrame:
+    return _finish(combine(name, stored_versions(name, target).unionByName(update_versions(name, updates))), keep_versions)
 
 
 def upsert_markets(target: DataFrame, updates: DataFrame, keep_versions: bool = False) -> DataFrame:
@@ -60,37 +84,7 @@ def upsert_markets(target: DataFrame, updates: DataFrame, keep_versions: bool =
     With ``keep_versions`` the result carries the versions that decided each
     value, so later merges stay correct whatever order batches arrive in.
     """
-    cols = [f.name for f in DIM_MARKET.fields]
-    ver = record_version()
-    upd = updates.select(
-        *cols,
-        ver.alias("_ver"),
-        F.when(F.col("created_at").isNotNull(), ver).alias("_created_ver"),
-        F.when(F.col("updated_at").isNotNull(), ver).alias("_updated_ver"),
-    )
-    tver = _target_version(target)
-    tgt = target.select(
-        *cols,
-        tver.alias("_ver"),
-        F.when(F.col("created_at").isNotNull(), _target_version(target, "_created_ver")).alias("_created_ver")
-        if "_created_ver" in target.columns
-        else F.when(F.col("created_at").isNotNull(), tver).alias("_created_ver"),
-        F.when(F.col("updated_at").isNotNull(), _target_version(target, "_updated_ver")).alias("_updated_ver")
-        if "_updated_ver" in target.columns
-        else F.when(F.col("updated_at").isNotNull(), tver).alias("_updated_ver"),
-    )
-    union = tgt.unionByName(upd)
-    plain = [c for c in cols if c not in ("market_id", "created_at", "updated_at")]
-    agg = union.groupBy("market_id").agg(
-        F.max_by(F.struct(*plain), F.col("_ver")).alias("_row"),
-        F.max("_ver").alias("_ver"),
-        F.max_by(F.col("created_at"), F.col("_created_ver")).alias("created_at"),
-        F.max("_created_ver").alias("_created_ver"),
-        F.max_by(F.col("updated_at"), F.col("_updated_ver")).alias("updated_at"),
-        F.max("_updated_ver").alias("_updated_ver"),
-    )
-    out = agg.select(*[F.col(f"_row.{c}").alias(c) if c in plain else F.col(c) for c in cols], *VERSION_COLUMNS["dim_market"])
-    return _finish(out, cols, keep_versions, VERSION_COLUMNS["dim_market"])
+    return _upsert("dim_market", target, updates, keep_versions)
 
 
 def upsert_market_snapshots(target: DataFrame, updates: DataFrame, keep_versions: bool = False) -> DataFrame:
@@ -100,12 +94,7 @@ def upsert_market_snapshots(target: DataFrame, updates: DataFrame, keep_versions
     extractions in one hour collapse to the latest. A key only in the target
     keeps the row with the greatest ``extracted_at`` text.
     """
-    cols = [f.name for f in FACT_MARKET_SNAPSHOT.fields]
-    upd = updates.select(*cols, record_version().alias("_ver"))
-    tgt = target.select(*cols, _target_version(target, fallback=F.col("extracted_at")).alias("_ver"))
-    keys = ["snapshot_ts", "market_id"]
-    out = _newest(tgt.unionByName(upd), keys, [c for c in cols if c not in keys])
-    return _finish(out, cols, keep_versions, ["_ver"])
+    return _upsert("fact_market_snapshot", target, updates, keep_versions)
 
 
 def upsert_outcomes(target: DataFrame, updates: DataFrame, keep_versions: bool = False) -> DataFrame:
@@ -114,11 +103,7 @@ def upsert_outcomes(target: DataFrame, updates: DataFrame, keep_versions: bool =
     Identity is positional, so only the label changes; it comes from the newest
     update even when NULL.
     """
-    cols = [f.name for f in DIM_OUTCOME.fields]
-    upd = updates.select(*cols, record_version().alias("_ver"))
-    tgt = target.select(*cols, _target_version(target).alias("_ver"))
-    out = _newest(tgt.unionByName(upd), ["outcome_id"], cols[1:])
-    return _finish(out, cols, keep_versions, ["_ver"])
+    return _upsert("dim_outcome", target, updates, keep_versions)
 
 
 def upsert_outcome_snapshots(target: DataFrame, updates: DataFrame, keep_versions: bool = False) -> DataFrame:
@@ -127,35 +112,16 @@ def upsert_outcome_snapshots(target: DataFrame, updates: DataFrame, keep_version
     Keys are judged one by one, so an outcome missing from a later record of
     the same hour keeps its earlier row.
     """
-    cols = [f.name for f in FACT_OUTCOME_SNAPSHOT.fields]
-    upd = updates.select(
-        "snapshot_ts",
-        "market_id",
-        "outcome_id",
-        F.col("_extracted_at").alias("extracted_at"),
-        "probability",
-        "raw",
-        record_version().alias("_ver"),
-    )
-    tgt = target.select(*cols, _target_version(target, fallback=F.col("extracted_at")).alias("_ver"))
-    keys = ["snapshot_ts", "market_id", "outcome_id"]
-    out = _newest(tgt.unionByName(upd), keys, [c for c in cols if c not in keys])
-    return _finish(out, cols, keep_versions, ["_ver"])
+    return _upsert("fact_outcome_snapshot", target, updates, keep_versions)
 
 
 def warehouse_updates(raw: DataFrame) -> dict[str, DataFrame]:
-    """The update rows each warehouse table receives from raw lake rows."""
-    return {
+    """The versioned rows that each warehouse table receives from raw lake rows."""
+    outcomes = explode_outcomes(raw)
+    rows = {
         "dim_market": project_markets(raw),
         "fact_market_snapshot": project_market_snapshots(raw),
-        "dim_outcome": explode_outcomes(raw),
-        "fact_outcome_snapshot": explode_outcomes(raw),
+        "dim_outcome": outcomes,
+        "fact_outcome_snapshot": outcomes,
     }
-
-
-UPSERTS = {
-    "dim_market": upsert_markets,
-    "fact_market_snapshot": upsert_market_snapshots,
-    "dim_outcome": upsert_outcomes,
-    "fact_outcome_snapshot": upsert_outcome_snapshots,
-}
+    return {name: update_versions(name, updates) for name, updates in rows.items()}

@@ -13,7 +13,7 @@ from snaplake.operators import news as NW
 from snaplake.operators import teams
 from snaplake.operators import text as T
 from snaplake.plans import rankings
-from snaplake.session import use_utc
+from snaplake.session import prepare_session
 from snaplake.sources.tables import read_table
 
 # Team names a news digest searches for when none are derived from markets.
@@ -21,7 +21,7 @@ DEFAULT_NEWS_TERMS = ["Iron Wolves", "Polar Tide", "Kestrel.gg", "Bravo"]
 
 
 def _questions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return read_table(spark, tables_dir, "questions")
 
 
@@ -44,13 +44,13 @@ def extract_team_terms(
     spark: SparkSession, tables_dir: str, max_terms: int = 8, venue_words: list[str] | None = None
 ) -> DataFrame:
     """Team names of each market, in order, for searching news."""
-    use_utc(spark)
+    prepare_session(spark)
     return T.extract_team_terms(read_table(spark, tables_dir, "dim_market"), max_terms, venue_words)
 
 
 def parse_news_feeds(spark: SparkSession, tables_dir: str, max_items: int = 40, source: str = "feed") -> DataFrame:
     """News items of every fetched feed document, in feed order."""
-    use_utc(spark)
+    prepare_session(spark)
     return NW.parse_rss(read_table(spark, tables_dir, "news_feeds"), "xml", max_items, source)
 
 
@@ -58,7 +58,7 @@ def match_news_terms(
     spark: SparkSession, tables_dir: str, terms: list[str] | None = None, limit: int = 8
 ) -> DataFrame:
     """Per feed, the first items naming any of the terms (or the first items)."""
-    use_utc(spark)
+    prepare_session(spark)
     feeds = read_table(spark, tables_dir, "news_feeds")
     chosen = NW.match_news(feeds, DEFAULT_NEWS_TERMS if terms is None else terms, limit)
     return chosen.select("feed_id", "pos", "title", "hit")
@@ -179,10 +179,22 @@ def answer_team_odds(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFr
 
 def news_and_price_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily price moves of teams beside the number of headlines about them, to see whether they go together."""
-    use_utc(spark)
+    prepare_session(spark)
     return teams.news_and_price_moves(*(read_table(spark, tables_dir, n) for n in ("fact_outcome_snapshot", "dim_outcome", "news_feeds")))
 
 
+def prices_around_headlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each headline with the last price of its teams before it and the first one after, to see how markets react."""
+    prepare_session(spark)
+    return teams.prices_around_headlines(*(read_table(spark, tables_dir, n) for n in ("news_feeds", "dim_outcome", "fact_outcome_snapshot")))
+
+
+def team_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every team named in headlines, questions and market texts, so that these can be joined by team."""
+    prepare_session(spark)
+    return teams.team_mentions(*(read_table(spark, tables_dir, n) for n in ("dim_outcome", "dim_market", "news_feeds", "questions")))
+
+
 def learn_question_intent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn askers' intents from the labelled questions and predict every
     question's intent, including those no fixed rule routes.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from snaplake.operators import lake as L
 from snaplake.operators import records as R
-from snaplake.session import new_work_dir, use_utc
+from snaplake.session import new_work_dir, prepare_session
 from snaplake.sources import lake as lake_io
 from snaplake.sources.tables import read_table
 from snaplake.sources.warehouse import Warehouse
@@ -104,7 +104,7 @@ def ingest_snapshot(
 
 def ingest_api_pages(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Hourly extraction over all landed pages into a new lake and manifest."""
-    use_utc(spark)
+    prepare_session(spark)
     base = root or new_work_dir(spark, "ingest")
     pages = read_table(spark, tables_dir, "api_pages")
     return ingest_snapshot(spark, pages, f"{base}/raw_markets", f"{base}/raw_manifest")
@@ -127,7 +127,7 @@ def hourly_cycle(spark: SparkSession, pages: DataFrame, lake_path: str, manifest
 
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return read_table(spark, tables_dir, "api_pages")
 
 
@@ -169,7 +169,7 @@ def evolve_raw_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     Lists every lake column, then every new record field, with whether the
     lake has it and whether some record has it.
     """
-    use_utc(spark)
+    prepare_session(spark)
     recs = R.unwrap_pages(_pages(spark, tables_dir).select("page_id", "body"))
     fields = R.record_field_names(recs)
     table = read_table(spark, tables_dir, "raw_markets").columns

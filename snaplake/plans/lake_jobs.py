@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from snaplake.operators import lake as L
 from snaplake.operators import normalize as N
 from snaplake.operators import records as R
-from snaplake.session import new_work_dir, use_utc
+from snaplake.session import new_work_dir, path_exists, prepare_session
 from snaplake.sources import lake as lake_io
-from snaplake.sources.tables import read_raw_lake, read_table
+from snaplake.sources.tables import read_table
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return read_table(spark, tables_dir, "raw_markets")
 
 
@@ -164,14 +164,30 @@ def type_null_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.null_columns_per_batch(_raw(spark, tables_dir))
 
 
-def read_lake_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A lake folder as written by ``append_raw`` (``_dt`` text, ``_hour`` int)."""
-    return read_raw_lake(spark, path)
+def json_type_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a record field changed its JSON type, which breaks typed readers."""
+    return L.json_type_changes(_raw(spark, tables_dir))
 
 
-def lake_hour_counts(lake: DataFrame) -> DataFrame:
-    """Row counts per hour of any lake DataFrame (helper for checks)."""
-    return lake.groupBy("_dt", "_hour").agg(F.count(F.lit(1)).alias("rows"))
+def store_market_sketches(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
+    """Add a summary of each day's markets to those at ``path`` and return all; days that it has stay as they are."""
+    if path_exists(spark, path):
+        days = spark.read.schema("_dt string").parquet(path).distinct()
+        raw = raw.join(F.broadcast(days), "_dt", "left_anti")  # one row per day
+    L.market_sketches(raw).write.mode("append").partitionBy("_dt").parquet(path)
+    return spark.read.schema("markets binary, _dt string").parquet(path)
+
+
+def distinct_markets_between_days(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Distinct markets over every range of days, from one stored summary per day."""
+    sketches = store_market_sketches(spark, _raw(spark, tables_dir), path or f"{new_work_dir(spark, 'summaries')}/markets")
+    return L.distinct_markets_between(sketches)
+
+
+def extraction_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of the hourly extraction and the hours missed after each."""
+    prepare_session(spark)
+    return L.extraction_runs(read_table(spark, tables_dir, "raw_manifest"))
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names).
@@ -274,3 +290,25 @@ def lake_compaction_report(spark: SparkSession, tables_dir: str, target_bytes: i
         )
         .withColumn("files_after", F.greatest(F.lit(1), F.ceil(F.col("bytes") / target_bytes)).cast("long"))
     )
+
+
+JSON_TYPE_CHANGES_SQL = """
+WITH payloads AS (SELECT DISTINCT _dt, CAST(_payload AS JSON) AS record FROM raw_markets WHERE json_valid(_payload)),
+fields AS (SELECT _dt, record, unnest(json_keys(record)) AS field FROM payloads WHERE json_type(record) = 'OBJECT'),
+kinds AS (SELECT DISTINCT field, _dt, json_type(record -> ('$."' || field || '"')) AS kind FROM fields),
+types AS (
+  SELECT DISTINCT field, _dt, CASE kind WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'array'
+                                        WHEN 'OBJECT' THEN 'object' ELSE 'number' END AS type
+  FROM kinds WHERE kind <> 'NULL'
+),
+days AS (SELECT field, _dt, string_agg(type, ',' ORDER BY type) AS types FROM types GROUP BY 1, 2)
+SELECT field, _dt, types, lag(types) OVER (PARTITION BY field ORDER BY _dt) AS types_before FROM days
+QUALIFY types IS DISTINCT FROM types_before
+"""
+
+EXTRACTION_OUTAGES_SQL = """
+WITH hours AS (SELECT DISTINCT CAST(_dt || ' 00:00:00+00' AS TIMESTAMPTZ) + to_hours(_hour) AS hour FROM raw_manifest),
+numbered AS (SELECT hour, hour - to_hours(CAST(row_number() OVER (ORDER BY hour) AS INTEGER)) AS run FROM hours),
+runs AS (SELECT min(hour) AS first_hour, max(hour) AS last_hour, count(*) AS hours FROM numbered GROUP BY run)
+SELECT first_hour, last_hour, hours, date_diff('hour', last_hour, lead(first_hour) OVER (ORDER BY first_hour)) - 1 AS missed_hours FROM runs
+"""

@@ -1,7 +1,8 @@
 """Ranking and range reports over the warehouse tables.
 
 ``as_of`` defaults to the close of the newest loaded snapshot hour, the
-instant a report run right after the latest hourly load would use.
+instant a report run right after the latest hourly load would use. Reports over
+a window take a folder of table files or a warehouse's folder.
 """
 
 from __future__ import annotations
@@ -12,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snaplake.operators import analytics as A
 from snaplake.operators import history as H
-from snaplake.session import use_utc
-from snaplake.sources.tables import read_table
+from snaplake.operators import ratings
+from snaplake.session import path_exists, prepare_session
+from snaplake.sources.tables import read_table, table_path
+from snaplake.sources.warehouse import Warehouse
 
 
 def _facts_dims(spark: SparkSession, tables_dir: str):
-    use_utc(spark)
+    prepare_session(spark)
     return (
         read_table(spark, tables_dir, "fact_market_snapshot"),
         read_table(spark, tables_dir, "dim_market"),
@@ -32,71 +35,89 @@ def _as_of(facts: DataFrame, as_of):
     return found or dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
+def _window(spark: SparkSession, tables_dir: str, as_of, duration: dt.timedelta, *names: str) -> tuple[dt.datetime, list[DataFrame]]:
+    """The reporting instant and the named tables; of a warehouse's facts only the days of the window are read."""
+    prepare_session(spark)
+    if path_exists(spark, table_path(tables_dir, names[0])):
+        tables = [read_table(spark, tables_dir, name) for name in names]
+        facts = tables[0] if names[0] == "fact_market_snapshot" else read_table(spark, tables_dir, "fact_market_snapshot")
+        return _as_of(facts, as_of), tables
+    warehouse = Warehouse(spark, tables_dir)
+    if as_of is None:
+        newest = warehouse.newest_hour()
+        as_of = newest + dt.timedelta(hours=1) if newest else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    days = A.days_of_window(as_of, duration)
+    return A.as_instant(as_of), [warehouse.read(name, days) for name in names]
+
+
+def _top_volume(spark: SparkSession, tables_dir: str, as_of, duration: dt.timedelta, k: int, label: str) -> DataFrame:
+    as_of, (facts, dims) = _window(spark, tables_dir, as_of, duration, "fact_market_snapshot", "dim_market")
+    return A.top_volume(facts, dims, as_of, duration, k, label)
+
+
+def _top_liquidity_change(spark: SparkSession, tables_dir: str, as_of, duration: dt.timedelta, k: int, label: str) -> DataFrame:
+    as_of, (facts, dims) = _window(spark, tables_dir, as_of, duration, "fact_market_snapshot", "dim_market")
+    return A.top_liquidity_change(facts, dims, as_of, duration, k, label)
+
+
 def top_volume_24h(spark: SparkSession, tables_dir: str, as_of=None, k: int = 5) -> DataFrame:
     """The markets whose cumulative volume grew most in the 24 hours before ``as_of``."""
-    facts, dims = _facts_dims(spark, tables_dir)
-    return A.top_volume(facts, dims, _as_of(facts, as_of), A.DAY, k, "24h")
+    return _top_volume(spark, tables_dir, as_of, A.DAY, k, "24h")
 
 
 def top_volume_default(spark: SparkSession, tables_dir: str, as_of=None, k: int = 10) -> DataFrame:
     """Top ten by 24-hour volume growth: the answer when a question names no window."""
-    facts, dims = _facts_dims(spark, tables_dir)
-    return A.top_volume(facts, dims, _as_of(facts, as_of), A.DAY, k, "24h")
+    return _top_volume(spark, tables_dir, as_of, A.DAY, k, "24h")
 
 
 def top_volume_7d(spark: SparkSession, tables_dir: str, as_of=None, k: int = 5) -> DataFrame:
     """The markets whose cumulative volume grew most in the seven days before ``as_of``."""
-    facts, dims = _facts_dims(spark, tables_dir)
-    return A.top_volume(facts, dims, _as_of(facts, as_of), A.WEEK, k, "7d")
+    return _top_volume(spark, tables_dir, as_of, A.WEEK, k, "7d")
 
 
 def top_liquidity_change_24h(spark: SparkSession, tables_dir: str, as_of=None, k: int = 10) -> DataFrame:
     """The markets whose liquidity ranged most in the 24 hours before ``as_of``."""
-    facts, dims = _facts_dims(spark, tables_dir)
-    return A.top_liquidity_change(facts, dims, _as_of(facts, as_of), A.DAY, k, "24h")
+    return _top_liquidity_change(spark, tables_dir, as_of, A.DAY, k, "24h")
 
 
 def top_liquidity_change_7d(spark: SparkSession, tables_dir: str, as_of=None, k: int = 10) -> DataFrame:
     """The markets whose liquidity ranged most in the seven days before ``as_of``."""
-    facts, dims = _facts_dims(spark, tables_dir)
-    return A.top_liquidity_change(facts, dims, _as_of(facts, as_of), A.WEEK, k, "7d")
+    return _top_liquidity_change(spark, tables_dir, as_of, A.WEEK, k, "7d")
 
 
 def top_probability_change_24h(spark: SparkSession, tables_dir: str, as_of=None, k: int = 10) -> DataFrame:
     """The outcomes whose price moved over the widest range in the 24 hours before ``as_of``."""
-    facts, dims = _facts_dims(spark, tables_dir)
-    outcome_facts = read_table(spark, tables_dir, "fact_outcome_snapshot")
-    dim_outcome = read_table(spark, tables_dir, "dim_outcome")
-    return A.top_probability_change(outcome_facts, dims, dim_outcome, _as_of(facts, as_of), A.DAY, k)
+    as_of, tables = _window(spark, tables_dir, as_of, A.DAY, "fact_outcome_snapshot", "dim_market", "dim_outcome")
+    return A.top_probability_change(*tables, as_of, A.DAY, k)
 
 
 def most_active_markets(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The most recently updated markets flagged active."""
-    use_utc(spark)
+    prepare_session(spark)
     return A.most_active_markets(read_table(spark, tables_dir, "dim_market"), k)
 
 
 def recent_snapshots(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The newest market snapshots across all markets."""
-    use_utc(spark)
+    prepare_session(spark)
     return A.recent_snapshots(read_table(spark, tables_dir, "fact_market_snapshot"), k)
 
 
 def count_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of markets ever loaded into the warehouse."""
-    use_utc(spark)
+    prepare_session(spark)
     return A.count_markets(read_table(spark, tables_dir, "dim_market"))
 
 
 def metric_ranges_7d(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Per market: range of volume and liquidity over the seven days before ``as_of``."""
-    facts, _ = _facts_dims(spark, tables_dir)
-    return A.metric_ranges(facts, _as_of(facts, as_of), A.WEEK)
+    as_of, (facts,) = _window(spark, tables_dir, as_of, A.WEEK, "fact_market_snapshot")
+    return A.metric_ranges(facts, as_of, A.WEEK)
 
 
 def probability_ranges_24h(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Per market outcome: range of its price over the 24 hours before ``as_of``."""
-    use_utc(spark)
+    prepare_session(spark)
     facts = read_table(spark, tables_dir, "fact_market_snapshot")
     outcome_facts = read_table(spark, tables_dir, "fact_outcome_snapshot")
     if as_of is None:
@@ -106,7 +127,7 @@ def probability_ranges_24h(spark: SparkSession, tables_dir: str, as_of=None) ->
 
 def daily_market_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per market and UTC day: growth of the cumulative volume counter."""
-    use_utc(spark)
+    prepare_session(spark)
     return A.daily_volume(read_table(spark, tables_dir, "fact_market_snapshot"))
 
 
@@ -118,16 +139,29 @@ def latest_market_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_market_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every market's measures for every hour, gaps filled, for charts and models."""
-    use_utc(spark)
+    prepare_session(spark)
     return H.hourly_market_series(read_table(spark, tables_dir, "fact_market_snapshot"))
 
 
 def market_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each market's title or status flags changed, rebuilt from the raw lake."""
-    use_utc(spark)
+    prepare_session(spark)
     return H.market_change_history(read_table(spark, tables_dir, "raw_markets"))
 
 
+def corrected_volume_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each market really traded where its volume counter was corrected downwards."""
+    prepare_session(spark)
+    return H.corrected_growth(read_table(spark, tables_dir, "fact_market_snapshot"))
+
+
+def team_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strength of each team by the odds of its matches, comparable between teams that never meet."""
+    prepare_session(spark)
+    odds = ratings.match_odds(read_table(spark, tables_dir, "dim_outcome"), read_table(spark, tables_dir, "fact_outcome_snapshot"))
+    return ratings.team_ratings(odds)
+
+
 def daily_top_volume_history(
     spark: SparkSession, tables_dir: str, as_ofs: list | None = None, k: int = 5
 ) -> DataFrame:
@@ -148,8 +182,8 @@ def approx_volume_change_quantiles(
     spark: SparkSession, tables_dir: str, as_of=None, quantiles=(0.5, 0.9, 0.99)
 ) -> DataFrame:
     """Approximate quantiles of the seven-day volume change across markets."""
-    facts, _ = _facts_dims(spark, tables_dir)
-    return A.volume_change_quantiles(facts, _as_of(facts, as_of), quantiles)
+    as_of, (facts,) = _window(spark, tables_dir, as_of, A.WEEK, "fact_market_snapshot")
+    return A.volume_change_quantiles(facts, as_of, quantiles)
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) stating
@@ -232,3 +266,14 @@ RECENT_SNAPSHOTS_SQL = """
 SELECT market_id, snapshot_ts, CAST(volume AS DOUBLE) AS volume, CAST(liquidity AS DOUBLE) AS liquidity
 FROM fact_market_snapshot ORDER BY snapshot_ts DESC, market_id LIMIT 10
 """
+
+CORRECTED_VOLUME_GROWTH_SQL = """
+WITH hours AS (
+  SELECT market_id, snapshot_ts, volume FROM fact_market_snapshot WHERE volume IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY market_id, snapshot_ts ORDER BY extracted_at DESC NULLS LAST, volume DESC) = 1
+),
+steps AS (SELECT market_id, coalesce(volume - lag(volume) OVER (PARTITION BY market_id ORDER BY snapshot_ts), 0) AS step FROM hours)
+SELECT market_id, CAST(sum(greatest(step, 0)) AS DOUBLE) AS growth, count(*) FILTER (WHERE step < 0) AS corrections,
+       CAST(sum(greatest(-step, 0)) AS DOUBLE) AS corrected
+FROM steps GROUP BY market_id
+"""

@@ -14,8 +14,8 @@ from snaplake.operators import lake as L
 from snaplake.operators import normalize as N
 from snaplake.operators import upsert as U
 from snaplake.schemas import WAREHOUSE_TABLES
-from snaplake.session import new_work_dir, use_utc
-from snaplake.sources.tables import read_table
+from snaplake.session import new_work_dir, path_exists, prepare_session
+from snaplake.sources.tables import read_table, spread, table_path
 from snaplake.sources.warehouse import Warehouse
 
 # Ad hoc query used when none is given: per market, its title, how many hourly
@@ -41,10 +41,15 @@ def existing_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame
     return {name: read_table(spark, tables_dir, name) for name in WAREHOUSE_TABLES}
 
 
+def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare_session(spark)
+    return spread(read_table(spark, tables_dir, "raw_markets"), *N.RECORD_KEY)
+
+
 def _load(spark: SparkSession, tables_dir: str, raw: DataFrame, path: str | None) -> DataFrame:
     wh = Warehouse(spark, path or new_work_dir(spark, "warehouse"))
-    wh.adopt(existing_tables(spark, tables_dir), raw)
-    return wh.counts()
+    counts = wh.adopt(existing_tables(spark, tables_dir), spread(raw, *N.RECORD_KEY))
+    return spark.createDataFrame(list(counts.items()), "table_name string, rows long")
 
 
 def load_warehouse(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
@@ -53,13 +58,13 @@ def load_warehouse(spark: SparkSession, tables_dir: str, path: str | None = None
     Returns rows per table after the load. Running it again on its own output
     changes nothing.
     """
-    use_utc(spark)
+    prepare_session(spark)
     return _load(spark, tables_dir, read_table(spark, tables_dir, "raw_markets"), path)
 
 
 def load_ready_hours(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Load only raw rows of hours that carry a completion marker."""
-    use_utc(spark)
+    prepare_session(spark)
     raw = read_table(spark, tables_dir, "raw_markets")
     manifest = read_table(spark, tables_dir, "raw_manifest")
     return _load(spark, tables_dir, L.ready_rows(raw, manifest), path)
@@ -69,7 +74,7 @@ def load_one_hour(
     spark: SparkSession, tables_dir: str, dt: str = "2026-03-22", hour: int = 12, path: str | None = None
 ) -> DataFrame:
     """The scheduled transform task: upsert one hourly raw partition."""
-    use_utc(spark)
+    prepare_session(spark)
     raw = L.read_hour(read_table(spark, tables_dir, "raw_markets"), dt, hour)
     return _load(spark, tables_dir, raw, path)
 
@@ -77,105 +82,87 @@ def load_one_hour(
 def incremental_hourly_replay(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Replay the load hour by hour over all marked hours, in order.
 
-    The existing tables are adopted first (duplicate keys collapse). Each
-    marked hour then appends its own rows to the warehouse, and one compaction
-    merges them, so an hour costs no more than its data. Reports the hour's raw
-    rows and the fact table's size after each step; an hour only adds snapshots
-    of its own, so the sizes follow from the snapshots per hour.
+    The existing tables are adopted first (duplicate keys collapse). Each marked
+    hour then appends its own rows to the warehouse, so it costs no more than
+    its data, and readers see it before the next one is written. One compaction
+    at the end merges all hours. Reports the hour's raw rows and the fact
+    table's size after each step; an hour only adds snapshots of its own, so the
+    sizes follow from the snapshots per hour.
     """
-    use_utc(spark)
-    raw = read_table(spark, tables_dir, "raw_markets")
-    manifest = read_table(spark, tables_dir, "raw_manifest")
-    ready = L.ready_rows(raw, manifest)
+    prepare_session(spark)
+    ready = L.ready_rows(read_table(spark, tables_dir, "raw_markets"), read_table(spark, tables_dir, "raw_manifest"))
     # One row per marked hour with rows: bounded by calendar time.
     hours = ready.groupBy("_dt", "_hour").agg(F.count(F.lit(1)).alias("n")).orderBy("_dt", "_hour").collect()
     wh = Warehouse(spark, path or new_work_dir(spark, "warehouse"))
     wh.adopt(existing_tables(spark, tables_dir))
 
-    def snapshots() -> dict[tuple[str, int], int]:
-        by_hour = wh.read("fact_market_snapshot").groupBy(
-            F.date_format("snapshot_ts", "yyyy-MM-dd").alias("_dt"), F.hour("snapshot_ts").alias("_hour")
-        )
-        return {(r["_dt"], r["_hour"]): r["count"] for r in by_hour.count().collect()}
+    def snapshots() -> dict[str, int]:
+        by_hour = wh.read("fact_market_snapshot").groupBy(F.date_format("snapshot_ts", "yyyy-MM-dd'T'HH").alias("at"))
+        return {x.at: x["count"] for x in by_hour.count().collect()}
 
     # All hours are normalized in one pass: planning that for each of hundreds
     # of small hours would take far longer than their data.
     normalized = new_work_dir(spark, "normalized-hours")
     schemas, filled = {}, {}
-    for name, rows in U.warehouse_updates(ready).items():
-        rows.withColumn("_at", F.substring("_extracted_at", 1, 13)).write.partitionBy("_at").parquet(f"{normalized}/{name}")
+    for name, rows in U.warehouse_updates(spread(ready, *N.RECORD_KEY)).items():
+        rows.withColumn("_at", F.substring("_ver.text", 1, 13)).repartition("_at").write.partitionBy("_at").parquet(f"{normalized}/{name}")
         schemas[name] = rows.schema
-        filled[name] = {r[0] for r in rows.select(F.substring("_extracted_at", 1, 13)).distinct().collect()}
+        filled[name] = {x._at for x in spark.read.schema("_at string").parquet(f"{normalized}/{name}").distinct().collect()}
 
     before = snapshots()
-    for h in hours:
-        at = f"{h['_dt']}T{int(h['_hour']):02}"
-        wh.append(
-            {n: spark.read.schema(s).parquet(f"{normalized}/{n}/_at={at}") for n, s in schemas.items() if at in filled[n]}
-        )
-    if hours:
-        wh.compact()
+    keys = [f"{h._dt}T{h._hour:02}" for h in hours]
+    for at in keys:
+        wh.append({n: spark.read.schema(s).parquet(f"{normalized}/{n}/_at={at}") for n, s in schemas.items() if at in filled[n]})
+    wh.compact()
     after = snapshots()
     steps, size = [], sum(before.values())
-    for h in hours:
-        key = (h["_dt"], int(h["_hour"]))
-        size += after.get(key, 0) - before.get(key, 0)
-        steps.append((*key, int(h["n"]), size))
+    for h, at in zip(hours, keys, strict=True):
+        size += after.get(at, 0) - before.get(at, 0)
+        steps.append((h._dt, h._hour, h.n, size))
     return spark.createDataFrame(steps, "_dt string, _hour int, raw_rows bigint, snapshot_rows bigint")
 
 
 def bootstrap_warehouse(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Take over the given tables as they are, create those that are absent and
     report the catalog of all four."""
-    use_utc(spark)
+    prepare_session(spark)
     wh = Warehouse(spark, path or new_work_dir(spark, "warehouse"))
-    for name, table in existing_tables(spark, tables_dir).items():
-        if not wh.exists(name):
-            wh.write(name, table)
+    for name in WAREHOUSE_TABLES:
+        if not wh.exists(name) and path_exists(spark, table_path(tables_dir, name)):
+            wh.write(name, read_table(spark, tables_dir, name))
     return wh.create()
 
 
-def _write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    out = f"{new_work_dir(spark, 'upsert')}/{name}"
-    df.write.parquet(out)
-    return spark.read.parquet(out)
+def _upserted(spark: SparkSession, tables_dir: str, name: str, updates: DataFrame) -> DataFrame:
+    """A copy of one of the given tables with ``updates`` merged into it.
+
+    Only the dates that receive updates are written again after the copy.
+    """
+    wh = Warehouse(spark, new_work_dir(spark, "upsert"))
+    wh.adopt({name: read_table(spark, tables_dir, name)})
+    wh.merge_table(name, U.update_versions(name, updates))
+    return wh.read(name)
 
 
 def upsert_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge market rows of the whole raw lake into ``dim_market``; writes the
     merged dimension and returns it."""
-    use_utc(spark)
-    raw = read_table(spark, tables_dir, "raw_markets")
-    merged = U.upsert_markets(read_table(spark, tables_dir, "dim_market"), N.project_markets(raw))
-    return _write_table(spark, merged, "dim_market")
+    return _upserted(spark, tables_dir, "dim_market", N.project_markets(_raw(spark, tables_dir)))
 
 
 def upsert_market_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge hourly market snapshots of the raw lake into the fact table."""
-    use_utc(spark)
-    raw = read_table(spark, tables_dir, "raw_markets")
-    merged = U.upsert_market_snapshots(
-        read_table(spark, tables_dir, "fact_market_snapshot"), N.project_market_snapshots(raw)
-    )
-    return _write_table(spark, merged, "fact_market_snapshot")
+    return _upserted(spark, tables_dir, "fact_market_snapshot", N.project_market_snapshots(_raw(spark, tables_dir)))
 
 
 def upsert_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge outcome rows of the raw lake into ``dim_outcome``."""
-    use_utc(spark)
-    raw = read_table(spark, tables_dir, "raw_markets")
-    merged = U.upsert_outcomes(read_table(spark, tables_dir, "dim_outcome"), N.explode_outcomes(raw))
-    return _write_table(spark, merged, "dim_outcome")
+    return _upserted(spark, tables_dir, "dim_outcome", N.explode_outcomes(_raw(spark, tables_dir)))
 
 
 def upsert_outcome_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge hourly outcome prices of the raw lake into the fact table."""
-    use_utc(spark)
-    raw = read_table(spark, tables_dir, "raw_markets")
-    merged = U.upsert_outcome_snapshots(
-        read_table(spark, tables_dir, "fact_outcome_snapshot"), N.explode_outcomes(raw)
-    )
-    return _write_table(spark, merged, "fact_outcome_snapshot")
+    return _upserted(spark, tables_dir, "fact_outcome_snapshot", N.explode_outcomes(_raw(spark, tables_dir)))
 
 
 def run_sql(spark: SparkSession, tables: dict[str, DataFrame], query: str) -> DataFrame:
@@ -191,7 +178,7 @@ def run_sql(spark: SparkSession, tables: dict[str, DataFrame], query: str) -> Da
 
 def adhoc_warehouse_sql(spark: SparkSession, tables_dir: str, query: str = DEFAULT_ADHOC_SQL) -> DataFrame:
     """Ad hoc SQL over the four warehouse tables of a table folder."""
-    use_utc(spark)
+    prepare_session(spark)
     return run_sql(spark, existing_tables(spark, tables_dir), query)
 
 
@@ -209,7 +196,7 @@ def audit_warehouse_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duplicate and missing keys of the four warehouse tables."""
     from snaplake.operators.quality import audit_keys
 
-    use_utc(spark)
+    prepare_session(spark)
     return audit_keys(existing_tables(spark, tables_dir))
 
 
@@ -217,7 +204,7 @@ def audit_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orphan rows per warehouse relationship."""
     from snaplake.operators import quality
 
-    use_utc(spark)
+    prepare_session(spark)
     return quality.audit_foreign_keys(existing_tables(spark, tables_dir))
 
 
@@ -225,7 +212,7 @@ def outcome_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored outcome ids checked against their positional keys."""
     from snaplake.operators import quality
 
-    use_utc(spark)
+    prepare_session(spark)
     return quality.outcome_keys(read_table(spark, tables_dir, "dim_outcome"))
 
 
@@ -233,7 +220,7 @@ def display_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both display titles of every market."""
     from snaplake.operators import quality
 
-    use_utc(spark)
+    prepare_session(spark)
     return quality.display_titles(read_table(spark, tables_dir, "dim_market"))
 
 

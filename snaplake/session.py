@@ -8,20 +8,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC.
+def prepare_session(spark: SparkSession) -> None:
+    """The session settings that every job relies on.
 
     Partition dates, hours and stamp texts are UTC by definition; with another
-    session zone, date formatting and zoneless casts would shift.
+    session zone, date formatting and zoneless casts would shift. A JSON object
+    that repeats a member name is parsed, and the last value counts. By default
+    one such record would make its whole page unreadable.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
-def allow_repeated_members(spark: SparkSession) -> None:
-    """Parse JSON objects that repeat a member name; the last value counts.
-
-    By default one such record makes its whole page unreadable.
-    """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 

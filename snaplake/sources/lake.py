@@ -9,12 +9,10 @@ import zlib
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from snaplake.operators.records import type_null_columns
 from snaplake.schemas import MANIFEST
 from snaplake.session import path_exists
-from snaplake.sources.tables import read_raw_lake
-
-#: Innermost partition of the lake: the load that wrote the rows.
-LOAD = "_load"
+from snaplake.sources.tables import LOAD, read_raw_lake
 
 
 def column_names(fields: list[str], existing: list[str]) -> dict[str, str]:
@@ -51,14 +49,16 @@ def append_raw(df: DataFrame, path: str, load: str | None = None) -> int:
     An empty batch writes nothing and returns 0. Each load has its own folder
     within the hour: a rerun adds the rows again, while a batch written again
     under the same ``load`` after a crash replaces its own rows only. New
-    columns merge into the lake's schema on reading.
+    columns merge into the lake's schema on reading; one that is NULL in all
+    rows is stored as text.
     """
     if df.isEmpty():
         return 0
     obs = Observation("append_raw")
     (
         # Few files per hour, while a large hour is still split over tasks.
-        df.hint("rebalance", F.col("_dt"), F.col("_hour"))
+        type_null_columns(df)
+        .hint("rebalance", F.col("_dt"), F.col("_hour"))
         .observe(obs, F.count(F.lit(1)).alias("rows"))
         .withColumn(LOAD, F.lit(load or uuid.uuid4().hex[:12]))
         .write.mode("overwrite")
@@ -73,15 +73,7 @@ def read_lake(spark: SparkSession, path: str) -> DataFrame | None:
     """The lake at ``path`` or None when nothing was written there yet."""
     if not path_exists(spark, path):
         return None
-    return read_raw_lake(spark, path).drop(LOAD)
-
-
-def read_raw_partition(spark: SparkSession, path: str, dt: str, hour: int) -> DataFrame:
-    """All rows of one hour, repeats included; pruned to that partition."""
-    lake = read_lake(spark, path)
-    if lake is None:
-        return spark.createDataFrame([], "_dt string, _hour int")
-    return lake.where((F.col("_dt") == dt) & (F.col("_hour") == int(hour)))
+    return read_raw_lake(spark, path)
 
 
 def commit_partition(

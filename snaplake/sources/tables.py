@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Innermost partition of a raw lake: the load that wrote the rows.
+LOAD = "_load"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -14,6 +18,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` dealt out over all cores by ``columns``, if it is read in fewer parts than there are cores.
+
+    For costly parsing of tables that lie in a few files. Larger tables are read
+    in more parts and aren't shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, *columns) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_raw_lake(spark: SparkSession, path: str) -> DataFrame:
     """Read a raw lake, keeping ``_dt`` as text and ``_hour`` as int.
 
@@ -21,10 +35,6 @@ def read_raw_lake(spark: SparkSession, path: str) -> DataFrame:
     partition inference would otherwise turn ``_dt`` into a date. Schemas of
     files with different fields are merged.
     """
-    return _read_partitioned_lake(spark, path)
-
-
-def _read_partitioned_lake(spark: SparkSession, path: str) -> DataFrame:
     prev = spark.conf.get("spark.sql.sources.partitionColumnTypeInference.enabled")
     spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
     try:
@@ -33,4 +43,4 @@ def _read_partitioned_lake(spark: SparkSession, path: str) -> DataFrame:
         spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", prev)
     if "_hour" in df.columns:
         df = df.withColumn("_hour", df["_hour"].cast("int"))
-    return df
+    return df.drop(LOAD)

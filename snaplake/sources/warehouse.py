@@ -1,24 +1,30 @@
 """The warehouse: four Parquet tables in one folder, upserted idempotently.
 
 Layout: ``<path>/<table>/``. Fact tables are partitioned by ``snapshot_date``
-(the UTC day of ``snapshot_ts``) so a load rewrites only the days it touched
-and readers prune by date. Merged rows are first written to a staging folder
-and then moved into place, so a table is never overwritten while it is read.
-Tables are written dimensions first; there is no cross-table atomicity, and
-replaying a load repairs a crash because every upsert is idempotent.
+(the UTC day of ``snapshot_ts``), so a load rewrites only the days it touched
+and readers prune by date.
+
+Small batches need not rewrite anything: ``append`` lays their rows beside the
+tables, where readers see them at once, and ``compact`` merges them from time to
+time. All rows carry versions, so tables read the same before and after.
+
+Tables are written dimensions first. There is no transaction across tables, and
+one writer at a time is assumed; replaying a load repairs a crash, because every
+upsert is idempotent.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, IntegerType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from snaplake.operators.upsert import UPSERTS, VERSION_COLUMNS, warehouse_updates
-from snaplake.schemas import RAW_META_TYPES, WAREHOUSE_KEYS, WAREHOUSE_TABLES
+from snaplake.operators.upsert import VERSION_COLUMNS, combine, stored_versions, warehouse_updates
+from snaplake.schemas import WAREHOUSE_KEYS, WAREHOUSE_TABLES
 from snaplake.session import delete_path, path_exists
 
 FACT_TABLES = ("fact_market_snapshot", "fact_outcome_snapshot")
@@ -30,6 +36,12 @@ VERSION_TYPE = (
 )
 
 
+def touched_dates(rows: DataFrame) -> list[str]:
+    """Snapshot days of fact rows: bounded by calendar time."""
+    days = rows.select(F.date_format("snapshot_ts", "yyyy-MM-dd").alias("day")).distinct()
+    return sorted(x.day for x in days.collect())
+
+
 class Warehouse:
     """A warehouse folder."""
 
@@ -51,8 +63,7 @@ class Warehouse:
         """
         for name, schema in WAREHOUSE_TABLES.items():
             if not self.exists(name):
-                empty = self.spark.createDataFrame([], schema)
-                self._write(name, empty, touched_dates=None)
+                self.write(name, self.spark.createDataFrame([], schema))
         return self.catalog()
 
     def catalog(self) -> DataFrame:
@@ -68,153 +79,149 @@ class Warehouse:
         )
 
     def read(self, name: str, dates: list[str] | None = None) -> DataFrame:
-        """A table with its declared columns, in declared order.
+        """A table with its declared columns, appended rows included.
 
         ``dates`` restricts a fact table to those snapshot days, read by
         partition pruning.
         """
-        schema = WAREHOUSE_TABLES[name]
-        stored = StructType(list(schema.fields))
-        if name in FACT_TABLES:
-            stored = stored.add(DATE_PARTITION, StringType())
-        df = self.spark.read.schema(stored).parquet(self.table_path(name))
-        if dates is not None and name in FACT_TABLES:
-            df = df.where(F.col(DATE_PARTITION).cast("string").isin(dates))
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-    def read_versioned(self, name: str, dates: list[str] | None = None) -> DataFrame:
-        """A table with the hidden version columns the upserts order by."""
+        rows = self._rows(self.table_path(name), name, dates)
+        appended = self._appended(name, dates)
+        if appended is not None:
+            rows = combine(name, rows.unionByName(appended))
+        return rows.select(WAREHOUSE_TABLES[name].fieldNames())
+
+    def newest_hour(self) -> dt.datetime | None:
+        """The newest market snapshot's hour. Partition names give its day, and only that day is read."""
+        name = "fact_market_snapshot"
+        paths = [self.table_path(name), f"{self.path}/_appended/{self._generation()}/{name}"]
+        days = [self.spark.read.schema(f"{DATE_PARTITION} string").parquet(p) for p in paths if path_exists(self.spark, p)]
+        newest = max((day for df in days if (day := df.agg(F.max(DATE_PARTITION)).first()[0])), default=None)
+        if newest is None:
+            return None
+        # As a number, so the time zone of this process doesn't shift it.
+        micros = self.read(name, [newest]).agg(F.unix_micros(F.max("snapshot_ts"))).first()[0]
+        return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+    def _rows(self, path: str, name: str, dates: list[str] | None = None) -> DataFrame:
+        """Versioned rows of a folder that is laid out like a table."""
         schema = WAREHOUSE_TABLES[name]
         columns = StructType([*schema.fields, *[StructField(c, VERSION_TYPE) for c in VERSION_COLUMNS[name]]])
         if name in FACT_TABLES:
             columns = columns.add(DATE_PARTITION, StringType())
         # A declared schema also reads a table that has no files yet.
-        df = self.spark.read.schema(columns).parquet(self.table_path(name))
+        df = self.spark.read.schema(columns).parquet(path)
         if dates is not None and name in FACT_TABLES:
-            df = df.where(F.col(DATE_PARTITION).cast("string").isin(dates))
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-        return df.select(*cols, *[c for c in VERSION_COLUMNS[name] if c in df.columns])
-
-    def register_views(self) -> None:
-        """Expose the four tables as temporary views under their names."""
-        for name in WAREHOUSE_TABLES:
-            self.read(name).createOrReplaceTempView(name)
-
-    def write(self, name: str, table: DataFrame) -> None:
-        """Write a table as it is, repeated keys included."""
-        self._write(name, table, touched_dates=None)
-
-    def _write(self, name: str, df: DataFrame, touched_dates: list | None) -> int:
-        """Stage ``df``, then replace the table (or only the touched dates)."""
+            df = df.where(F.col(DATE_PARTITION).isin(dates))
+        return stored_versions(name, df)
+
+    def _generation(self) -> int:
+        """Number of compactions so far; appended rows lie in a folder of this number."""
+        path = f"{self.path}/_compactions"
+        if not path_exists(self.spark, path):
+            return 0
+        return self.spark.read.schema("generation int").parquet(path).agg(F.max("generation")).first()[0] or 0
+
+    def _appended(self, name: str, dates: list[str] | None = None) -> DataFrame | None:
+        """Rows of a table that were appended since the last compaction, or None."""
+        path = f"{self.path}/_appended/{self._generation()}/{name}"
+        return self._rows(path, name, dates) if path_exists(self.spark, path) else None
+
+    def write(self, name: str, table: DataFrame) -> int:
+        """Write a table as it is, repeated keys included; returns its number of rows."""
+        return self._write(name, table, self.table_path(name), "overwrite")
+
+    def _write(self, name: str, rows: DataFrame, path: str, mode: str, by_date: bool = False) -> int:
+        """Write ``rows`` with their version columns, if any. ``by_date`` replaces only the dates that they have."""
         schema = WAREHOUSE_TABLES[name]
-        versions = [c for c in VERSION_COLUMNS[name] if c in df.columns]
-        ordered = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], *versions)
-        staging = f"{self.path}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+        versions = [c for c in VERSION_COLUMNS[name] if c in rows.columns]
         obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:6]}")
-        if name in FACT_TABLES:
-            ordered = ordered.withColumn(DATE_PARTITION, F.date_format("snapshot_ts", "yyyy-MM-dd"))
-            (
-                ordered.observe(obs, F.count(F.lit(1)).alias("rows"))
-                .sortWithinPartitions(DATE_PARTITION, "market_id", "snapshot_ts")
-                .write.partitionBy(DATE_PARTITION)
-                .parquet(staging)
-            )
-            staged = self.spark.read.schema(ordered.schema).parquet(staging)
-            writer = staged.write.partitionBy(DATE_PARTITION).mode("overwrite")
-            if touched_dates is not None:
-                writer = writer.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.table_path(name))
-        else:
-            ordered.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(staging)
-            self.spark.read.schema(ordered.schema).parquet(staging).write.mode("overwrite").parquet(
-                self.table_path(name)
-            )
-        delete_path(self.spark, staging)
+        out = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], *versions)
+        out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
+        if name not in FACT_TABLES:
+            out.write.mode(mode).parquet(path)
+            return int(obs.get["rows"])
+        writer = (
+            out.withColumn(DATE_PARTITION, F.date_format("snapshot_ts", "yyyy-MM-dd"))
+            .sortWithinPartitions(DATE_PARTITION, "market_id", "snapshot_ts")
+            .write.partitionBy(DATE_PARTITION)
+            .mode(mode)
+        )
+        if by_date:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(path)
         return int(obs.get["rows"])
 
-    def merge(
-        self,
-        updates: dict[str, DataFrame],
-        existing: dict[str, DataFrame] | None = None,
-        full_rewrite: bool = False,
-        dates: list[str] | None = None,
-    ) -> dict[str, int | tuple[int, int]]:
-        """Upsert update rows into all four tables, dimensions before facts.
-
-        ``existing`` supplies the current tables (default: this warehouse's).
-        With ``full_rewrite`` every fact date is rewritten, which also
-        collapses duplicate keys left in untouched dates; otherwise only the
-        fact dates that receive updates are read, merged and replaced.
-        ``dates`` names those dates when the caller knows them (saves a pass
-        over the updates).
-
-        Returns rows written per table; for a fact table merged by date, the
-        pair (rows of the touched dates before, rows of them after).
+    def _replace(self, name: str, rows: DataFrame, by_date: bool = False) -> int:
+        """Replace a table by ``rows`` that are read from itself: they are written elsewhere first."""
+        staging = f"{self.path}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+        self._write(name, rows, staging, "errorifexists")
+        written = self._write(name, self._rows(staging, name), self.table_path(name), "overwrite", by_date)
+        delete_path(self.spark, staging)
+        return written
+
+    def merge_table(self, name: str, updates: DataFrame, dates: list[str] | None = None) -> int:
+        """Upsert versioned rows into one table; returns the rows written.
+
+        Of a fact table only the dates that receive updates are read, merged and
+        replaced. ``dates`` names them when the caller knows them, which saves a
+        pass over the updates.
         """
-        counts = {}
-        for name, upsert in UPSERTS.items():
-            target = existing[name] if existing is not None else self.read_versioned(name)
-            upd = updates[name]
-            if name in FACT_TABLES and not full_rewrite:
-                touched = dates
-                if touched is None:
-                    # Distinct days of the updates: bounded by calendar time.
-                    touched = [
-                        r[0]
-                        for r in upd.select(F.date_format("snapshot_ts", "yyyy-MM-dd").alias("d"))
-                        .distinct()
-                        .collect()
-                    ]
-                if not touched:
-                    counts[name] = (0, 0)
-                    continue
-                if existing is None:
-                    target = self.read_versioned(name, touched)
-                else:
-                    target = target.where(F.date_format("snapshot_ts", "yyyy-MM-dd").isin(touched))
-                before = Observation(f"before_{name}_{uuid.uuid4().hex[:6]}")
-                target = target.observe(before, F.count(F.lit(1)).alias("rows"))
-                after = self._write(name, upsert(target, upd, keep_versions=True), touched_dates=touched)
-                counts[name] = (int(before.get["rows"]), after)
-            else:
-                counts[name] = self._write(name, upsert(target, upd, keep_versions=True), touched_dates=None)
-        return counts
+        touched = None
+        if name in FACT_TABLES:
+            touched = touched_dates(updates) if dates is None else dates
+            if not touched:
+                return 0
+        rows = self._rows(self.table_path(name), name, touched).unionByName(updates)
+        return self._replace(name, combine(name, rows), by_date=name in FACT_TABLES)
+
+    def merge(self, updates: dict[str, DataFrame], dates: list[str] | None = None) -> dict[str, int]:
+        """Upsert versioned rows (``warehouse_updates``) into the tables, dimensions before facts."""
+        return {name: self.merge_table(name, updates[name], dates) for name in WAREHOUSE_TABLES if name in updates}
 
-    def load(self, raw: DataFrame, full_rewrite: bool = False, dates: list[str] | None = None) -> dict:
+    def load(self, raw: DataFrame, dates: list[str] | None = None) -> dict[str, int]:
         """Normalize raw lake rows and upsert them into all four tables.
 
         ``dates``, when given, are the ``_dt`` values of the raw rows: the
         snapshot days they touch.
         """
-        return self.merge(warehouse_updates(raw), full_rewrite=full_rewrite, dates=dates)
+        return self.merge(warehouse_updates(raw), dates)
 
     def append(self, updates: dict[str, DataFrame]) -> None:
-        """Write a batch's normalized rows (``warehouse_updates``) beside the tables, without touching these.
+        """Write a batch's versioned rows (``warehouse_updates``) beside the tables, where readers see them at once.
 
-        The cost is that of the batch alone. ``compact`` merges all appended
-        rows; since rows carry their versions, a batch that was appended twice,
-        as after a crash, changes nothing.
+        The cost is that of the batch alone. A batch that is appended twice, as
+        after a crash, changes nothing.
         """
-
-        def write(item: tuple[str, DataFrame]) -> None:
-            item[1].write.mode("append").parquet(f"{self.path}/_appended/{item[0]}")
-
-        with ThreadPoolExecutor(len(UPSERTS)) as pool:
-            list(pool.map(write, updates.items()))
+        path = f"{self.path}/_appended/{self._generation()}"
+        with ThreadPoolExecutor(len(WAREHOUSE_TABLES)) as pool:
+            list(pool.map(lambda item: self._write(item[0], item[1], f"{path}/{item[0]}", "append"), updates.items()))
 
     def compact(self) -> None:
-        """Merge all appended rows into the tables."""
-        self.merge({name: self.spark.read.parquet(f"{self.path}/_appended/{name}") for name in UPSERTS})
+        """Merge all appended rows into the tables; no table reads differently afterwards.
 
-    def adopt(self, tables: dict[str, DataFrame], raw: DataFrame | None = None) -> None:
-        """Write given tables (optionally merged with raw rows) as this warehouse.
+        The folders of merged rows aren't read again and can be deleted when no
+        reader of before is left.
+        """
+        generation = self._generation()
+        appended = {name: rows for name in WAREHOUSE_TABLES if (rows := self._appended(name)) is not None}
+        if not appended:
+            return
+        self.merge(appended)
+        self.spark.createDataFrame([(generation + 1,)], "generation int").write.mode("append").parquet(f"{self.path}/_compactions")
+
+    def adopt(self, tables: dict[str, DataFrame], raw: DataFrame | None = None) -> dict[str, int]:
+        """Write given tables, merged with raw rows if there are any, as this warehouse's; returns rows per table.
 
         Duplicate keys in the given tables collapse to one row each.
         """
-        if raw is None:
-            raw = self.spark.createDataFrame([], RAW_META_TYPES)
-        updates = warehouse_updates(raw)
-        self.merge(updates, existing=tables, full_rewrite=True)
+        updates = {} if raw is None else warehouse_updates(raw)
+        counts = {}
+        for name in (x for x in WAREHOUSE_TABLES if x in tables):
+            rows = stored_versions(name, tables[name])
+            if name in updates:
+                rows = rows.unionByName(updates[name])
+            counts[name] = self.write(name, combine(name, rows))
+        return counts
 
     def counts(self) -> DataFrame:
         """Rows per table, in load order."""

@@ -31,6 +31,9 @@ CASES = {
     "audit_foreign_keys": (warehouse_jobs.audit_foreign_keys, warehouse_jobs.AUDIT_FOREIGN_KEYS_SQL),
     "outcome_keys": (warehouse_jobs.outcome_keys, warehouse_jobs.OUTCOME_KEYS_SQL),
     "display_titles": (warehouse_jobs.display_titles, warehouse_jobs.DISPLAY_TITLES_SQL),
+    "corrected_volume_growth": (rankings.corrected_volume_growth, rankings.CORRECTED_VOLUME_GROWTH_SQL),
+    "json_type_changes": (lake_jobs.json_type_changes, lake_jobs.JSON_TYPE_CHANGES_SQL),
+    "extraction_outages": (lake_jobs.extraction_outages, lake_jobs.EXTRACTION_OUTAGES_SQL),
     "route_questions": (assistant.route_questions, assistant.ROUTE_QUESTIONS_SQL),
     "tag_question_topics": (assistant.tag_question_topics, assistant.TAG_QUESTION_TOPICS_SQL),
     "answer_team_odds": (assistant.answer_team_odds, assistant.ANSWER_TEAM_ODDS_SQL),

@@ -2,10 +2,13 @@
 
 import datetime as dt
 import json
+import math
+import random
 
 from pyspark.sql import functions as F
 
-from snaplake.operators import teams
+from snaplake.operators import ratings, teams
+from snaplake.operators.news import parse_rss
 from snaplake.plans.ingest import hourly_cycle
 from snaplake.schemas import WAREHOUSE_TABLES
 from snaplake.sources.warehouse import Warehouse
@@ -71,3 +74,81 @@ def test_hourly_cycle_goes_on_with_what_it_finds(spark, scratch):
     warehouse.load(spark.read.parquet(f"{scratch}/lake").withColumn("_dt", F.col("_dt").cast("string")))
     assert {n: sorted(map(repr, warehouse.read(n).collect())) for n in WAREHOUSE_TABLES} == stored
     assert spark.read.parquet(f"{scratch}/manifest").count() == 5
+
+
+def test_few_texts_are_compared_with_a_name(spark):
+    """Names share their beginnings with most texts, but their rarest characters with few."""
+    texts = [f"iron match {i} of the day" for i in range(300)] + ["iron wolves win", "the iron wolf"]
+    names = spark.createDataFrame([("iron wolves",), ("iron z",)], "name string")
+    found = teams.mention_candidates(spark.createDataFrame([(t,) for t in texts], "text string"), names)
+    assert [tuple(x) for x in found.collect()] == [("iron wolves win", "iron wolves")]
+
+
+def test_prices_around_headlines_equal_a_comparison_of_all_pairs(spark):
+    made = random.Random(3)
+    outcomes = [("m:0", "m", " Polar Tide\t"), ("m:1", "m", "Bravo"), ("n:0", "n", "YES"), ("n:1", "n", "bravo"), ("o:0", "o", None)]
+    prices = [(made.choice(outcomes)[0], at(made.randrange(24)), made.choice(["a", "b", None]), made.choice([None, 0.1, 0.5, 0.9])) for _ in range(60)]
+    item = "<item><title>{}</title><link>x</link><pubDate>Sun, 01 Mar 2026 {:02}:{:02}:00 +0000</pubDate></item>"
+    headlines = [(made.choice(["POLAR TIDE beat Bravo", "Bravo lose", "yes", "Other news"]), made.randrange(24), made.choice([0, 0, 30])) for _ in range(30)]
+    xml = "<rss><channel>" + "".join(item.format(*x) for x in headlines) + "</channel></rss>"
+    got = teams.prices_around_headlines(
+        spark.createDataFrame([(1, xml), (2, xml)], "feed_id long, xml string"),
+        spark.createDataFrame(outcomes, "outcome_id string, market_id string, outcome_label string"),
+        spark.createDataFrame(prices, "outcome_id string, snapshot_ts timestamp, extracted_at string, probability double"),
+    )
+    want = set()
+    for title, hour, minute in headlines:
+        for outcome, _, label in outcomes:
+            name = (label or "").strip().lower()
+            known = {}
+            for _, ts, extracted, p in sorted((x for x in prices if x[0] == outcome and x[3]), key=lambda x: (x[2] or "", x[3])):
+                known[ts] = p
+            before = [ts for ts in known if ts + dt.timedelta(hours=1) <= at(hour, minute)]
+            after = [ts for ts in known if ts >= at(hour, minute)]
+            if name not in ("", "yes") and name in title.lower() and before and after:
+                want.add((title, "x", at(hour, minute), outcome, max(before), known[max(before)], min(after), known[min(after)]))
+    assert want and sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_team_mentions_equal_a_comparison_of_all_pairs(spark):
+    outcomes = spark.createDataFrame([("m:0", "m", " Bravo"), ("m:1", "m", "G2"), ("m:2", "m", "No"), ("m:3", "m", "")], "outcome_id string, market_id string, outcome_label string")
+    markets = spark.createDataFrame([("m", "BRAVO v x", "bravo?"), ("n", None, "no g2"), ("o", None, None)], "market_id string, title string, question string")
+    feeds = spark.createDataFrame([(7, "<rss><channel><item><title>none</title></item><item><title>ng2x</title></item></channel></rss>")], "feed_id long, xml string")
+    questions = spark.createDataFrame([(1, "Bravo or G2"), (2, None)], "question_id long, question string")
+    got = sorted(map(tuple, teams.team_mentions(outcomes, markets, feeds, questions).collect()))
+    assert got == [("headline", "7:1", "g2"), ("market", "m", "bravo"), ("market", "n", "g2"), ("question", "1", "bravo"), ("question", "1", "g2")]
+
+
+def test_ratings_are_the_minimum(spark):
+    """The slope of the sum that ratings minimise is zero for every team."""
+    made = random.Random(8)
+    names = ["a", "b", "c", "d", "e"]
+    pairs = [sorted(made.sample(names[:4], 2)) for _ in range(40)] + [["d", "e"]]
+    odds = [(a, b, made.random()) for a, b in pairs]
+    got = {x.team: x for x in ratings.team_ratings(spark.createDataFrame(odds, "a string, b string, share double")).collect()}
+    for team in names:
+        r = {k: math.log(v.strength) for k, v in got.items()}
+        slope = 2 * 0.05 * r[team]
+        for a, b, share in odds:
+            expected = 1 / (1 + math.exp(r[b] - r[a]))
+            slope += (expected - share) * ((team == a) - (team == b))
+        assert abs(slope) < 1e-3
+        assert got[team].matches == sum(team in x[:2] for x in odds)
+
+
+def test_odds_need_two_teams_with_prices(spark):
+    labels = {"m": ["A", " b "], "n": ["A", "a"], "o": ["A", "Yes"], "p": ["A", "B", "C"], "q": ["A", "C"], "r": ["B", "C"]}
+    outcomes = [(f"{m}:{i}", m, x) for m, own in labels.items() for i, x in enumerate(own)]
+    prices = [(o, at(1), "a", 0.6 if o.endswith("0") else 0.2) for o, _, _ in outcomes if o != "q:1"]
+    prices += [("m:0", at(2), None, 0.9), ("m:0", at(2), "a", 0.3), ("m:0", at(3), "b", None), ("r:0", at(2), "a", 0.0), ("r:1", at(2), "a", 0.0)]
+    got = ratings.match_odds(
+        spark.createDataFrame(outcomes, "outcome_id string, market_id string, outcome_label string"),
+        spark.createDataFrame(prices, "outcome_id string, snapshot_ts timestamp, extracted_at string, probability double"),
+    ).collect()
+    assert [(x.a, x.b, round(x.share, 6)) for x in got] == [("a", "b", 0.6)]
+
+
+def test_first_of_repeated_children_counts(spark):
+    xml = "<rss><channel><item><title>One</title><title>Two</title><link/><link>b</link></item><item><link>c</link></item></channel></rss>"
+    got = parse_rss(spark.createDataFrame([(1, xml), (2, "<rss><chan")], "feed_id long, xml string")).collect()
+    assert [(x.pos, x.title, x.url, x.published) for x in got] == [(0, "One", "", ""), (1, "", "c", "")]

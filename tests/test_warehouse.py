@@ -2,12 +2,20 @@
 
 import datetime as dt
 import json
+import re
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from snaplake.operators import normalize as N
 from snaplake.operators import upsert as U
+from snaplake.operators.lake import distinct_markets_between
+from snaplake.operators.quality import audit_keys
+from snaplake.plans import lake_jobs, rankings, warehouse_jobs
+from snaplake.plans.warehouse_jobs import existing_tables
 from snaplake.schemas import DIM_MARKET, DIM_OUTCOME, FACT_MARKET_SNAPSHOT, FACT_OUTCOME_SNAPSHOT, WAREHOUSE_TABLES
+from snaplake.sources.lake import append_raw
+from snaplake.sources.tables import read_raw_lake, read_table
 from snaplake.sources.warehouse import Warehouse
 
 RAW_COLS = "id string, title string, question string, createdAt string, updatedAt string, volume string, " \
@@ -85,9 +93,6 @@ def _warehouse_tables(wh):
 
 
 def test_load_is_idempotent_and_order_independent(spark, sf001, scratch):
-    from snaplake.plans.warehouse_jobs import existing_tables
-    from snaplake.sources.tables import read_table
-
     raw = read_table(spark, sf001, "raw_markets").where(F.col("_dt") == "2026-03-22")
     existing = existing_tables(spark, sf001)
     one_shot = Warehouse(spark, f"{scratch}/a")
@@ -108,7 +113,91 @@ def test_load_is_idempotent_and_order_independent(spark, sf001, scratch):
 def test_create_keeps_existing_tables(spark, scratch):
     wh = Warehouse(spark, f"{scratch}/w")
     wh.create()
-    wh._write("dim_market", spark.createDataFrame([("m1",) + (None,) * 9], DIM_MARKET), None)
+    wh.write("dim_market", spark.createDataFrame([("m1",) + (None,) * 9], DIM_MARKET))
     catalog = wh.create()
     assert wh.read("dim_market").count() == 1
     assert catalog.where("table_name = 'fact_market_snapshot' AND is_key").count() == 2
+
+
+def test_appended_hours_are_visible_at_once_and_compaction_changes_nothing(spark, sf001, scratch):
+    raw = read_table(spark, sf001, "raw_markets").where("_dt = '2026-03-22' AND _hour < 3")
+    want = Warehouse(spark, f"{scratch}/want")
+    got = Warehouse(spark, f"{scratch}/got")
+    for wh in (want, got):
+        wh.adopt(existing_tables(spark, sf001))
+    got.compact()  # nothing to merge yet
+    for hour in (1, 0):
+        rows = raw.where(F.col("_hour") == hour)
+        want.load(rows)
+        got.append(U.warehouse_updates(rows))
+        assert _warehouse_tables(got) == _warehouse_tables(want)
+    got.compact()
+    assert got._appended("fact_market_snapshot") is None
+    assert _warehouse_tables(got) == _warehouse_tables(want)
+    got.append(U.warehouse_updates(raw.where("_hour = 2")))
+    want.load(raw.where("_hour = 2"))
+    assert _warehouse_tables(got) == _warehouse_tables(want)
+
+
+def test_reports_read_only_the_days_of_their_window(spark, sf001, scratch):
+    wh = Warehouse(spark, f"{scratch}/w")
+    wh.adopt(existing_tables(spark, sf001))
+    got = rankings.top_volume_24h(spark, wh.path)
+    assert got.collect() == rankings.top_volume_24h(spark, sf001).collect()
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[0]
+    scans = [line for line in final.splitlines() if "FileScan" in line and "snapshot_ts" in line]
+    assert len(scans) == 1 and re.search(r"PartitionFilters: \[snapshot_date#\d+ IN \(2026-03-23,2026-03-24\)", scans[0])
+
+
+def test_upsert_rewrites_only_the_dates_it_touches(spark, sf001, scratch):
+    wh = Warehouse(spark, f"{scratch}/w")
+    wh.adopt({"fact_market_snapshot": read_table(spark, sf001, "fact_market_snapshot")})
+
+    def files():
+        return {p.parent.name: p.name for p in Path(wh.table_path("fact_market_snapshot")).rglob("*.parquet")}
+
+    before = files()
+    raw = read_table(spark, sf001, "raw_markets").where("_dt = '2026-03-22'")
+    wh.merge_table("fact_market_snapshot", U.update_versions("fact_market_snapshot", N.project_market_snapshots(raw)))
+    assert {day for day, name in files().items() if before[day] != name} == {"snapshot_date=2026-03-22"}
+
+
+def test_bootstrap_creates_absent_tables(spark, sf001, scratch):
+    read_table(spark, sf001, "dim_market").write.parquet(f"{scratch}/in/dim_market.parquet")
+    for _ in range(2):
+        catalog = warehouse_jobs.bootstrap_warehouse(spark, f"{scratch}/in", f"{scratch}/w")
+        assert catalog.count() == 30
+    wh = Warehouse(spark, f"{scratch}/w")
+    assert wh.read("dim_market").count() > 0 == wh.read("dim_outcome").count()
+    created = read_table(spark, sf001, "dim_market").where("created_at IS NOT NULL").count()
+    assert wh.read("dim_market").where("created_at IS NOT NULL").count() == created
+
+
+def test_keys_and_ad_hoc_queries(spark):
+    tables = {name: spark.createDataFrame([], schema) for name, schema in WAREHOUSE_TABLES.items()}
+    tables["dim_outcome"] = spark.createDataFrame([("m:0", "m", 0, "A"), ("m:0", "m", 0, "B"), (None, "m", 1, "C")], DIM_OUTCOME)
+    bad = {tuple(x) for x in audit_keys(tables).collect() if any(isinstance(v, int) and v for v in x)}
+    assert bad and all("dim_outcome" in x for x in bad)
+    assert warehouse_jobs.run_sql(spark, tables, "SELECT count(*) AS n FROM dim_outcome").first().n == 3
+
+
+def test_a_lake_reads_back_as_written(spark, scratch):
+    batch = raw_rows(spark, [dict(id="m1", _extracted_at="2026-03-01T10:05:00Z")]).withColumn("tags", F.lit(None))
+    assert append_raw(batch, f"{scratch}/lake") == 1
+    back = read_raw_lake(spark, f"{scratch}/lake")
+    assert set(back.columns) == set(batch.columns) and dict(back.dtypes)["tags"] == "string"
+    assert tuple(back.select(batch.columns).first()) == tuple(batch.first())
+
+
+def test_day_summaries_answer_ranges_and_stay_as_they_are(spark, scratch):
+    ids = {"2026-03-01": range(0, 4000), "2026-03-02": range(3000, 6000), "2026-03-03": range(10)}
+    raw = spark.createDataFrame([(day, str(i)) for day, own in ids.items() for i in own] * 2, "_dt string, id string")
+    path = f"{scratch}/days"
+    lake_jobs.store_market_sketches(spark, raw.where("_dt < '2026-03-03'"), path)
+    old = {p: p.read_bytes() for p in Path(path).rglob("*.parquet")}
+    got = distinct_markets_between(lake_jobs.store_market_sketches(spark, raw, path)).collect()
+    assert len(got) == 6 and all(p.read_bytes() == x for p, x in old.items())
+    for x in got:
+        exact = len(set().union(*[own for day, own in ids.items() if x.from_dt <= day <= x.to_dt]))
+        assert abs(x.markets_approx - exact) <= 0.05 * exact
