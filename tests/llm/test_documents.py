@@ -1,6 +1,8 @@
 """Operators over documents, compared with brute force on small built tables."""
 
 import itertools
+import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -225,3 +227,40 @@ def test_word_classes_follow_the_neighbours_in_all_chunks(spark, monkeypatch):
     split = [spark.createDataFrame(spark.sparkContext.parallelize(rows, n), schema) for n in (1, len(rows))]
     got = [{x.doc_id: x.score for x in classmodel.score_texts(docs).collect()} for docs in split]
     assert got[0] == pytest.approx(got[1])
+
+
+def test_base_scores_equal_a_plain_computation(spark, monkeypatch):
+    """Over several chunks and buckets, with words that only some of them have."""
+    made = np.random.default_rng(4)
+    rows = [(i, " ".join(made.choice(["A", "b", "c", f"w{i}", "d,"], made.integers(0, 30))), i % 5 == 0) for i in range(60)]
+    rows += [(60, None, False), (61, " \n", True), (62, "unseen b", True), rows[3]]
+    monkeypatch.setattr(classmodel, "BUCKET_BYTES", 100)
+    got = classmodel.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartition(5)).collect()
+    tokens = {i: [*(text or "").lower().split(), None] for i, text, _ in rows}
+    count = Counter(w for i, _, held_out in rows if not held_out for w in tokens[i])
+    total = sum(count.values())
+    assert len(got) == len(rows)
+    for x in got:
+        own = tokens[x.doc_id]
+        want = sum(math.log10((count[w] + 0.1) / (total + 0.1 * (len(count) + 1))) for w in own)
+        assert x.base_score == pytest.approx(want)
+        assert (x.n_tokens, x.n_known, x.train_tokens) == (len(own), sum(w in count for w in own), total)
+
+
+def test_packed_numbers_come_back():
+    for kind in ("u1", "<u4", "<i8", "<u8"):
+        values = np.random.default_rng(1).integers(0, 200, 50).astype(kind)
+        assert np.array_equal(classmodel.unpack(classmodel.pack(values), kind), values)
+        assert len(classmodel.unpack(classmodel.pack(values[:0]), kind)) == 0
+
+
+def test_rounds_never_lower_the_likelihood(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(classmodel, "FULL_ROUNDS", 4)
+    likelihood = classmodel.class_likelihood
+    monkeypatch.setattr(classmodel, "class_likelihood", lambda table: seen.append(likelihood(table)) or seen[-1])
+    made = np.random.default_rng(6)
+    rows = [(i, " ".join(f"{'xyz'[k % 3]}{made.integers(40)}" for k in range(made.integers(5, 60))), False) for i in range(80)]
+    classmodel.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).count()
+    rounds = list(zip(seen[1::2], seen[::2], strict=True))  # best so far, and the new round's
+    assert rounds and all(after > before for before, after in rounds[:-1])
