@@ -8,6 +8,10 @@ vectors just within reach of a sample, take part in each pass, and passes go on
 until nearly all probes were linked. Verified pairs of all passes are united to
 components. Links are then counted exactly within each component, so a group
 larger than the window loses none.
+
+Several passes run as one job. Every vector gets its exact place in the order,
+and tasks take slices of places with the window before them, so what meets
+doesn't depend on how the rows were partitioned.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snaplake.llm.components import component_ids, spanning_forest
@@ -26,15 +30,16 @@ from snaplake.llm.store import stored
 from snaplake.sources.tables import read_table
 
 MIN_COSINE = 0.9
-#: Passes at least; more follow until this share of the probes was linked.
+#: Passes that run together; more follow until this share of the probes was linked.
 PASSES, RECALL = 12, 0.99
 #: Probes, about. They measure the recall to within half a percent.
 PROBES = 2_000
 #: Neighbours that each vector is compared with, at least, on either side.
 WINDOW = 128
+#: Places that a task takes, a multiple of the window.
+SLICE = 16 * WINDOW
 #: Vectors that a task holds at once, and that visit it, when links are counted.
 HELD, VISITING = 2_000, 20_000
-MAX_LINKS = 1 << 20
 
 
 def unit(vectors: pd.Series) -> np.ndarray:
@@ -44,17 +49,18 @@ def unit(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def projection_code(vector: Column, number: int) -> Column:
-    """64 random hashes of a vector, one bit each, for the pass ``number``."""
+def projection_codes(vector: Column, passes: range) -> Column:
+    """64 random hashes of a vector, one bit each, for every pass."""
 
-    @F.pandas_udf("long")
+    @F.pandas_udf("array<long>")
     def of(vectors: pd.Series) -> pd.Series:
-        out = np.zeros(len(vectors), np.int64)
+        out = np.zeros((len(vectors), len(passes)), np.int64)
         for size, at in vectors.map(len).groupby(vectors.map(len).to_numpy()).indices.items():
-            planes = np.random.default_rng([number, size]).standard_normal((size, 64))
-            bits = unit(vectors.iloc[at]) @ planes > 0
-            out[at] = np.packbits(bits, axis=1).view(">i8")[:, 0]
-        return pd.Series(out)
+            rows = unit(vectors.iloc[at])
+            for k, number in enumerate(passes):
+                planes = np.random.default_rng([number, size]).standard_normal((size, 64))
+                out[at, k] = np.packbits(rows @ planes > 0, axis=1).view(">i8")[:, 0]
+        return pd.Series(list(out))
 
     return of(vector)
 
@@ -76,49 +82,60 @@ def probes(classes: DataFrame, min_cosine: float) -> DataFrame:
     return several.sample(share, seed=0).withColumn("embedding", beside("item", "embedding").cast(classes.schema["embedding"].dataType))
 
 
-def _window_links(frames: Iterator[pd.DataFrame], min_cosine: float) -> Iterator[pd.DataFrame]:
-    """Links between sorted neighbours: each block of a window's size is compared with itself and the one before.
+def window_links(frame: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
+    """Links between the rows of a slice: each block of a window's size is compared with itself and the one before.
 
-    A link of an item to itself says that its probe was linked with a vector.
+    ``frame`` has ``place, item, probe, length, embedding``, with the block
+    before the slice. A link of an item to itself says that its probe was linked
+    with a vector.
     """
-    links: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64),) * 2]
-    met = [np.zeros(0, np.int64)]
-    size, items, rows, probing = 0, np.zeros(0, np.int64), np.zeros((0, 0)), np.zeros(0, bool)
-    for frame in frames:
-        for length, part in frame.groupby("length", sort=False):
-            if length != size:
-                size, items, rows, probing = length, np.zeros(0, np.int64), np.zeros((0, length)), np.zeros(0, bool)
-            ids, vectors, probe = part["item"].to_numpy(), unit(part.embedding), part.probe.to_numpy(bool)
-            for k in range(0, len(ids), WINDOW):
-                own = ids[k : k + WINDOW]
-                near = np.concatenate([items, own]), np.concatenate([rows, vectors[k : k + WINDOW]])
-                probing = np.concatenate([probing, probe[k : k + WINDOW]])
-                x, y = np.nonzero(vectors[k : k + WINDOW] @ near[1].T >= min_cosine)
-                a, b, of_a, of_b = own[x], near[0][y], probe[k : k + WINDOW][x], probing[y]
-                real = (a != b) & ~of_a & ~of_b
-                links.append((a[real], b[real]))
-                met.append(np.unique(np.concatenate([a[of_a & ~of_b], b[of_b & ~of_a]])))
-                # Short blocks at the ends of batches keep the full window.
-                items, rows, probing = near[0][-WINDOW:], near[1][-WINDOW:], probing[-WINDOW:]
-            if sum(len(a) for a, _ in links) > MAX_LINKS:
-                links = [spanning_forest(*map(np.concatenate, zip(*links, strict=True)))]
+    frame = frame.sort_values("place")
+    blocks = (frame.place // WINDOW).to_numpy()
+    ids, probe = frame["item"].to_numpy(), frame.probe.to_numpy(bool)
+    links, met = [(np.zeros(0, np.int64),) * 2], [np.zeros(0, np.int64)]
+    for at in frame.groupby(frame.length.to_numpy()).indices.values():
+        vectors = unit(frame.embedding.iloc[at])
+        for block in np.unique(blocks[at]):
+            first, start, end = np.searchsorted(blocks[at], [block - 1, block, block + 1])
+            x, y = np.nonzero(vectors[start:end] @ vectors[first:end].T >= min_cosine)
+            x, y = at[x + start], at[y + first]
+            real = (ids[x] != ids[y]) & ~probe[x] & ~probe[y]
+            links.append((ids[x[real]], ids[y[real]]))
+            met.append(np.unique(np.concatenate([ids[x[probe[x] & ~probe[y]]], ids[y[probe[y] & ~probe[x]]]])))
     a, b = spanning_forest(*map(np.concatenate, zip(*links, strict=True)))
     linked = np.unique(np.concatenate(met))
-    yield pd.DataFrame({"a": np.concatenate([a, linked]), "b": np.concatenate([b, linked])})
+    return pd.DataFrame({"a": np.concatenate([a, linked]), "b": np.concatenate([b, linked])})
 
 
-def pass_links(classes: DataFrame, number: int, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """Links ``a, b`` found by one pass over ``classes`` (``item, embedding, length, probe``).
+def places(classes: DataFrame, passes: range) -> DataFrame:
+    """``item, probe, place``: where each of ``classes`` stands in the order of all ``passes``, one after the other.
 
     The order covers the item too, so even vectors with equal hashes spread
-    over tasks.
+    over tasks and the places are the same in every run.
     """
-    order = ["length", "code", "item"]
+    codes = classes.select("item", "probe", "length", F.posexplode(projection_codes(F.col("embedding"), passes)).alias("pass", "code"))
+    order = ["pass", "length", "code", "item", "probe"]
+    # The id counts rows within a partition in its lower 33 bits.
+    counted = F.monotonically_increasing_id()
+    numbered = stored(codes.repartitionByRange(*order).sortWithinPartitions(*order).select("item", "probe", counted.alias("id")), "vector-order")
+    part, local = F.shiftright("id", 33), F.col("id").bitwiseAND((1 << 33) - 1)
+    # One row per partition.
+    parts = numbered.groupBy(part.alias("part")).agg(F.count("*").alias("rows"))
+    before = F.sum("rows").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = parts.select("part", F.coalesce(before, F.lit(0)).alias("offset"))
+    return numbered.withColumn("part", part).join(F.broadcast(offsets), "part").select("item", "probe", (F.col("offset") + local).alias("place"))
+
+
+def pass_links(classes: DataFrame, passes: range, min_cosine: float = MIN_COSINE) -> DataFrame:
+    """Links ``a, b`` found by some passes over ``classes`` (``item, embedding, length, probe``)."""
+    own = F.floor(F.col("place") / SLICE)
+    following = F.when(F.col("place") % SLICE >= SLICE - WINDOW, F.array(own, own + 1)).otherwise(F.array(own))
     return (
-        classes.withColumn("code", projection_code(F.col("embedding"), number))
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .mapInPandas(lambda frames: _window_links(frames, min_cosine), "a long, b long")
+        places(classes, passes)
+        .join(classes, ["item", "probe"])
+        .withColumn("slice", F.explode(following))
+        .groupBy("slice")
+        .applyInPandas(lambda frame: window_links(frame, min_cosine), "a long, b long")
     )
 
 
@@ -205,10 +222,12 @@ def link_counts(members: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame
 def all_links(classes: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """Links ``a, b`` of as many passes over ``classes`` (``item, embedding, length``) as ``RECALL`` takes."""
     sample = stored(probes(classes, min_cosine), "vector-probes")
-    both = classes.withColumn("probe", F.lit(False)).unionByName(sample.withColumn("probe", F.lit(True)))
+    both = stored(classes.withColumn("probe", F.lit(False)).unionByName(sample.withColumn("probe", F.lit(True))), "vectors-and-probes")
     wanted, met, found = RECALL * sample.count(), set(), []
-    while len(found) < PASSES or len(met) < wanted:
-        found.append(stored(pass_links(both, len(found), min_cosine), "vector-links"))
+    while not found or len(met) < wanted:
+        passes = range(len(found) * PASSES, (len(found) + 1) * PASSES)
+        found.append(stored(pass_links(both, passes, min_cosine), "vector-links"))
+        # Probes are about PROBES, whatever the input.
         met.update(x.a for x in found[-1].where("a = b").distinct().collect())
     return functools.reduce(DataFrame.union, found)
 

@@ -109,17 +109,17 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epo
     copies = (
         mix(rows, weights, max_epochs)
         .where("taken > 0")
-        .withColumn("copy", F.explode(F.expr("sequence(0, (taken - 1) div size)")))
-        .withColumn("words", F.expr("least(size, taken - copy * size)"))
-        .select("row.*", F.struct("words", "size").alias("mix_cut"))
+        .select("row", "size", "taken", F.explode(F.expr("sequence(0, (taken - 1) div size)")).alias("copy"))
+        .select("row", "size", F.expr("least(size, taken - copy * size)").alias("words"))
     )
-    spaced = F.regexp_replace(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "), "^ ", "")
-    cut = F.col("mix_cut.words") < F.col("mix_cut.size")
-    first_words = F.call_function("substring_index", spaced, F.lit(" "), F.col("mix_cut.words").cast("int"))
-    out = copies.withColumn("text", F.when(cut, first_words).otherwise(F.col("text")))
+    text = F.col("row.text")
+    spaced = F.regexp_replace(F.regexp_replace(text, r"[\x20\x09-\x0D]+", " "), "^ ", "")
+    cut = F.col("words") < F.col("size")
+    first_words = F.when(cut, F.call_function("substring_index", spaced, F.lit(" "), F.col("words").cast("int"))).otherwise(text)
+    out = {"text": first_words}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(cut, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return out.select(docs.columns)
+        out["n_chars"] = F.when(cut, F.length(first_words).cast("long")).otherwise(F.col("row.n_chars"))
+    return copies.select([out.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -83,28 +84,53 @@ def cut_pieces(docs: DataFrame, longest: int = max(LENGTHS)) -> DataFrame:
     return pieces.select("doc_id", "start", F.least(F.col("size") - F.col("start"), F.lit(longest)).alias("n_words"))
 
 
-def pack_documents(docs: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
+def cut_texts(docs: DataFrame, longest: int = max(LENGTHS)) -> DataFrame:
+    """``cut_pieces`` with the ``text`` of each piece.
+
+    A document of one piece keeps its text; the words of others are parted by
+    single spaces.
+    """
+
+    @F.pandas_udf("array<struct<n_words: long, text: string>>")
+    def pieces(texts: pd.Series) -> pd.Series:
+        out = []
+        for text in texts:
+            words = text.encode().split() if text else []
+            parts = [words[k : k + longest] for k in range(0, len(words), longest)]
+            out.append([(len(x), text if len(parts) == 1 else b" ".join(x).decode()) for x in parts])
+        return pd.Series(out)
+
+    return docs.select("doc_id", F.posexplode(pieces("text")).alias("k", "piece")).select(
+        "doc_id", (F.col("k") * F.lit(longest)).cast("long").alias("start"), "piece.n_words", "piece.text"
+    )
+
+
+def pack_documents(docs: DataFrame, lengths: tuple[int, ...] = LENGTHS, texts: bool = False) -> DataFrame:
     """Where each piece of ``docs`` (``doc_id, text``) goes.
 
     ``sequence_id, sequence_words, offset, doc_id, start, n_words``: words
     ``start`` to ``start + n_words`` of the document stand at ``offset`` of a
-    sequence of ``sequence_words``. Pieces are dealt out evenly to groups that
-    are packed on their own; with thousands of pieces a group loses next to
-    nothing against packing all at once. Repeated rows are packed each.
+    sequence of ``sequence_words``. With ``texts``, each piece also has its
+    ``text``. Pieces are dealt out evenly to groups that are packed on their
+    own; with thousands of pieces a group loses next to nothing against packing
+    all at once. Repeated rows are packed each.
     """
-    pieces = stored(cut_pieces(docs, max(lengths)), "pieces")
+    pieces = stored(cut_texts(docs, max(lengths)) if texts else cut_pieces(docs, max(lengths)), "pieces")
     groups = max(1, math.ceil((pieces.agg(F.sum("n_words")).first()[0] or 0) / GROUP_WORDS))
+    carried = pieces.columns
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches) or [pa.RecordBatch.from_pylist([], schema=empty)])
+        batches = list(batches)
+        if not batches:
+            return
+        table = pa.Table.from_batches(batches)
         sequence, offset, final = pack(table["n_words"].to_numpy(), lengths)
         ids = sequence + (TaskContext.get().partitionId() << 33)
-        columns = [pa.array(ids), pa.array(final), pa.array(offset), *(table[c] for c in ("doc_id", "start", "n_words"))]
-        yield from pa.table(columns, names=names).to_batches()
+        columns = [pa.array(ids), pa.array(final), pa.array(offset), *(table[c] for c in carried)]
+        yield from pa.table(columns, names=["sequence_id", "sequence_words", "offset", *carried]).to_batches(max_chunksize=10_000)
 
-    names = ["sequence_id", "sequence_words", "offset", "doc_id", "start", "n_words"]
-    empty = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_words", pa.int64())])
-    return pieces.repartition(groups).mapInArrow(place, ", ".join(f"{c} long" for c in names))
+    own = ", ".join(f"{x.name} {x.dataType.simpleString()}" for x in pieces.schema)
+    return pieces.repartition(groups).mapInArrow(place, f"sequence_id long, sequence_words long, offset long, {own}")
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,11 +24,15 @@ from snaplake.sources.tables import read_table
 
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
+#: Characters permuted as one number.
+BLOCK = 256
 ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 
 #: Kinds of values, tried in this order where several could start.
 PATTERNS = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    # Only the start of a run of such characters can begin an address, so a long
+    # run is read once.
+    "email": r"(?<![A-Za-z0-9._%+-])[._%+-]*+[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "hex_token": r"(?=[A-Fa-f]*\d)(?:[0-9A-Fa-f]{64}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{32})(?![A-Za-z0-9])",
     "iban": r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "access_key": r"AKIA[0-9A-Z]{16}(?![A-Za-z0-9])",
@@ -77,14 +81,33 @@ def permute_places(places: list[int], sizes: list[int], key: bytes, kind: str) -
     return out[::-1]
 
 
+def permute_blocks(places: list[int], sizes: list[int], key: bytes, kind: str) -> list[int]:
+    """``permute_places`` for any length, in time that grows with the length.
+
+    Long values are permuted in blocks, forwards and backwards. Each block's
+    permutation depends on all blocks done before it, so every character counts
+    for all of them.
+    """
+    if len(places) <= BLOCK:
+        return permute_places(places, sizes, key, kind)
+    starts = range(0, len(places), BLOCK)
+    for order in (starts, reversed(starts)):
+        done = blake2b(key=key, digest_size=16)
+        for k in order:
+            at = slice(k, k + BLOCK)
+            places[at] = permute_places(places[at], sizes[at], key, f"{kind}/{done.hexdigest()}")
+            done.update(bytes(places[at]))
+    return places
+
+
 def _characters(text: str, key: bytes, kind: str, alphabets: tuple[str, ...] = ALPHABETS) -> str:
     """Permute letters and digits within their alphabets; other characters stay."""
-    of = [next((a for a in alphabets if c in a), None) for c in text]
-    at = [i for i, a in enumerate(of) if a]
-    new = permute_places([of[i].index(text[i]) for i in at], [len(of[i]) for i in at], key, kind)
+    of = {c: (a, k) for a in alphabets for k, c in enumerate(a)}
+    at = [i for i, c in enumerate(text) if c in of]
+    new = permute_blocks([of[text[i]][1] for i in at], [len(of[text[i]][0]) for i in at], key, kind)
     out = list(text)
     for i, place in zip(at, new, strict=True):
-        out[i] = of[i][place]
+        out[i] = of[text[i]][0][place]
     return "".join(out)
 
 

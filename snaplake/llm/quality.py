@@ -25,16 +25,19 @@ SYMBOLS = b"#*$%&|<>"
 #: Groups with fewer documents take the thresholds of their language, or of all.
 MIN_GROUP_DOCS = 200
 SKETCH_K = 800
-#: A fence lies this many times the quartiles' distance outside them.
+#: Fences start from the quantiles that leave this share of a group on either
+#: side, so up to as much junk doesn't move them.
+TAIL = 0.15
+#: A fence lies this many times the distance from the median to that quantile further out.
 FENCE = 4.0
-#: Ratio: (value, least distance of the quartiles that counts). The least
-#: distances keep groups of very even documents from rejecting small deviations.
+#: Ratio: (value, least distance that counts). Most documents of a group tie in
+#: some ratios, often at 0; the least distances then leave room for small deviations.
 RATIOS = {
-    "word_length": ("word_chars / n_words", 1.0),
+    "word_length": ("word_chars / n_words", 0.2),
     "symbols": ("n_symbols / n_words", 0.05),
-    "duplicate_lines": ("n_dup_lines / n_lines", 0.1),
-    "repeated_words": ("n_repeat_words / n_words", 0.08),
-    "doubled_words": ("n_doubled_words / n_words", 0.03),
+    "duplicate_lines": ("n_dup_lines / n_lines", 0.15),
+    "repeated_words": ("n_repeat_words / n_words", 0.07),
+    "doubled_words": ("n_doubled_words / n_words", 0.008),
 }
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_doubled_words")
 
@@ -108,13 +111,13 @@ def thresholds(counted: DataFrame) -> DataFrame:
     merged = [F.sum("docs").alias("docs"), *[F.kll_merge_agg_double(name, SKETCH_K).alias(name) for name in RATIOS]]
 
     def fences() -> Column:
-        def quartile(name: str, q: float) -> Column:
+        def quantile(name: str, q: float) -> Column:
             return F.kll_sketch_get_quantile_double(F.col(name), F.lit(q))
 
         def pair(name: str, least: float) -> Column:
-            low, high = quartile(name, 0.25), quartile(name, 0.75)
-            room = FENCE * F.greatest(high - low, F.lit(least))
-            return F.struct((low - room).alias("low"), (high + room).alias("high")).alias(name)
+            low, middle, high = (quantile(name, q) for q in (TAIL, 0.5, 1 - TAIL))
+            below, above = F.greatest(middle - low, F.lit(least)), F.greatest(high - middle, F.lit(least))
+            return F.struct((low - FENCE * below).alias("low"), (high + FENCE * above).alias("high")).alias(name)
 
         return F.when(F.col("docs") >= MIN_GROUP_DOCS, F.struct(*[pair(name, least) for name, (_, least) in RATIOS.items()]))
 

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import time
 from collections import Counter
 
 import numpy as np
@@ -264,3 +265,63 @@ def test_rounds_never_lower_the_likelihood(spark, monkeypatch):
     classmodel.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).count()
     rounds = list(zip(seen[1::2], seen[::2], strict=True))  # best so far, and the new round's
     assert rounds and all(after > before for before, after in rounds[:-1])
+
+
+def test_a_text_is_judged_by_its_own_group(spark):
+    """Made-up texts: one source writes long words, another short ones; the same text fits only one of them."""
+    made = np.random.default_rng(3)
+    long_words, short_words = [[x * n for x in "abcdefghij"] for n in (11, 4)]
+    text = {name: [" ".join(made.choice(own, 40)) for _ in range(250)] for name, own in (("long", long_words), ("short", short_words))}
+    rows = [(i, t, "en", name) for name, own in text.items() for i, t in enumerate(own)]
+    rows += [(900, text["long"][0], "en", "short"), (901, text["long"][0], "en", "long")]
+    kept = quality.keep_good(spark.createDataFrame(made_up(rows), SCHEMA))
+    assert {x.doc_id for x in kept.where("doc_id >= 900").collect()} == {901}
+    assert kept.count() == len(rows) - 1
+
+
+def test_long_runs_and_secrets_take_linear_time():
+    """Made-up texts: a run without an address, one with it at its end, and two long secrets that differ in one place."""
+    start, key = time.perf_counter(), b"k" * 16
+    run = "a." * 2_000_000
+    assert pseudonyms.pseudonymise(run, key) == (run, [])
+    hidden, kinds = pseudonyms.pseudonymise("a." * 1_000 + "ann@x.org", key)
+    assert kinds == ["email"] and "ann" not in hidden and hidden.endswith("@x.org")
+    secrets = ["password=" + "Ab3" * 100_000 + end for end in "xy"]
+    one, other = (pseudonyms.pseudonymise(x, key)[0] for x in secrets)
+    assert len(one) == len(secrets[0])
+    for a, b in ((one, other), (one, secrets[0])):
+        assert np.mean([x == y for x, y in zip(a[9:], b[9:], strict=True)]) < 0.2
+    assert time.perf_counter() - start < 60
+
+
+def test_packed_texts_hold_every_word_once(docs):
+    got = packing.pack_documents(docs, texts=True).toPandas()
+    plain = packing.pack_documents(docs).toPandas()
+    keys = ["doc_id", "start", "n_words"]
+    assert sorted(map(repr, got[keys].values.tolist())) == sorted(map(repr, plain[keys].values.tolist()))
+    assert [len(x.split()) for x in got.text] == got.n_words.tolist()
+    longest = got[got.doc_id == 46].sort_values("start")
+    assert " ".join(longest.text).split() == ["long", "word"] * 30_000
+
+
+def test_mix_keeps_columns_of_any_name(docs):
+    odd = docs.selectExpr("*", "1 AS words", "2 AS copy", "3 AS taken", "4 AS mix_cut")
+    mixed = mixing.mixed_documents(odd)
+    assert mixed.columns == odd.columns and mixed.select("words", "copy", "taken", "mix_cut").distinct().collect() == [(1, 2, 3, 4)]
+
+
+def test_whole_pipeline_hides_personal_values(spark, tmp_path):
+    """Made-up documents with personal values, in a table with NULL, empty and repeated rows and odd columns."""
+    import corpus_pipeline
+
+    made = np.random.default_rng(7)
+    words = [f"{a}{b}" for a in ("ta", "re", "mi", "so", "lu") for b in ("ne", "ko", "sti", "va", "ra", "pel")]
+    rows = [(i, " ".join(made.choice(words, 60)) + f" ann{i}@mail.org 123-45-{6000 + i}", "en", "s0") for i in range(300)]
+    rows += [(400, None, None, None), (401, "", "en", "s0"), rows[0], (402, rows[1][1], "en", "s0")]
+    docs = spark.createDataFrame(made_up(rows), SCHEMA).selectExpr("*", "1 AS mix_cut")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = corpus_pipeline.run(spark, str(tmp_path)).toPandas()
+    assert got.doc_id.nunique() == 300 and not {400, 401, 402} & set(got.doc_id)
+    kept = " ".join(got.text)
+    assert "@mail.org" in kept and not any(f"ann{i}@" in kept or f"123-45-{6000 + i}" in kept for i in range(300))
+

@@ -69,3 +69,21 @@ def test_similar_pairs_in_a_dense_region_are_found(spark):
     a, b = a[a < b], b[a < b]
     assert len(a) >= pairs
     assert (got.loc[a].to_numpy() == got.loc[b].to_numpy()).mean() > 0.98
+
+
+def test_what_meets_does_not_depend_on_partitions(spark):
+    """In tasks far smaller than the window too."""
+    made = np.random.default_rng(2)
+    vectors = np.repeat(made.standard_normal((300, 12)), 10, axis=0) + 0.2 * made.standard_normal((3_000, 12))
+    rows = [(i, v.tolist(), 12, False) for i, v in enumerate(vectors)]
+    classes = spark.createDataFrame(rows, "item long, embedding array<double>, length int, probe boolean")
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in (4, 97):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+            found.append(sorted(map(tuple, embeddings.pass_links(classes, range(2)).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found[0] == found[1] and len(found[0]) > 1_000
