@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before kept and returns documents
-with the same columns; the last one returns where their words go in the packed
-sequences.
+with the same columns; the last one returns the packed sequences, piece by piece,
+with the cleaned texts.
 
     import corpus_pipeline
     corpus_pipeline.run(spark, "/data/tables").show()
@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the mix into sequences of the permitted lengths."""
-    return packing.pack_documents(docs)
+    return packing.pack_documents(docs, texts=True)
 
 
 STAGES = [
