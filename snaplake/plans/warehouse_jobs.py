@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from snaplake.operators import lake as L
 from snaplake.operators import normalize as N
+from snaplake.operators import upkeep
 from snaplake.operators import upsert as U
 from snaplake.schemas import WAREHOUSE_TABLES
 from snaplake.session import new_work_dir, path_exists, prepare_session
@@ -122,6 +123,46 @@ def incremental_hourly_replay(spark: SparkSession, tables_dir: str, path: str |
     return spark.createDataFrame(steps, "_dt string, _hour int, raw_rows bigint, snapshot_rows bigint")
 
 
+def backfill_missed_hours(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Find marked hours that the warehouse lacks or holds outdated, and load exactly these.
+
+    The warehouse is that at ``path``; a new one starts with the given tables.
+    Returns what was missing or outdated in each hour before.
+    """
+    raw = L.ready_rows(_raw(spark, tables_dir), read_table(spark, tables_dir, "raw_manifest"))
+    wh = Warehouse(spark, path or new_work_dir(spark, "warehouse"))
+    for name, table in existing_tables(spark, tables_dir).items():
+        if not wh.exists(name):
+            wh.write(name, table)
+    facts = [name for name in WAREHOUSE_TABLES if name.startswith("fact_")]
+    updates = U.warehouse_updates(raw)
+    found = upkeep.hours_to_load({name: U.combine(name, updates[name]) for name in facts}, {name: wh.read(name) for name in facts})
+    # Stored before the load changes what it says.
+    report = new_work_dir(spark, "missed-hours")
+    found.write.parquet(report)
+    hours = spark.read.schema(found.schema).parquet(report)
+    if not hours.isEmpty():
+        wh.load_hours(raw, hours)
+    return hours
+
+
+def close_vanished_markets(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Mark markets that left the extractions as closed in the market dimension, and report all markets.
+
+    The warehouse is that at ``path``; a new one starts with the given dimension.
+    """
+    prepare_session(spark)
+    wh = Warehouse(spark, path or new_work_dir(spark, "warehouse"))
+    if not wh.exists("dim_market"):
+        wh.write("dim_market", read_table(spark, tables_dir, "dim_market"))
+    marked = upkeep.vanished_markets(wh.stored_rows("dim_market"), read_table(spark, tables_dir, "raw_markets"))
+    report = new_work_dir(spark, "vanished-markets")
+    marked.write.parquet(report)
+    marked = spark.read.schema(marked.schema).parquet(report)
+    wh.write("dim_market", marked.drop("vanished", "last_seen"))
+    return marked.select("market_id", "active", "closed", "vanished", "last_seen")
+
+
 def bootstrap_warehouse(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Take over the given tables as they are, create those that are absent and
     report the catalog of all four."""

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from snaplake.functions.times import snapshot_hour
 from snaplake.operators.upsert import VERSION_COLUMNS, combine, stored_versions, warehouse_updates
 from snaplake.schemas import WAREHOUSE_KEYS, WAREHOUSE_TABLES
 from snaplake.session import delete_path, path_exists
@@ -151,8 +152,15 @@ class Warehouse:
         writer.parquet(path)
         return int(obs.get["rows"])
 
-    def _replace(self, name: str, rows: DataFrame, by_date: bool = False) -> int:
-        """Replace a table by ``rows`` that are read from itself: they are written elsewhere first."""
+    def stored_rows(self, name: str, dates: list[str] | None = None) -> DataFrame:
+        """A table's rows with their version columns, repeated keys included, without appended rows."""
+        return self._rows(self.table_path(name), name, dates)
+
+    def replace(self, name: str, rows: DataFrame, by_date: bool = False) -> int:
+        """Replace a table by ``rows`` that are read from itself: they are written elsewhere first.
+
+        With ``by_date`` only the dates that the rows have are replaced.
+        """
         staging = f"{self.path}/_staging/{name}-{uuid.uuid4().hex[:12]}"
         self._write(name, rows, staging, "errorifexists")
         written = self._write(name, self._rows(staging, name), self.table_path(name), "overwrite", by_date)
@@ -172,7 +180,19 @@ class Warehouse:
             if not touched:
                 return 0
         rows = self._rows(self.table_path(name), name, touched).unionByName(updates)
-        return self._replace(name, combine(name, rows), by_date=name in FACT_TABLES)
+        return self.replace(name, combine(name, rows), by_date=name in FACT_TABLES)
+
+    def load_hours(self, raw: DataFrame, hours: DataFrame) -> None:
+        """Upsert the raw rows of some ``hours`` (``snapshot_ts``); facts of all other hours stay as they are."""
+        hours = F.broadcast(hours.select("snapshot_ts").distinct())  # bounded by calendar time
+        updates = warehouse_updates(raw.withColumn("snapshot_ts", snapshot_hour()).join(hours, "snapshot_ts", "left_semi"))
+        for name, rows in updates.items():
+            if name not in FACT_TABLES:
+                self.merge_table(name, rows)
+            elif dates := touched_dates(rows):
+                stored = self.stored_rows(name, dates)
+                own = combine(name, stored.join(hours, "snapshot_ts", "left_semi").unionByName(rows))
+                self.replace(name, stored.join(hours, "snapshot_ts", "left_anti").unionByName(own), by_date=True)
 
     def merge(self, updates: dict[str, DataFrame], dates: list[str] | None = None) -> dict[str, int]:
         """Upsert versioned rows (``warehouse_updates``) into the tables, dimensions before facts."""

@@ -11,6 +11,7 @@ from snaplake.operators import normalize as N
 from snaplake.operators import upsert as U
 from snaplake.operators.lake import distinct_markets_between
 from snaplake.operators.quality import audit_keys
+from snaplake.operators.upkeep import stale_hours, vanished_markets
 from snaplake.plans import lake_jobs, rankings, warehouse_jobs
 from snaplake.plans.warehouse_jobs import existing_tables
 from snaplake.schemas import DIM_MARKET, DIM_OUTCOME, FACT_MARKET_SNAPSHOT, FACT_OUTCOME_SNAPSHOT, WAREHOUSE_TABLES
@@ -201,3 +202,37 @@ def test_day_summaries_answer_ranges_and_stay_as_they_are(spark, scratch):
     for x in got:
         exact = len(set().union(*[own for day, own in ids.items() if x.from_dt <= day <= x.to_dt]))
         assert abs(x.markets_approx - exact) <= 0.05 * exact
+
+
+def test_missed_hours_are_found_and_loaded_once(spark, sf001, scratch):
+    path = f"{scratch}/w"
+    first = warehouse_jobs.backfill_missed_hours(spark, sf001, path).collect()
+    assert any(x.markets_missing for x in first) and any(x.markets_outdated for x in first)
+    assert warehouse_jobs.backfill_missed_hours(spark, sf001, path).count() == 0
+    # Facts of other hours keep even their repeated keys.
+    hours = [x.snapshot_ts for x in first]
+    old = read_table(spark, sf001, "fact_market_snapshot").where(~F.col("snapshot_ts").isin(hours))
+    new = Warehouse(spark, path).read("fact_market_snapshot").where(~F.col("snapshot_ts").isin(hours))
+    assert sorted(map(repr, old.collect())) == sorted(map(repr, new.select(old.columns).collect()))
+
+
+def test_stale_hours_by_hand(spark):
+    schema = "snapshot_ts timestamp, market_id string, outcome_id string, extracted_at string, probability double"
+    hour = [dt.datetime(2026, 3, 1, h) for h in range(4)]
+    wanted = [(hour[0], "m", "m:0", "a", 0.5), (hour[1], "m", "m:0", "a", None), (hour[2], "m", "m:0", "a", 0.1), (hour[2], "m", "m:1", "a", 0.1)]
+    stored = [wanted[0], wanted[1], (hour[2], "m", "m:0", "a", 0.1), (hour[2], "m", "m:0", "b", 0.1), (hour[3], "m", "m:0", "a", 0.1)]
+    got = stale_hours("fact_outcome_snapshot", spark.createDataFrame(wanted, schema), spark.createDataFrame(stored, schema))
+    assert [tuple(x) for x in got.collect()] == [(hour[2], 1, 1)]
+
+
+def test_markets_that_left_the_extractions_are_closed(spark):
+    raw = raw_rows(spark, [
+        dict(id="old", _extracted_at="2026-03-01T10:05:00Z", _hour=10), dict(id="m1", _extracted_at="2026-03-01T12:05:00Z", _hour=12),
+        dict(id="m2", _extracted_at="2026-03-01T15:05:00Z", _hour=15),
+    ])
+    rows = [(m, None, None, None, active, None, None, None, None, None) for m, active in (("old", True), ("m1", None), ("m2", True), ("never", None))]
+    markets = spark.createDataFrame(rows, DIM_MARKET)
+    got = {x.market_id: (x.active, x.closed, x.vanished, x.last_seen and x.last_seen.hour) for x in vanished_markets(markets, raw, 2).collect()}
+    assert got == {"old": (False, True, True, 10), "m1": (None, None, False, 12), "m2": (True, None, False, 15), "never": (False, True, True, None)}
+    assert vanished_markets(markets, raw.where("false")).where("vanished OR closed").count() == 0
+
