@@ -9,6 +9,8 @@ empty skippable frame, which readers of Zstandard pass over.
 
 from __future__ import annotations
 
+import contextlib
+import datetime as dt
 import struct
 from collections.abc import Iterator
 
@@ -70,11 +72,12 @@ def plan_records(pages: DataFrame) -> DataFrame:
     )
 
 
-def to_record(page_id, payload_bytes, digest, record_type, refers_to, url, payload: bytes) -> bytes:
-    """One WARC record. Page ids are urns; the payload's length is kept for revisits too."""
+def to_record(page_id, payload_bytes, digest, record_type, refers_to, url, payload: bytes, written: str) -> bytes:
+    """One WARC record, dated with the time of writing. Page ids are urns; the payload's length is kept for revisits too."""
     fields = [
         ("WARC-Type", record_type),
         ("WARC-Record-ID", f"<urn:page:{'' if pd.isna(page_id) else int(page_id)}>"),
+        ("WARC-Date", written),
         ("WARC-Target-URI", " ".join((url or "").split())),
         ("WARC-Payload-Digest", f"sha256:{digest}"),
         ("WARC-Payload-Length", payload_bytes),
@@ -105,17 +108,19 @@ def from_record(record: bytes) -> tuple:
     )
 
 
-def dictionary_of(records: list[bytes]) -> zstandard.ZstdCompressionDict | None:
-    """A dictionary trained on an even choice of the records; None if they are too few or too short."""
+def dictionary_of(records: list[bytes]) -> zstandard.ZstdCompressionDict:
+    """A dictionary trained on an even choice of the records.
+
+    If they are too few or too short to train on, the first ones are the
+    dictionary themselves.
+    """
     step = max(1, sum(map(len, records)) // SAMPLE_BYTES)
     samples = records[::step]
     size = min(DICTIONARY_BYTES, sum(map(len, samples)) // 10)
-    if len(samples) < 16 or size < 1024:
-        return None
-    try:
-        return zstandard.train_dictionary(size, samples, level=LEVEL)
-    except zstandard.ZstdError:  # too little repeats in the records
-        return None
+    if len(samples) >= 16 and size >= 1024:
+        with contextlib.suppress(zstandard.ZstdError):  # too little repeats in the records
+            return zstandard.train_dictionary(size, samples, level=LEVEL)
+    return zstandard.ZstdCompressionDict(b"".join(samples)[: max(size, 1024)], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
 
 
 def write_archives(records: DataFrame, path: str) -> None:
@@ -125,14 +130,15 @@ def write_archives(records: DataFrame, path: str) -> None:
     partitions should have the size of an archive, as after a shuffle.
     """
 
+    written = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def compress(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        texts = [to_record(*row) for frame in frames for row in frame.itertuples(index=False)]
+        texts = [to_record(*row, written) for frame in frames for row in frame.itertuples(index=False)]
         if not texts:
             return
         trained = dictionary_of(texts)
-        if trained:
-            data = trained.as_bytes()
-            yield pd.DataFrame({"frame": [struct.pack("<II", DICTIONARY_FRAME, len(data)) + data]})
+        data = trained.as_bytes()
+        yield pd.DataFrame({"frame": [struct.pack("<II", DICTIONARY_FRAME, len(data)) + data]})
         packer = zstandard.ZstdCompressor(level=LEVEL, dict_data=trained, write_checksum=True)
         for start in range(0, len(texts), 1000):
             yield pd.DataFrame({"frame": [packer.compress(x) for x in texts[start : start + 1000]]})

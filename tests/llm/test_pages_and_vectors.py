@@ -1,7 +1,11 @@
 """Web archives and embedding groups, by round trip and brute force."""
 
+import re
+import struct
+
 import numpy as np
 import pytest
+import zstandard
 
 from snaplake.llm import archive, embeddings
 
@@ -26,10 +30,18 @@ def test_archive_round_trip(spark, tmp_path):
     assert archive.read_archives(spark, f"{tmp_path}/b").count() == 0
 
 
-def test_archive_has_leading_dictionary():
-    records = [f"record {i} with much the same words in it, again and again".encode() * 3 for i in range(400)]
-    assert archive.dictionary_of(records) is not None
-    assert archive.dictionary_of(records[:3]) is None
+def test_archives_begin_with_their_dictionary(spark, tmp_path):
+    """Made-up pages, few and many; other readers find the dictionary and dated records."""
+    for n in (2, 400):
+        pages = spark.createDataFrame([(i, "u", f"page {i} " + "with much the same words " * 9) for i in range(n)], "page_id long, url string, html string")
+        archive.write_archives(archive.plan_records(pages).coalesce(1), f"{tmp_path}/{n}")
+        (content,) = [x.read_bytes() for x in tmp_path.glob(f"{n}/part-*")]
+        magic, size = struct.unpack_from("<II", content)
+        assert magic == archive.DICTIONARY_FRAME
+        reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content[8 : 8 + size]))
+        first = reader.stream_reader(content, read_across_frames=True).read(400)
+        assert first.startswith(b"WARC/1.1") and re.search(rb"WARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", first)
+        assert archive.read_archives(spark, f"{tmp_path}/{n}").count() == n
 
 
 @pytest.mark.parametrize("spread", [0.03, 0.3])
