@@ -19,7 +19,7 @@ from snaplake.operators import lake as L
 from snaplake.operators import records as R
 from snaplake.session import new_work_dir, prepare_session
 from snaplake.sources import lake as lake_io
-from snaplake.sources.tables import read_table
+from snaplake.sources.tables import read_table, spread
 from snaplake.sources.warehouse import Warehouse
 
 RUN_STAMP = ["_extracted_at", "_extracted_at_epoch_ms", "_dt", "_hour"]
@@ -106,7 +106,7 @@ def ingest_api_pages(spark: SparkSession, tables_dir: str, root: str | None = No
     """Hourly extraction over all landed pages into a new lake and manifest."""
     prepare_session(spark)
     base = root or new_work_dir(spark, "ingest")
-    pages = read_table(spark, tables_dir, "api_pages")
+    pages = spread(read_table(spark, tables_dir, "api_pages"), "page_id")
     return ingest_snapshot(spark, pages, f"{base}/raw_markets", f"{base}/raw_manifest")
 
 

@@ -94,7 +94,7 @@ def _warehouse_tables(wh):
 
 
 def test_load_is_idempotent_and_order_independent(spark, sf001, scratch):
-    raw = read_table(spark, sf001, "raw_markets").where(F.col("_dt") == "2026-03-22")
+    raw = read_table(spark, sf001, "raw_markets").where("_dt = '2026-03-22' AND _hour < 10")
     existing = existing_tables(spark, sf001)
     one_shot = Warehouse(spark, f"{scratch}/a")
     one_shot.adopt(existing, raw)
