@@ -11,8 +11,9 @@ driver.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplake.functions.keys import display_title, display_title_trimmed
@@ -286,35 +287,46 @@ def midnights_between(first: dt.datetime, last: dt.datetime) -> list[dt.datetime
     return out
 
 
+def ranges_at(facts: DataFrame, metric: str, as_ofs: list[dt.datetime], duration: dt.timedelta) -> DataFrame:
+    """``metric_range`` per market for the trailing window of each instant in ``as_ofs``, as ``as_of, market_id, ...``.
+
+    The windows' ends lie on a common grid. All facts of a market between two
+    neighbouring grid points belong to the same windows, as do those on one
+    point, so each such group is reduced to two values before it is copied to its
+    windows. For a report at every midnight that is one group per day.
+    """
+    points = sorted(as_instant(a) for a in as_ofs)
+    first = points[0] - duration
+    second = dt.timedelta(microseconds=1)
+    step = math.gcd(duration // second, *[(p - points[0]) // second for p in points]) or 1
+    since = F.unix_micros("snapshot_ts") - F.unix_micros(F.lit(first))
+    groups = (
+        facts.where(F.col("snapshot_ts").between(F.lit(first), F.lit(points[-1])))
+        .groupBy("market_id", F.floor(since / step).alias("_cell"), (since % step == 0).alias("_on_grid"))
+        .agg(F.min(metric).alias("_low"), F.max(metric).alias("_high"), F.min("snapshot_ts").alias("_at"))
+    )
+    length = F.expr(f"INTERVAL {int(duration.total_seconds())} SECONDS")
+    holding = F.filter(F.array(*[F.lit(p) for p in points]), lambda p: F.col("_at").between(p - length, p))
+    ends = groups.select("market_id", F.explode(F.array("_low", "_high")).alias(metric), holding.alias("_points"))
+    return metric_range(ends.select("market_id", metric, F.explode("_points").alias("as_of")), metric, ("as_of", "market_id"))
+
+
 def daily_top_volume_history(
     facts: DataFrame, dim_market: DataFrame, as_ofs: list[dt.datetime], k: int = 5, duration=WEEK
 ) -> DataFrame:
     """The trailing-window volume ranking as it stood at each given instant.
 
-    Each valid fact row is assigned to every report instant whose window holds
-    it (at most ``duration / 1 day + 1`` of them), so one aggregation over
-    ``(as_of, market_id)`` computes all rankings at once; the top ``k`` per
-    instant is a window limit, planned as a per-group top-k.
+    One aggregation serves all instants; the top ``k`` of each is a window limit,
+    planned as a per-group top-k.
     """
     if not as_ofs:
         schema = "as_of timestamp, rank int, market_id string, title string, volume_7d double, volume_latest double"
         return facts.sparkSession.createDataFrame([], schema)
-    points = sorted(as_instant(a) for a in as_ofs)
-    lo, hi = points[0], points[-1]
-    valid = facts.where(
-        F.col("volume").isNotNull() & F.col("snapshot_ts").between(F.lit(lo - duration), F.lit(hi))
-    ).select("market_id", "snapshot_ts", "volume")
-    point_array = F.array(*[F.lit(p) for p in points])
-    ts = F.col("snapshot_ts")
-    holding = F.filter(point_array, lambda p: (p >= ts) & (p - F.expr(f"INTERVAL {int(duration.total_seconds())} SECONDS") <= ts))
-    assigned = valid.select("market_id", "volume", F.explode(holding).alias("as_of"))
-    ranges = metric_range(assigned, "volume", ("as_of", "market_id"))
-    ranked = attach_market(ranges, dim_market)
-    from pyspark.sql import Window
-
+    ranges = ranges_at(facts.where(F.col("volume").isNotNull()), "volume", as_ofs, duration)
     w = Window.partitionBy("as_of").orderBy(F.col("change").desc(), F.col("market_id").asc())
     return (
-        ranked.withColumn("rank", F.row_number().over(w))
+        attach_market(ranges, dim_market)
+        .withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
         .select(
             "as_of",

@@ -102,13 +102,29 @@ ROUTE_REPORTS = {
 ITEMS = "array<struct<item_kind: string, item_rank: int, item_title: string, item_value: double>>"
 
 
-def news_by_time(feeds: DataFrame, terms: dict[str, list[str]], until: int) -> DataFrame:
-    """The headlines that hold at any time: ``day, from_ts, to_ts, news``.
+def newest_feeds(questions: DataFrame, feeds: DataFrame) -> DataFrame:
+    """``asked_at, feed_id``: the newest feed fetched by each time that a question was asked.
 
-    A feed holds from its fetch to that of the next well-formed one, the last
-    to ``until`` (epoch microseconds), with a row for each day it reaches into.
-    ``news`` maps each route to the headlines that match its ``terms``.
+    Within an hour, questions and feeds are passed over in order of time; the last
+    feed of earlier hours is carried into each hour. So the work grows with the
+    number of rows, not with that of pairs.
     """
+    asked = questions.select(F.date_trunc("hour", "asked_at").alias("hour"), "asked_at").where("hour IS NOT NULL")
+    fetched = feeds.groupBy(F.date_trunc("hour", "fetched_at").alias("hour"), "fetched_at").agg(F.max("feed_id").alias("feed_id"))
+    # One row per hour: bounded by calendar time.
+    newest = fetched.groupBy("hour").agg(F.max_by("feed_id", "fetched_at").alias("newest"))
+    earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = asked.select("hour").distinct().join(newest, "hour", "full_outer")
+    carried = hours.select("hour", F.last("newest", ignorenulls=True).over(earlier).alias("carried"))
+    return (
+        teams.nearest(asked, fetched, "hour", "asked_at", "fetched_at")
+        .join(F.broadcast(carried), "hour", "left")
+        .select("asked_at", F.coalesce("before.feed_id", "carried").alias("feed_id"))
+    )
+
+
+def headlines_by_route(feeds: DataFrame, terms: dict[str, list[str]]) -> DataFrame:
+    """``feed_id, fetched_at, news`` of well-formed feeds; ``news`` maps each route to the headlines that match its ``terms``."""
     parsed = feeds.select("feed_id", "fetched_at", NW.feed_items(F.col("xml")).alias("items")).where("items IS NOT NULL AND fetched_at IS NOT NULL")
 
     def headlines(words: list[str]):
@@ -118,15 +134,7 @@ def news_by_time(feeds: DataFrame, terms: dict[str, list[str]], until: int) -> D
         ).cast(ITEMS)
 
     news = F.create_map(*[c for route, words in terms.items() for c in (F.lit(route), headlines(words))])
-    # One narrow row per fetched feed: bounded by calendar time.
-    following = F.lead("fetched_at").over(Window.orderBy("fetched_at", "feed_id"))
-    spans = parsed.select("feed_id", "fetched_at").withColumn("to_ts", F.coalesce(following, F.timestamp_micros(F.lit(until + 1))))
-    days = F.explode(F.sequence(F.to_date("fetched_at"), F.to_date("to_ts")))
-    return (
-        spans.where("fetched_at < to_ts")
-        .join(parsed.select("feed_id", news.alias("news")), "feed_id")
-        .select(days.alias("day"), F.col("fetched_at").alias("from_ts"), "to_ts", "news")
-    )
+    return parsed.select("feed_id", "fetched_at", news.alias("news"))
 
 
 def answer_question_log(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -138,8 +146,7 @@ def answer_question_log(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
     row per question and item; a question with nothing to show keeps one row
     with NULL item.
 
-    The rankings have at most 20 rows each and are collected; headlines are
-    joined by the day of the question.
+    The rankings have at most 20 rows each and are collected.
     """
     questions = T.label_and_route(_questions(spark, tables_dir), "asked_at")
     if as_of is None:
@@ -154,10 +161,8 @@ def answer_question_log(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
         terms[route] = terms_of_titles(spark, [x for t in texts for x in t])
     ranked = spark.createDataFrame(answers, f"answer_route string, ranked {ITEMS}")
 
-    until = questions.agg(F.unix_micros(F.max("asked_at"))).first()[0] or 0
-    news = news_by_time(read_table(spark, tables_dir, "news_feeds"), terms, until)
+    news = headlines_by_route(read_table(spark, tables_dir, "news_feeds"), terms)
     route = F.when(F.col("label") == "data", F.col("route"))
-    asked = F.col("asked_at")
     no_items = F.array().cast(ITEMS)
     items = F.concat(
         F.coalesce("ranked", no_items),
@@ -165,7 +170,8 @@ def answer_question_log(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
     )
     return (
         questions.join(F.broadcast(ranked), route == F.col("answer_route"), "left")
-        .join(news, (F.to_date(asked) == F.col("day")) & (asked >= F.col("from_ts")) & (asked < F.col("to_ts")), "left")
+        .join(newest_feeds(questions, news), "asked_at", "left")
+        .join(news.drop("fetched_at"), "feed_id", "left")
         .select("question_id", "label", "wants_news", "route", F.explode_outer(items).alias("item"))
         .select("question_id", "label", "wants_news", "route", "item.*")
     )

@@ -312,3 +312,13 @@ numbered AS (SELECT hour, hour - to_hours(CAST(row_number() OVER (ORDER BY hour)
 runs AS (SELECT min(hour) AS first_hour, max(hour) AS last_hour, count(*) AS hours FROM numbered GROUP BY run)
 SELECT first_hour, last_hour, hours, date_diff('hour', last_hour, lead(first_hour) OVER (ORDER BY first_hour)) - 1 AS missed_hours FROM runs
 """
+
+RAW_COLUMN_DRIFT_SQL = """
+WITH fields AS (
+  SELECT CAST(_dt AS TIMESTAMP) + to_hours(_hour) AS hour, COLUMNS(* EXCLUDE (_extracted_at, _extracted_at_epoch_ms, _dt, _hour, _payload, _seq))
+  FROM raw_markets
+),
+cells AS (FROM fields UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (hour)))))
+SELECT column_name, min(hour) FILTER (cell IS NOT NULL) AS first_hour, max(hour) FILTER (cell IS NOT NULL) AS last_hour, count(cell) AS filled_rows
+FROM cells GROUP BY column_name
+"""

@@ -277,3 +277,26 @@ SELECT market_id, CAST(sum(greatest(step, 0)) AS DOUBLE) AS growth, count(*) FIL
        CAST(sum(greatest(-step, 0)) AS DOUBLE) AS corrected
 FROM steps GROUP BY market_id
 """
+
+DAILY_TOP_VOLUME_HISTORY_SQL = """
+WITH facts AS (SELECT snapshot_ts, market_id, volume FROM fact_market_snapshot WHERE volume IS NOT NULL),
+days AS (
+  SELECT unnest(range(date_trunc('day', min(snapshot_ts)) + INTERVAL 1 DAY, max(snapshot_ts) + INTERVAL 61 MINUTE, INTERVAL 1 DAY)) AS as_of
+  FROM fact_market_snapshot
+),
+ranges AS (
+  SELECT as_of, market_id, max(volume) - min(volume) AS growth, max(volume) AS latest
+  FROM days JOIN facts ON snapshot_ts BETWEEN as_of - INTERVAL 7 DAY AND as_of GROUP BY as_of, market_id
+)
+SELECT as_of, CAST(row_number() OVER (PARTITION BY as_of ORDER BY growth DESC, market_id) AS INTEGER) AS rank, market_id,
+       coalesce(title, question, market_id) AS title, CAST(growth AS DOUBLE) AS volume_7d, CAST(latest AS DOUBLE) AS volume_latest
+FROM ranges JOIN dim_market USING (market_id)
+QUALIFY rank <= 5
+"""
+
+LATEST_MARKET_STATE_SQL = """
+SELECT market_id, coalesce(title, question, market_id) AS title, snapshot_ts, CAST(volume AS DOUBLE) AS volume,
+       CAST(liquidity AS DOUBLE) AS liquidity, CAST(best_bid AS DOUBLE) AS best_bid, CAST(best_ask AS DOUBLE) AS best_ask
+FROM fact_market_snapshot JOIN dim_market USING (market_id)
+QUALIFY row_number() OVER (PARTITION BY market_id ORDER BY snapshot_ts DESC, extracted_at DESC NULLS LAST) = 1
+"""

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from snaplake.plans import assistant
@@ -79,9 +80,12 @@ def test_each_question_gets_the_news_of_its_time(spark):
         [(1, day, feed("Old", "Polar Tide win")), (2, day + dt.timedelta(days=2), feed("New")), (3, day + dt.timedelta(days=3), "<rss><chan")],
         "feed_id long, fetched_at timestamp, xml string",
     )
-    until = int((day + dt.timedelta(days=5)).replace(tzinfo=dt.timezone.utc).timestamp() * 1e6)
-    got = assistant.news_by_time(feeds, {"": [], "r": ["Polar Tide"]}, until).orderBy("day", "from_ts").collect()
-    titles = [(r.day.day, {k: [x.item_title for x in v] for k, v in r.news.items()}) for r in got]
-    old, new = {"": ["Old", "Polar Tide win"], "r": ["Polar Tide win"]}, {"": ["New"], "r": ["New"]}
-    assert titles == [(1, old), (2, old), (3, old), (3, new), (4, new), (5, new), (6, new)]
+    news = assistant.headlines_by_route(feeds, {"": [], "r": ["Polar Tide"]})
+    titles = {r.feed_id: {k: [x.item_title for x in v] for k, v in r.news.items()} for r in news.collect()}
+    assert titles == {1: {"": ["Old", "Polar Tide win"], "r": ["Polar Tide win"]}, 2: {"": ["New"], "r": ["New"]}}
+    # Before any feed, at a fetch, within its hour, days later, and just before and after the next fetch.
+    hours = {-1: None, 0: 1, 0.5: 1, 30: 1, 47.999: 1, 48: 2, 200: 2}
+    asked = spark.createDataFrame([(day + dt.timedelta(hours=h),) for h in hours] * 2, "asked_at timestamp")
+    got = {(r.asked_at - day) / dt.timedelta(hours=1): r.feed_id for r in assistant.newest_feeds(asked, news).collect()}
+    assert got == pytest.approx(hours)
     assert assistant.terms_of_titles(spark, ["Polar Tide", None, "Iron Wolves"]) == ["Polar Tide", "Iron Wolves"]

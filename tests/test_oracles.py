@@ -17,6 +17,9 @@ CASES = {
     "metric_ranges_7d": (rankings.metric_ranges_7d, rankings.METRIC_RANGES_7D_SQL),
     "probability_ranges_24h": (rankings.probability_ranges_24h, rankings.PROBABILITY_RANGES_24H_SQL),
     "daily_market_volume": (rankings.daily_market_volume, rankings.DAILY_MARKET_VOLUME_SQL),
+    "daily_top_volume_history": (rankings.daily_top_volume_history, rankings.DAILY_TOP_VOLUME_HISTORY_SQL),
+    "latest_market_state": (rankings.latest_market_state, rankings.LATEST_MARKET_STATE_SQL),
+    "raw_column_drift": (lake_jobs.raw_column_drift, lake_jobs.RAW_COLUMN_DRIFT_SQL),
     "raw_load_summary": (lake_jobs.raw_load_summary, lake_jobs.RAW_LOAD_SUMMARY_SQL),
     "snapshot_hours": (lake_jobs.snapshot_hours, lake_jobs.SNAPSHOT_HOURS_SQL),
     "lake_marker_reconciliation": (lake_jobs.lake_marker_reconciliation, lake_jobs.LAKE_MARKER_RECONCILIATION_SQL),
