@@ -6,9 +6,11 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from snaplake.operators.intent import accuracy, holdout_split
 from snaplake.plans import assistant
 from snaplake.plans.ingest import ingest_snapshot
-from snaplake.sources.lake import column_names, read_lake, read_manifest
+from snaplake.sources.lake import column_names, evolve_schema, read_lake, read_manifest
+from snaplake.sources.tables import read_table
 from snaplake.streaming import jobs
 
 PAGES = "page_id long, run_id long, fetched_at timestamp, page_no int, body string"
@@ -89,3 +91,19 @@ def test_each_question_gets_the_news_of_its_time(spark):
     got = {(r.asked_at - day) / dt.timedelta(hours=1): r.feed_id for r in assistant.newest_feeds(asked, news).collect()}
     assert got == pytest.approx(hours)
     assert assistant.terms_of_titles(spark, ["Polar Tide", None, "Iron Wolves"]) == ["Polar Tide", "Iron Wolves"]
+
+
+def test_a_batch_keeps_the_table_columns_and_adds_its_own(spark):
+    table = spark.createDataFrame([("1", 2.0)], "id string, price double")
+    batch = spark.createDataFrame([(7, "x", "y")], "id int, tags string, Price_2 string")
+    got = evolve_schema(batch, table)
+    assert got.dtypes == [("id", "string"), ("price", "double"), ("tags", "string"), ("Price_2", "string")]
+    assert tuple(got.first()) == ("7", None, "x", "y") and evolve_schema(batch, None) is batch
+
+
+def test_intents_are_learned_from_texts_alone(spark, sf001):
+    questions = read_table(spark, sf001, "questions")
+    predicted = assistant.learn_question_intent(spark, sf001)
+    texts = predicted.join(questions.select("question_id", "question"), "question_id").groupBy("question").agg(F.countDistinct("intent").alias("n"))
+    assert predicted.count() == questions.count() and texts.where("n <> 1").isEmpty()
+    assert accuracy(predicted, holdout_split(questions)[1]) >= 0.85

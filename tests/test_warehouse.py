@@ -236,3 +236,22 @@ def test_markets_that_left_the_extractions_are_closed(spark):
     assert got == {"old": (False, True, True, 10), "m1": (None, None, False, 12), "m2": (True, None, False, 15), "never": (False, True, True, None)}
     assert vanished_markets(markets, raw.where("false")).where("vanished OR closed").count() == 0
 
+
+def test_hours_loaded_one_by_one_equal_one_load(spark, scratch):
+    tables = {name: empty(spark, schema) for name, schema in WAREHOUSE_TABLES.items()}
+    own = dict(outcomes='["A","B"]', outcomePrices="[0.4]")
+    tables["raw_markets"] = raw_rows(spark, [
+        dict(id="m1", volume="1", _extracted_at="2026-03-01T10:05:00Z", **own), dict(id="m2", volume="2", _extracted_at="2026-03-01T10:05:00Z", _seq=1),
+        dict(id="m1", volume="3", title="New", _extracted_at="2026-03-01T11:05:00Z", _hour=11, **own),
+        dict(id="m3", volume="4", _extracted_at="2026-03-01T12:05:00Z", _hour=12), dict(id="m1", volume="5", _extracted_at="2026-03-01T13:05:00Z", _hour=13),
+    ])
+    marked = [("2026-03-01", h, 1, f"2026-03-01T{h}:05:00Z") for h in (13, 10, 11, 11)]
+    tables["raw_manifest"] = spark.createDataFrame(marked, "_dt string, _hour int, rows long, extracted_at string")
+    for name, table in tables.items():
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    steps = warehouse_jobs.incremental_hourly_replay(spark, scratch, f"{scratch}/steps").orderBy("_hour").collect()
+    assert [(x._hour, x.raw_rows, x.snapshot_rows) for x in steps] == [(10, 2, 2), (11, 1, 3), (13, 1, 4)]
+    warehouse_jobs.load_ready_hours(spark, scratch, f"{scratch}/once")
+    for name in WAREHOUSE_TABLES:
+        stepwise, once = (sorted(map(repr, Warehouse(spark, f"{scratch}/{x}").read(name).collect())) for x in ("steps", "once"))
+        assert stepwise == once and once
