@@ -22,6 +22,9 @@ UNKNOWN = "und"
 #: Trigrams are hashed to this many buckets, which bounds the model: one number
 #: per language and bucket.
 BUCKETS = 1 << 16
+#: Most languages that are learned. With the buckets it bounds the model to 100 MB,
+#: however many misspelt labels there are.
+LANGUAGES = 200
 #: Added to each bucket's count.
 SMOOTHING = 0.5
 EM_STEPS = 25
@@ -46,12 +49,15 @@ def trigrams(text: str | None) -> np.ndarray:
     return (mixed >> np.uint32(16))[is_letter[1:-1]]
 
 
-def train(docs: DataFrame) -> tuple[list[str], np.ndarray]:
+def train(docs: DataFrame, languages: int = LANGUAGES) -> tuple[list[str], np.ndarray]:
     """Languages and the trigram probabilities of each, from ``docs`` (``text, lang``).
 
-    Every task adds up its own texts first. The result has one row per language
-    and bucket, whatever the number of documents.
+    Of more than ``languages`` labels, those with the most documents are learned,
+    ties by name. Every task adds up its own texts first. The result has one row
+    per language and bucket, whatever the number of documents.
     """
+    frequent = docs.where("lang IS NOT NULL").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages)
+    known = [x.lang for x in frequent.collect()]
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
@@ -64,7 +70,7 @@ def train(docs: DataFrame) -> tuple[list[str], np.ndarray]:
             yield pd.DataFrame({"lang": lang, "bucket": at, "n": seen[at]})
 
     counted = (
-        docs.where("lang IS NOT NULL AND text IS NOT NULL")
+        docs.where(F.col("lang").isin(known) & F.col("text").isNotNull())
         .select("lang", "text")
         .mapInPandas(count, "lang string, bucket int, n long")
         .groupBy("lang", "bucket")

@@ -109,8 +109,12 @@ def test_languages_and_mixtures(spark, none):
         return " ".join("".join(rng.choice(list(letters), 4)) for _ in range(n))
 
     rows = [(i, text("abcde" if i % 2 else "vwxyz"), "xa" if i % 2 else "xv", None) for i in range(40)]
-    langs, table = language.train(spark.createDataFrame(made_up(rows), SCHEMA))
+    labelled = spark.createDataFrame(made_up(rows), SCHEMA)
+    langs, table = language.train(labelled)
     assert langs == ["xa", "xv"]
+    # Beyond the bound only the labels with the most documents are learned.
+    misspelt = spark.createDataFrame(made_up([(99, text("abcde"), "XA", None)]), SCHEMA)
+    assert language.train(labelled.union(misspelt), 2)[0] == langs
     assert list(language.mixture(text("abcde"), table)) == [0]
     both = language.mixture(text("vwxyz", 120) + " " + text("abcde", 40), table)
     assert list(both) == [1, 0] and both[1] == pytest.approx(0.75, abs=0.05)
