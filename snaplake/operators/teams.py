@@ -165,28 +165,44 @@ def nearest(points: DataFrame, series: DataFrame, key: str, at: str, time: str)
     return both.select(key, at, "_point", before.alias("before"), after.alias("after")).where("_point").drop("_point")
 
 
+def prices_around_hours(prices: DataFrame) -> DataFrame:
+    """``outcome_id, last_hour, before, next, later``: the newest price up to each hour and the two that follow it.
+
+    Prices are structs of ``snapshot_ts`` and ``price``. There is a row for every
+    hour from an outcome's first price until its last one.
+    """
+    in_order = Window.partitionBy("outcome_id").orderBy("snapshot_ts")
+    price, step = F.struct("snapshot_ts", "price"), F.expr("INTERVAL 1 HOUR")
+    followed = hourly_prices(prices).select(
+        "outcome_id", price.alias("before"), F.lead(price).over(in_order).alias("next"), F.lead(price, 2).over(in_order).alias("later")
+    )
+
+    def full_hour(time: str) -> Column:
+        return F.date_trunc("hour", F.col(time) + F.expr("INTERVAL 1 HOUR - INTERVAL 1 MICROSECOND"))
+
+    first, last = full_hour("before.snapshot_ts"), full_hour("next.snapshot_ts") - step
+    hours = F.when(first <= last, F.sequence(first, last, step))
+    return followed.select("outcome_id", F.explode(hours).alias("last_hour"), "before", "next", "later")
+
+
 def prices_around_headlines(feeds: DataFrame, outcomes: DataFrame, prices: DataFrame) -> DataFrame:
     """Each headline and outcome whose team it names, with the last price before and the first one after.
 
     A price was taken at some time within its hour. So the hour before must
     have ended when the headline was published, and the hour after begins then
     or later. Headlines without both prices are left out.
+
+    A team has many outcomes, so headlines meet them only in the last join,
+    whose rows are the result and aren't shuffled again.
     """
     teams = team_outcomes(outcomes).select("outcome_id", F.lower("team").alias("name"))
-    hour, step = F.date_trunc("hour", "published_at"), F.expr("INTERVAL 1 HOUR")
-    named = (
-        mentions(news_items(feeds), "title", teams)
-        .withColumn("last_hour", hour - step)
-        .withColumn("next_hour", F.when(hour == F.col("published_at"), hour).otherwise(hour + step))
-    )
-    # Headlines are looked up by the hour, so an outcome has no more points than hours.
-    points = named.select("outcome_id", F.explode(F.array("last_hour", "next_hour")).alias("at"))
-    found = nearest(points, hourly_prices(prices), "outcome_id", "at", "snapshot_ts")
-    before = found.where("before IS NOT NULL").select("outcome_id", F.col("at").alias("last_hour"), "before")
-    after = found.where("after IS NOT NULL").select("outcome_id", F.col("at").alias("next_hour"), "after")
+    named = mentions(news_items(feeds), "title", teams.select("name").distinct())
+    named = named.withColumn("last_hour", F.date_trunc("hour", "published_at") - F.expr("INTERVAL 1 HOUR"))
+    after = F.when(F.col("next.snapshot_ts") >= F.col("published_at"), F.col("next")).otherwise(F.col("later"))
     return (
-        named.join(before, ["outcome_id", "last_hour"])
-        .join(after, ["outcome_id", "next_hour"])
+        named.join(prices_around_hours(prices).join(teams, "outcome_id"), ["name", "last_hour"])
+        .withColumn("after", after)
+        .where("after IS NOT NULL")
         .select(
             "title",
             "url",

@@ -84,6 +84,15 @@ def test_few_texts_are_compared_with_a_name(spark):
     assert [tuple(x) for x in found.collect()] == [("iron wolves win", "iron wolves")]
 
 
+def test_headlines_are_not_shuffled_once_per_outcome(spark):
+    feeds = spark.createDataFrame([], "feed_id long, xml string")
+    outcomes = spark.createDataFrame([], "outcome_id string, market_id string, outcome_label string")
+    prices = spark.createDataFrame([], "outcome_id string, snapshot_ts timestamp, extracted_at string, probability double")
+    plan = teams.prices_around_headlines(feeds, outcomes, prices)._jdf.queryExecution().executedPlan().toString().splitlines()
+    shuffled = [rows for exchange, rows in zip(plan, plan[1:]) if " Exchange " in exchange]
+    assert any("title#" in x for x in shuffled) and not any("title#" in x and "outcome_id#" in x for x in shuffled)
+
+
 def test_prices_around_headlines_equal_a_comparison_of_all_pairs(spark):
     made = random.Random(3)
     outcomes = [("m:0", "m", " Polar Tide\t"), ("m:1", "m", "Bravo"), ("n:0", "n", "YES"), ("n:1", "n", "bravo"), ("o:0", "o", None)]
