@@ -42,9 +42,15 @@ def mention_candidates(texts: DataFrame, names: DataFrame) -> DataFrame:
     in_texts = texts.select("text", F.explode(_grams(F.col("text"), sizes)).alias("gram"))
     own = F.filter(_grams(F.col("name"), sizes), lambda x: F.length(x) == F.least(F.length("name"), F.lit(GRAM)))
     in_names = names.select("name", F.explode(own).alias("gram"))
-    counts = in_texts.join(in_names.select("gram").distinct(), "gram", "left_semi").groupBy("gram").agg(F.count("*").alias("texts"))
+
+    def among(grams: DataFrame) -> DataFrame:
+        # There are only so many different runs of three characters.
+        return in_texts.join(F.broadcast(grams.select("gram").distinct()), "gram", "left_semi")
+
+    counts = among(in_names).groupBy("gram").agg(F.count("*").alias("texts"))
     rarest = in_names.join(counts, "gram", "left").groupBy("name").agg(F.min(F.struct(F.coalesce("texts", F.lit(0)), "gram"))["gram"].alias("gram"))
-    return in_texts.join(rarest, "gram").select("text", "name")
+    # Spark takes exploded rows to be as small as the texts, and would broadcast them all.
+    return among(rarest).join(rarest.hint("merge"), "gram").select("text", "name")
 
 
 def mentions(texts: DataFrame, text: str, names: DataFrame) -> DataFrame:
@@ -56,7 +62,9 @@ def mentions(texts: DataFrame, text: str, names: DataFrame) -> DataFrame:
     low = F.lower(F.col(text))
     distinct = texts.select(low.alias("text")).where("text <> ''").distinct()
     found = mention_candidates(distinct, names.select("name").distinct()).where(F.contains("text", "name"))
-    return texts.withColumn("_low", low).join(found.withColumnRenamed("text", "_low"), "_low").drop("_low").join(names, "name")
+    # Texts that repeat take little room in files, by which Spark would choose to broadcast them.
+    found = found.withColumnRenamed("text", "_low").hint("merge")
+    return texts.withColumn("_low", low).join(found, "_low").drop("_low").join(names, "name")
 
 
 def team_quotes(outcomes: DataFrame, prices: DataFrame, facts: DataFrame, k: int = 5) -> DataFrame:

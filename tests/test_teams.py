@@ -1,9 +1,11 @@
 """Teams in questions and headlines, and the whole hourly job, on small tables made up here."""
 
 import datetime as dt
+import itertools
 import json
 import math
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -84,6 +86,22 @@ def test_few_texts_are_compared_with_a_name(spark):
     assert [tuple(x) for x in found.collect()] == [("iron wolves win", "iron wolves")]
 
 
+def test_runs_of_characters_are_not_broadcast(spark, scratch):
+    """They take far more room than the texts, which Spark judges them by."""
+    spark.createDataFrame([(f"match {i} of iron wolves",) for i in range(300)], "text string").write.parquet(f"{scratch}/texts")
+    spark.createDataFrame([(f"wolves{i}",) for i in range(400)] + [("iron wolves",)], "name string").write.parquet(f"{scratch}/names")
+    found = teams.mentions(*(spark.read.parquet(f"{scratch}/texts"), "text", spark.read.parquet(f"{scratch}/names")))
+    assert len(found.collect()) == 300
+    final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    lines = [(re.search(r"[^\s:+-]", x).start(), x) for x in final.splitlines() if x.strip(" :+-")]
+    collected = []
+    for i, (depth, line) in enumerate(lines):
+        if "BroadcastExchange" in line:
+            below = itertools.takewhile(lambda x: x[0] > depth and "ShuffleQueryStage" not in x[1], lines[i + 1 :])
+            collected.append(" ".join(x for _, x in below))
+    assert collected and not any(re.search(r"Generate .*\[text#", x) for x in collected)
+
+
 def test_headlines_are_not_shuffled_once_per_outcome(spark):
     feeds = spark.createDataFrame([], "feed_id long, xml string")
     outcomes = spark.createDataFrame([], "outcome_id string, market_id string, outcome_label string")
