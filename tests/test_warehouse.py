@@ -5,6 +5,7 @@ import json
 import re
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from snaplake.operators import normalize as N
@@ -255,3 +256,25 @@ def test_hours_loaded_one_by_one_equal_one_load(spark, scratch):
     for name in WAREHOUSE_TABLES:
         stepwise, once = (sorted(map(repr, Warehouse(spark, f"{scratch}/{x}").read(name).collect())) for x in ("steps", "once"))
         assert stepwise == once and once
+
+
+@pytest.mark.parametrize("job", [warehouse_jobs.backfill_missed_hours])
+def test_raw_rows_are_parsed_once_for_markets_and_once_for_outcomes(spark, scratch, monkeypatch, job):
+    tables = {name: empty(spark, schema) for name, schema in WAREHOUSE_TABLES.items()}
+    stamp = "2026-03-01T10:05:00Z"
+    tables["raw_markets"] = raw_rows(spark, [dict(id=f"m{i}", outcomes='["A"]', outcomePrices="[0.4]", _extracted_at=stamp, _seq=i) for i in range(5)])
+    tables["raw_manifest"] = spark.createDataFrame([("2026-03-01", 10, 5, stamp)], "_dt string, _hour int, rows long, extracted_at string")
+    for name, table in tables.items():
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(seq):
+        parsed.add(1)
+        return seq
+
+    ready = warehouse_jobs.L.ready_rows
+    count = F.udf(counted, "long")
+    monkeypatch.setattr(warehouse_jobs.L, "ready_rows", lambda raw, manifest: ready(raw, manifest).withColumn("_seq", count("_seq")))
+    assert job(spark, scratch, f"{scratch}/w").count() == 1
+    assert {n: Warehouse(spark, f"{scratch}/w").read(n).count() for n in WAREHOUSE_TABLES} == dict.fromkeys(WAREHOUSE_TABLES, 5)
+    assert parsed.value == 2 * 5
