@@ -258,7 +258,7 @@ def test_hours_loaded_one_by_one_equal_one_load(spark, scratch):
         assert stepwise == once and once
 
 
-@pytest.mark.parametrize("job", [warehouse_jobs.backfill_missed_hours])
+@pytest.mark.parametrize("job", [warehouse_jobs.backfill_missed_hours, warehouse_jobs.incremental_hourly_replay])
 def test_raw_rows_are_parsed_once_for_markets_and_once_for_outcomes(spark, scratch, monkeypatch, job):
     tables = {name: empty(spark, schema) for name, schema in WAREHOUSE_TABLES.items()}
     stamp = "2026-03-01T10:05:00Z"
